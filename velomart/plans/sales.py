@@ -45,7 +45,10 @@ def current_lines(header: DataFrame, line: DataFrame, header_columns=HEADER_COLU
         cur = cur.filter(~F.col("status").isin(*NOT_SALES_STATUS))
     lines = line.select(*dict.fromkeys(["order_id", "revision", "line_id", *line_columns]))
     joined = lines.join(cur, ["order_id", "revision"], "inner")
-    return joined.dropDuplicates(["order_id", "revision", "line_id"]).withColumn("net", net_amount())
+    out = joined.dropDuplicates(["order_id", "revision", "line_id"])
+    if {"order_qty", "unit_price", "unit_price_discount"} <= set(line_columns):
+        out = out.withColumn("net", net_amount())
+    return out
 
 
 def sales_lines(tables, header_columns=HEADER_COLUMNS, line_columns=LINE_COLUMNS) -> DataFrame:
