@@ -73,6 +73,16 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def published_batches(spark: SparkSession, base: str) -> list[str]:
+    """Every published version folder under ``base``, oldest first (for append-style batch tables)."""
+    fs, p, _ = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return [f"{base.rstrip('/')}/{n}" for n in names
+            if n.startswith("v-") and _exists(spark, f"{base.rstrip('/')}/{n}/{MARKER}")]
+
+
 def read_current(spark: SparkSession, base: str, fmt: str = "parquet", schema: StructType | None = None,
                  options: dict | None = None) -> DataFrame:
     path = current_version(spark, base)
