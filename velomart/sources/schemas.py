@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+
+# Spark SQL type names used by the raw extracts.
+_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
+          "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(), "date": T.DateType()}
 
 
 @dataclass(frozen=True)
@@ -21,8 +25,12 @@ class TableSpec:
     key: tuple[str, ...] | None = None        # declared unique key after deduplication
 
     @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+    def schema(self) -> T.StructType:
+        fields = []
+        for part in self.ddl.split(","):
+            name, type_name = part.split()
+            fields.append(T.StructField(name, _TYPES[type_name], True))
+        return T.StructType(fields)
 
     @property
     def columns(self) -> list[str]:
