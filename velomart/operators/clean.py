@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions import NULL_TOKENS, null_if_blank, squish
+from velomart.operators.ranking import exact_quantiles
 
 
 def normalize_text(df: DataFrame, cols, lower=(), upper=(), null_tokens=NULL_TOKENS) -> DataFrame:
@@ -68,12 +69,14 @@ def impute_mode(df: DataFrame, value: str, by, flag: str = "imputed") -> DataFra
 
 def cap_to_quantiles(df: DataFrame, value: str, by, lower: float = 0.01, upper: float = 0.99,
                      out: str | None = None, flag: str = "capped") -> DataFrame:
-    """Clamp values to their group's exact lower and upper quantiles; NULL stays NULL (not capped)."""
+    """Clamp values to their group's exact lower and upper quantiles; NULL stays NULL (not capped).
+
+    The quantiles come from a cluster-wide sort (no group is gathered into one task).
+    """
     by = list(by)
     out = out or f"{value}_capped"
-    stats = df.groupBy(*by).agg(F.percentile(value, [lower, upper]).alias("_q"))
-    stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in by], F.col("_q")[0].alias("_lo"),
-                         F.col("_q")[1].alias("_hi"))
+    stats = exact_quantiles(df, value, by, [lower, upper])
+    stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in by], F.col("q0").alias("_lo"), F.col("q1").alias("_hi"))
     j = df.join(stats, reduce(lambda a, b: a & b, [df[c].eqNullSafe(stats[f"_g_{c}"]) for c in by]), "left")
     v = F.col(value)
     capped = F.when(v < F.col("_lo"), F.col("_lo")).when(v > F.col("_hi"), F.col("_hi")).otherwise(v)

@@ -7,10 +7,13 @@ once however many columns it has.  Results are unpivoted to one row per column w
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart.functions import shape
+from velomart.operators.ranking import exact_quantiles
 
 
 def _rows(pairs: list[Column]) -> Column:
@@ -58,16 +61,24 @@ def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_k: int
 def numeric_summary(df: DataFrame, cols, by=(), exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max of each column, per group.
 
-    Exact quartiles interpolate linearly at position p * (n - 1); approximate ones come
-    from ``percentile_approx`` (rank error at most n / accuracy).  NULLs are ignored.
+    Exact quartiles interpolate linearly at position p * (n - 1) over a cluster-wide sort
+    (:func:`velomart.operators.ranking.exact_quantiles`); approximate ones come from
+    ``percentile_approx`` (rank error at most n / accuracy).  NULLs are ignored.
     """
     typed = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
     long = typed.unpivot(list(by), list(cols), "column_name", "value")
+    keys = [*by, "column_name"]
     probs = [0.25, 0.5, 0.75]
-    q = F.percentile("value", probs) if exact else F.percentile_approx("value", probs, accuracy)
-    agg = long.groupBy(*by, "column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"))
+    aggs = [F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min"), F.max("value").alias("max")]
+    if exact:
+        stats = long.groupBy(*keys).agg(*aggs)
+        quart = exact_quantiles(long, "value", keys, probs)
+        cond = reduce(lambda a, b: a & b, [stats[k].eqNullSafe(quart[k]) for k in keys])
+        agg = (stats.join(quart, cond, "left").select(*[stats[k] for k in keys], "n", "mean", "stddev", "min", "max",
+                                                       F.array("q0", "q1", "q2").alias("_q")))
+    else:
+        agg = long.groupBy(*keys).agg(*aggs, F.percentile_approx("value", probs, accuracy).alias("_q"))
     return agg.select(*by, "column_name", "n", "mean",
                       F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"), "min",
                       F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("median"),

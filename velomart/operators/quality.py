@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions import is_blank, squish
+from velomart.operators.ranking import exact_quantiles
 
 SUMMARY_COLUMNS = ["rule", "table_name", "dimension", "checked", "failed", "pass_rate"]
 
@@ -130,12 +131,13 @@ def functional_dependency(df: DataFrame, lhs: str, rhs: str) -> DataFrame:
 def iqr_outliers(df: DataFrame, value: str, by, k: float = 1.5) -> DataFrame:
     """Rows more than k interquartile ranges below q1 or above q3 of their group (NULL group is real).
 
-    Quartiles are exact (linear interpolation at p * (n - 1)); the per-group bounds are a
-    small table joined back on the group key.
+    Quartiles are exact (linear interpolation at p * (n - 1)) from a cluster-wide sort, so
+    a large group never sits in one task; the per-group bounds are a small table joined
+    back on the group key.
     """
     by = [by] if isinstance(by, str) else list(by)
-    stats = df.groupBy(*by).agg(F.percentile(value, [0.25, 0.75]).alias("_q"))
-    stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in by], F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    stats = exact_quantiles(df, value, by, [0.25, 0.75])
+    stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in by], F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     stats = (stats.withColumn("lower", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")))
              .withColumn("upper", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))))
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(stats[f"_g_{c}"]) for c in by])
@@ -207,13 +209,13 @@ def reconcile(source: DataFrame, target: DataFrame, table_name: str) -> DataFram
     max(j - k, 0).  One shuffle, no join.
     """
     cols = [F.col(f"`{c}`") for c in source.columns]
-    both = (source.select(*cols, F.lit(1).alias("_k"), F.lit(0).alias("_j"))
-            .unionByName(target.select(*cols, F.lit(0).alias("_k"), F.lit(1).alias("_j"))))
-    per_row = both.groupBy(*cols).agg(F.sum("_k").alias("k"), F.sum("_j").alias("j"))
-    one = per_row.agg(F.coalesce(F.sum("k"), F.lit(0)).alias("source_rows"),
-                      F.coalesce(F.sum("j"), F.lit(0)).alias("target_rows"),
-                      F.coalesce(F.sum(F.greatest(F.col("k") - F.col("j"), F.lit(0))), F.lit(0)).alias("missing_rows"),
-                      F.coalesce(F.sum(F.greatest(F.col("j") - F.col("k"), F.lit(0))), F.lit(0)).alias("extra_rows"))
+    both = (source.select(*cols, F.lit(1).alias("_in_source"), F.lit(0).alias("_in_target"))
+            .unionByName(target.select(*cols, F.lit(0).alias("_in_source"), F.lit(1).alias("_in_target"))))
+    per_row = both.groupBy(*cols).agg(F.sum("_in_source").alias("_k"), F.sum("_in_target").alias("_j"))
+    one = per_row.agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("source_rows"),
+                      F.coalesce(F.sum("_j"), F.lit(0)).alias("target_rows"),
+                      F.coalesce(F.sum(F.greatest(F.col("_k") - F.col("_j"), F.lit(0))), F.lit(0)).alias("missing_rows"),
+                      F.coalesce(F.sum(F.greatest(F.col("_j") - F.col("_k"), F.lit(0))), F.lit(0)).alias("extra_rows"))
     return one.select(F.lit(table_name).alias("table_name"),
                       *[F.col(c).cast("long").alias(c) for c in ("source_rows", "target_rows", "missing_rows",
                                                                  "extra_rows")],

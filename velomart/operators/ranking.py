@@ -3,9 +3,10 @@
 A global order (every row's position among all rows, or a running total over all rows)
 cannot be computed by a window without a partition key: that moves every row into one
 task.  ``with_global_order`` instead range-partitions the rows on the sort key, numbers
-and sums rows inside each range (one pandas pass per partition, no further shuffle),
-collects one count and one sum per range to the driver -- as many values as there are
-partitions -- and adds the cumulative offsets of the preceding ranges.
+(and, if asked, sums) rows inside each range without a further shuffle, collects one
+count and one sum per range to the driver -- as many values as there are partitions --
+and adds the cumulative offsets of the preceding ranges.  Exact quantiles reuse the
+same global order, so a large group is sorted across many tasks.
 """
 
 from __future__ import annotations
@@ -37,49 +38,56 @@ def with_global_order(df: DataFrame, order_by, sum_of: str | None = None,
                       num_partitions: int | None = None) -> GlobalOrder:
     """Number rows 1..n in a total order and optionally add a running total of ``sum_of``.
 
-    ``order_by`` must be a total order (end it with a unique column).
+    ``order_by`` must be a total order (end it with a unique column), or positions among
+    tied rows are arbitrary.  Positions alone stay in the JVM: after the range shuffle and
+    the sort inside each partition, ``monotonically_increasing_id`` counts rows in sorted
+    order within each partition.  Running totals need a cumulative sum per partition,
+    done in pandas over Arrow batches.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spec = _sort_spec(order_by)
     enable_checkpoints(spark)
-    out_fields = list(df.schema.fields) + [T.StructField("_part", T.IntegerType()),
-                                           T.StructField("_local_pos", T.LongType()),
-                                           T.StructField("_local_sum", T.DoubleType())]
-    out_schema = T.StructType(out_fields)
-    value = sum_of
-
-    def number(batches):
-        part = TaskContext.get().partitionId()
-        count, acc = 0, 0.0
-        for pdf in batches:
-            n = len(pdf)
-            pdf["_part"] = part
-            pdf["_local_pos"] = pd.Series(range(count + 1, count + n + 1), index=pdf.index, dtype="int64")
-            if value is not None:
+    ranged = df.repartitionByRange(parts, *spec).sortWithinPartitions(*spec)
+    if sum_of is None:
+        part = F.spark_partition_id()
+        numbered = ranged.withColumns({
+            "_part": part,
+            "_local_pos": F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33) + 1,
+            "_local_sum": F.lit(0.0)})
+    else:
+        out_schema = T.StructType(list(df.schema.fields) + [T.StructField("_part", T.IntegerType()),
+                                                            T.StructField("_local_pos", T.LongType()),
+                                                            T.StructField("_local_sum", T.DoubleType())])
+        value = sum_of
+
+        def number(batches):
+            part_id = TaskContext.get().partitionId()
+            count, acc = 0, 0.0
+            for pdf in batches:
+                n = len(pdf)
+                pdf["_part"] = part_id
+                pdf["_local_pos"] = pd.Series(range(count + 1, count + n + 1), index=pdf.index, dtype="int64")
                 vals = pdf[value].astype("float64").fillna(0.0)
                 pdf["_local_sum"] = vals.cumsum() + acc
                 acc = float(pdf["_local_sum"].iloc[-1]) if n else acc
-            else:
-                pdf["_local_sum"] = 0.0
-            count += n
-            yield pdf
+                count += n
+                yield pdf
 
-    ranged = df.repartitionByRange(parts, *spec).sortWithinPartitions(*spec)
+        numbered = ranged.mapInPandas(number, out_schema)
     # Materialise once in the shared folder: positions must not change if a task is re-run.
-    numbered = ranged.mapInPandas(number, out_schema).checkpoint(eager=True)
+    numbered = numbered.checkpoint(eager=True)
     stats = (numbered.groupBy("_part")
-             .agg(F.max("_local_pos").alias("n"), F.max("_local_sum").alias("s"))
+             .agg(F.max("_local_pos").alias("n"), F.max_by("_local_sum", "_local_pos").alias("s"))
              .collect())
     stats = sorted((r["_part"], int(r["n"]), float(r["s"] or 0.0)) for r in stats)
     count_off, sum_off, rows, total = {}, {}, 0, 0.0
-    for part, n, s in stats:
-        count_off[part], sum_off[part] = rows, total
+    for part_id, n, s in stats:
+        count_off[part_id], sum_off[part_id] = rows, total
         rows += n
         total += s
     if not stats:
-        count_map = F.lit(0).cast("long")
-        sum_map = F.lit(0.0)
+        count_map, sum_map = F.lit(0).cast("long"), F.lit(0.0)
     else:
         count_map = F.create_map(*[x for p in count_off for x in (F.lit(p), F.lit(count_off[p]))])[F.col("_part")]
         sum_map = F.create_map(*[x for p in sum_off for x in (F.lit(p), F.lit(sum_off[p]))])[F.col("_part")]
@@ -90,6 +98,38 @@ def with_global_order(df: DataFrame, order_by, sum_of: str | None = None,
     return GlobalOrder(result, rows, total if sum_of is not None else None)
 
 
+def exact_quantiles(df: DataFrame, value: str, by, probs, prefix: str = "q") -> DataFrame:
+    """Exact quantiles per group, interpolated linearly at position p * (n - 1) from 0.
+
+    The values are sorted once across the cluster (range partitions on group and value,
+    so one large group is spread over many tasks); each group's first position and size
+    are a small aggregate, and only the two rows around each wanted position are read
+    back.  No task ever holds a whole group.  Returns one row per group with columns
+    ``q0, q1, ...`` (NULL-valued rows are ignored; groups without values are absent).
+    """
+    by = [by] if isinstance(by, str) else list(by)
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ordered = with_global_order(vals, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v").asc()],
+                                position="_pos").df
+    groups = ordered.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    wanted = groups.select(*by, "_start", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("x")) for i, p in enumerate(probs)
+    ])).alias("_w"))
+    wanted = wanted.select(*by, F.col("_w.i").alias("_i"), F.col("_w.x").alias("_x"),
+                           (F.col("_start") + F.floor(F.col("_w.x"))).alias("_lo_pos"),
+                           (F.col("_start") + F.ceil(F.col("_w.x"))).alias("_hi_pos"),
+                           (F.col("_w.x") - F.floor(F.col("_w.x"))).alias("_frac"))
+    needed = (wanted.select(F.col("_lo_pos").alias("_pos")).unionByName(wanted.select(F.col("_hi_pos").alias("_pos")))
+              .distinct())
+    picked = ordered.join(needed, "_pos", "left_semi").select("_pos", "_v")
+    lo = picked.select(F.col("_pos").alias("_lo_pos"), F.col("_v").alias("_vlo"))
+    hi = picked.select(F.col("_pos").alias("_hi_pos"), F.col("_v").alias("_vhi"))
+    q = (wanted.join(lo, "_lo_pos").join(hi, "_hi_pos")
+         .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
+    return q.groupBy(*by).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}")
+                                for i in range(len(probs))])
+
+
 def top_n_with_ties(df: DataFrame, by, measure: str, n: int, rank_col: str = "rank",
                     descending: bool = True) -> DataFrame:
     """Rows ranked within each ``by`` group, keeping every row with rank <= n.
