@@ -130,3 +130,26 @@ def test_reconcile_counts_multisets(spark):
     tgt = spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "k int, v string")
     r = quality.reconcile(src, tgt, "t").first()
     assert (r.source_rows, r.target_rows, r.missing_rows, r.extra_rows, r.matched) == (4, 3, 2, 1, False)
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_neighbors_across_partitions_match_pandas(spark, parts):
+    from velomart.operators.sequence import with_neighbors
+    rng = random.Random(11)
+    # one hot key holding most rows, a NULL key, and small keys; values include NULLs
+    rows = [(0, i, rng.choice(["x", "y", None])) for i in range(300)]
+    rows += [(k, i, rng.choice(["x", None])) for k in (1, 2, None) for i in range(3)]
+    df = spark.createDataFrame(rows, "k int, t int, v string")
+    got = {(r.k, r.t): (r._prev_v, r._next_v, r._has_prev, r._has_next)
+           for r in with_neighbors(df, "k", "t", ["v"], num_partitions=parts).collect()}
+    expected = {}
+    by_key = {}
+    for k, t, v in rows:
+        by_key.setdefault(k, []).append((t, v))
+    for k, items in by_key.items():
+        items.sort()
+        for i, (t, v) in enumerate(items):
+            prev = items[i - 1][1] if i > 0 else None
+            nxt = items[i + 1][1] if i + 1 < len(items) else None
+            expected[(k, t)] = (prev, nxt, i > 0, i + 1 < len(items))
+    assert got == expected

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions import fiscal_quarter, fiscal_year
 from velomart.operators.ranking import with_global_order
+from velomart.operators.sequence import with_neighbors
 
 
 def add_unknown_member(dim: DataFrame, values: dict) -> DataFrame:
@@ -101,19 +102,19 @@ def type2_history(events: DataFrame, key: str, at: str, tracked, valid_from: str
     """Type 2 history from state events (key, at, tracked...), one event per key and instant.
 
     An event equal to the version before it (NULL equal to NULL) starts no version.
-    Intervals are [valid_from, valid_to); the last version has valid_to NULL.
+    Intervals are [valid_from, valid_to); the last version has valid_to NULL.  Previous
+    and next events come from a range-partitioned sort (:func:`with_neighbors`), so a
+    member with a very long history is spread over many tasks.
     """
-    state = F.struct(*tracked)
-    w = Window.partitionBy(key).orderBy(at)
-    versions = (events.withColumn("_state", state)
-                .withColumn("_prev", F.lag("_state").over(w))
-                .filter(F.col("_prev").isNull() | ~F.col("_state").eqNullSafe(F.col("_prev")))
-                .drop("_state", "_prev"))
-    w2 = Window.partitionBy(key).orderBy(at)
-    return (versions.withColumn(valid_to, F.lead(at).over(w2))
-            .withColumnRenamed(at, valid_from)
-            .withColumn(current, F.col(valid_to).isNull())
-            .select(key, valid_from, valid_to, *tracked, current))
+    state = F.struct(*[F.col(c) for c in tracked])
+    prev_state = F.struct(*[F.col(f"_prev_{c}").alias(c) for c in tracked])
+    stepped = with_neighbors(events.select(key, at, *tracked), key, at, tracked)
+    changed = ~F.col("_has_prev") | ~state.eqNullSafe(prev_state)
+    versions = stepped.filter(changed).select(key, at, *tracked)
+    bounded = with_neighbors(versions, key, at, [at])
+    return bounded.select(key, F.col(at).alias(valid_from),
+                          F.when(F.col("_has_next"), F.col(f"_next_{at}")).alias(valid_to),
+                          *tracked, (~F.col("_has_next")).alias(current))
 
 
 def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, at: str,
