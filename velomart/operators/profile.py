@@ -32,30 +32,52 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _distinct_form(c: Column, data_type: str) -> Column:
+    """A text form that is equal exactly when two values are equal (for distinct counting).
+
+    -0.0 is folded into 0.0 (Spark compares them equal); text longer than 64 characters
+    is replaced by '#' and its SHA-256, which is 65 characters long, so it cannot meet a
+    stored short value.
+    """
+    if data_type in ("double", "float"):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    text = c.cast("string")
+    if data_type == "string":
+        text = F.when(F.length(c) > 64, F.concat(F.lit("#"), F.sha2(c, 256))).otherwise(c)
+    return text
+
+
 def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_k: int = 14) -> DataFrame:
     """Per column: type, NULL count, distinct non-NULL count, minimum and maximum as text.
 
-    ``exact=False`` estimates distinct counts with an HLL sketch of 2^lg_k buckets;
-    NULL counts, minimum and maximum stay exact.
+    NULL counts, minimum and maximum come from one typed aggregation over the table.
+    Distinct counts stack all columns into narrow (column, value) rows and aggregate
+    them once: exactly (distinct, then count per column) or, with ``exact=False``, with
+    one HLL sketch of 2^lg_k buckets per column.
     """
+    fields = df.schema.fields
     aggs = []
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        if exact:
-            distinct = F.count_distinct(c)
-        else:
-            # DataSketches HLL: the sketch is one binary buffer per column, so a wide
-            # table stays a small plan; lg_k 14 gives about 0.8% relative error.
-            typed = c if f.dataType.simpleString() in ("int", "bigint", "string") else c.cast("string")
-            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(typed, lg_k))
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), distinct.alias(f"d{i}"),
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"),
                  F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}")]
     one = df.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                     F.col(f"n{i}").cast("long").alias("null_count"), F.col(f"d{i}").cast("long").alias("distinct_count"),
-                     F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
-            for i, f in enumerate(df.schema.fields)]
-    return one.select(F.lit(table_name).alias("table_name"), _rows(rows))
+    typed = one.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"n{i}").cast("long").alias("null_count"),
+                 F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
+        for i, f in enumerate(fields)])))
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), _distinct_form(F.col(f"`{f.name}`"), f.dataType.simpleString()).alias("v"))
+        for i, f in enumerate(fields)]))).filter(F.col("v").isNotNull())
+    if exact:
+        counts = stacked.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    else:
+        counts = stacked.groupBy("i").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_k)).alias("distinct_count"))
+    return (typed.join(counts, "i", "left")
+            .select(F.lit(table_name).alias("table_name"), "column_name", "data_type", "null_count",
+                    F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
+                    "min_value", "max_value"))
 
 
 def numeric_summary(df: DataFrame, cols, by=(), exact: bool = True, accuracy: int = 10000) -> DataFrame:

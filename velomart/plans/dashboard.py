@@ -280,12 +280,16 @@ WHERE sl.fy = 2024 AND lower(trim(s.category_name)) = 'bikes'
 """
 
 
-def distinct_customers_approx(spark, root: str, rsd: float = 0.01) -> DataFrame:
-    """Monthly orders (exact) and active customers (HyperLogLog++ estimate) per territory."""
+def distinct_customers_approx(spark, root: str, lg_k: int = 14) -> DataFrame:
+    """Monthly orders (exact) and active customers (HLL sketch estimate) per territory.
+
+    The sketch (2^lg_k buckets, about 0.8% relative error at lg_k 14) merges map-side, so
+    a territory with a third of all orders costs one sketch per task, not its customer list.
+    """
     _, sl = _lines(spark, root)
     return sl.groupBy("territory_id", month_start("order_date").alias("month")).agg(
         F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("active_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("active_customers"))
 
 
 def aggregate_fact(spark, root: str) -> DataFrame:
