@@ -120,7 +120,7 @@ def export_dataset(df: DataFrame, base: str, formats=("parquet", "csv")) -> list
     results = []
     for fmt in formats:
         opts = CSV_OPTIONS if fmt == "csv" else {}
-        path = write_version(data.coalesce(1) if fmt == "csv" else data, f"{base}/{fmt}", fmt, opts)
+        path = write_version(data, f"{base}/{fmt}", fmt, opts)
         if fmt == "csv":
             back = spark.read.options(**CSV_READ_OPTIONS).schema(data.schema).csv(path)
         else:

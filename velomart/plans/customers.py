@@ -43,15 +43,16 @@ def customer_history_frame(t: RawTables) -> DataFrame:
 
 
 def customer_history(spark, root: str, target: str | None = None) -> DataFrame:
-    """Build the customer history, store it as a Parquet table and return the stored rows.
+    """Build the customer history, publish it as a new table version and return the stored rows.
 
-    Rebuilt from the snapshot and the whole feed, so a rerun with the same feed writes
-    the same rows.
+    Rebuilt from the snapshot and the whole feed, so a rerun with the same feed publishes
+    the same rows; readers switch to a version only once it is complete.
     """
+    from velomart.operators.sinks import publish_version, read_current
     hist = customer_history_frame(RawTables(spark, root))
     target = target or work_dir(spark, "customer_history")
-    hist.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    publish_version(hist, target)
+    return read_current(spark, target)
 
 
 CUSTOMER_HISTORY_SQL = """
