@@ -239,3 +239,44 @@ SELECT g.cohort_month, g.month_offset, g.cohort_size, COALESCE(c.n, 0) AS active
        COALESCE(c.n, 0) / g.cohort_size AS retention
 FROM g LEFT JOIN c USING (cohort_month, month_offset)
 """
+
+
+def cohort_lifetime_value(spark, root: str, last_month: str = LAST_COHORT_MONTH) -> DataFrame:
+    """Cumulative net revenue per cohort customer by month offset, next to cohort retention.
+
+    Cohorts are as in :func:`customer_cohort_retention` (month of a customer's first sale).
+    One row per cohort and month offset up to ``last_month``, every offset present:
+    net_revenue is the cohort's net in that month (0 when none), cumulative_per_customer
+    the running total from offset 0 divided by the cohort size.
+    """
+    from pyspark.sql import Window
+    t = RawTables(spark, root)
+    sl = current_lines(t.order_header, t.order_line)
+    month = month_start("order_date")
+    per_customer = sl.groupBy("customer_id", month.alias("month")).agg(F.sum("net").alias("net"))
+    first = per_customer.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    by_offset = (per_customer.join(first, "customer_id")
+                 .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"),
+                         "net")
+                 .groupBy("cohort_month", "month_offset").agg(F.sum("net").alias("net_revenue")))
+    last = F.lit(last_month).cast("date")
+    grid = sizes.withColumn("month_offset", F.explode(F.sequence(
+        F.lit(0), F.greatest(F.lit(0), F.months_between(last, "cohort_month").cast("int")))))
+    full = grid.join(by_offset, ["cohort_month", "month_offset"], "left").fillna({"net_revenue": 0.0})
+    running = Window.partitionBy("cohort_month").orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
+    return full.select("cohort_month", "month_offset", "cohort_size", "net_revenue",
+                       (F.sum("net_revenue").over(running) / F.col("cohort_size")).alias("cumulative_per_customer"))
+
+
+COHORT_LIFETIME_VALUE_SQL_TAIL = """, a AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, sum(net) AS net FROM sl GROUP BY ALL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT s.*, o.range::INTEGER AS month_offset FROM s, range(0, datediff('month', s.cohort_month, DATE '2025-06-01') + 1) o),
+c AS (SELECT f.cohort_month, datediff('month', f.cohort_month, a.month) AS month_offset, sum(a.net) AS net
+      FROM a JOIN f USING (customer_id) GROUP BY ALL),
+j AS (SELECT g.cohort_month, g.month_offset, g.cohort_size, COALESCE(c.net, 0) AS net_revenue
+      FROM g LEFT JOIN c USING (cohort_month, month_offset))
+SELECT *, sum(net_revenue) OVER (PARTITION BY cohort_month ORDER BY month_offset) / cohort_size AS cumulative_per_customer
+FROM j
+"""

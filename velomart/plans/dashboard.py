@@ -402,3 +402,27 @@ SELECT sl.product_id, sl.fy AS fiscal_year, sum(order_qty)::BIGINT AS units,
 FROM sl LEFT JOIN product p ON p.product_id = sl.product_id
 GROUP BY ALL
 """
+
+
+def monthly_category_mix(spark, root: str) -> DataFrame:
+    """Each product category's share of net revenue per month, for a stacked-area chart.
+
+    One row per month (first day) and category with sales lines; share is the category's
+    net revenue divided by the month's total (NULL when the total is 0).
+    """
+    from pyspark.sql import Window
+    t, sl = _lines(spark, root)
+    per = (with_category(sl, t).groupBy(month_start("order_date").alias("month"), "category_name")
+           .agg(F.sum("net").alias("net_revenue")))
+    total = F.sum("net_revenue").over(Window.partitionBy("month"))   # a month holds at most the category count
+    return per.select("month", "category_name", "net_revenue", safe_ratio(F.col("net_revenue"), total).alias("share"))
+
+
+MONTHLY_CATEGORY_MIX_SQL = SALES_LINES_SQL + """, c AS (
+  SELECT sl.*, COALESCE(upper(substr(trim(s.category_name), 1, 1)) || lower(substr(trim(s.category_name), 2)), 'Unknown') AS category_name
+  FROM sl LEFT JOIN product p ON p.product_id = sl.product_id
+          LEFT JOIN product_subcategory s ON s.subcategory_id = p.subcategory_id),
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category_name, sum(net) AS net_revenue FROM c GROUP BY ALL)
+SELECT month, category_name, net_revenue, net_revenue / NULLIF(sum(net_revenue) OVER (PARTITION BY month), 0) AS share
+FROM m
+"""
