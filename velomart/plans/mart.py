@@ -25,7 +25,7 @@ from velomart.operators import sinks
 from velomart.operators.quality import union_all
 from velomart.plans.customers import customer_upsert_frame
 from velomart.plans.products import product_dimension
-from velomart.plans.sales import current_lines
+from velomart.plans.sales import current_headers, current_lines
 from velomart.session import enable_checkpoints, work_dir
 from velomart.sources import RawTables
 
@@ -235,9 +235,10 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: s
 
     Orders touched by the batch are recomputed from every extracted row up to ``until``
     (so late lines, higher revisions and dropped lines all land as a full rebuild would),
-    rows of those orders are replaced in every month partition they occupied or now
-    occupy, and the watermark is recorded after the commit.  Replaying the same batch, or
-    rerunning after a stop at any point, rewrites the same partitions with the same rows.
+    rows of those orders are replaced in every month partition they occupied at the last
+    watermark or occupy now, and the watermark is recorded after the commit.  Only those
+    month partitions are read and rewritten.  Replaying the same batch, or rerunning after
+    a stop at any point, rewrites the same partitions with the same rows.
     """
     enable_checkpoints(spark)
     t = RawTables(spark, root)
@@ -246,28 +247,30 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: s
     batch_orders = (t.order_header.filter((F.col("extracted_at") > lo) & upto).select("order_id")
                     .unionByName(t.order_line.filter((F.col("extracted_at") > lo) & upto).select("order_id"))
                     .distinct())
-    header = t.order_header.filter(upto).join(batch_orders, "order_id", "left_semi")
+    header = t.order_header.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
     line = t.order_line.filter(upto).join(batch_orders, "order_id", "left_semi")
     fact_path = sinks.current_version(spark, f"{base}/fact_sales")
     if fact_path is None:
         raise FileNotFoundError(f"no published fact under {base}")
     dims = {name: sinks.read_current(spark, f"{base}/dims/{name}")
             for name in ("customer", "product", "territory", "sales_person", "date")}
-    recomputed = key_fact(fact_lines(header, line), dims)
+    recomputed = key_fact(fact_lines(header, line), dims).checkpoint(eager=True)
+    # Months the affected orders occupied at the last watermark (from their headers, not by
+    # scanning the fact) and the months they occupy now: the only partitions to rewrite.
+    before = current_headers(header.filter(F.col("extracted_at") <= lo), ["order_date"])
+    months = sorted({r[0] for r in before.select(month_start("order_date").alias("order_month"))
+                     .unionByName(recomputed.select("order_month")).distinct().collect()})
     stored = spark.read.parquet(fact_path)
-    stored_touched = stored.join(batch_orders, "order_id", "left_semi").select("order_month")
-    months = (stored_touched.unionByName(recomputed.select("order_month")).distinct()
-              .checkpoint(eager=True))
-    kept = (stored.join(months, "order_month", "left_semi")
+    kept = (stored.filter(F.col("order_month").isin(*months))          # partition pruning
             .join(batch_orders, "order_id", "left_anti"))
     new_content = kept.unionByName(recomputed.select(*stored.columns)).checkpoint(eager=True)
     (new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_month").parquet(fact_path))
-    filled = new_content.select("order_month").distinct()
-    emptied = [r["order_month"] for r in months.join(filled, "order_month", "left_anti").collect()]
+    filled = {r[0] for r in new_content.select("order_month").distinct().collect()}
     empty = spark.createDataFrame([], stored.drop("order_month").schema)
-    for m in emptied:
-        empty.write.mode("overwrite").parquet(f"{fact_path}/order_month={m.isoformat()}")
+    for m in months:
+        if m not in filled:
+            empty.write.mode("overwrite").parquet(f"{fact_path}/order_month={m.isoformat()}")
     sinks.publish_version(spark.createDataFrame([(until,)], "watermark string"), f"{base}/watermark")
     return spark.read.parquet(fact_path)
 
