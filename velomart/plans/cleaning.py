@@ -194,3 +194,30 @@ def audit_order_changes(spark, root: str) -> DataFrame:
             "ship_date", "ship_method", "currency_code", "subtotal", "tax_amt", "freight", "total_due", "comment"]
     df = t.distinct("order_header").select("order_id", "revision", *cols)
     return clean.field_changes(df, ["order_id"], "revision", cols)
+
+
+_TIDY = "NULLIF(regexp_replace(regexp_replace({c}, '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g'), '[\\s\\x{{a0}}]+', ' ', 'g'), '')"
+QUALITY_DELTA_SQL = """
+WITH b AS (SELECT * FROM customer_account),
+d AS (SELECT DISTINCT * FROM customer_account),
+a AS (SELECT customer_id, """ + _TIDY.format(c="email") + """ AS email,
+             CASE WHEN upper(""" + _TIDY.format(c="gender") + """) = 'U' THEN NULL ELSE upper(""" + _TIDY.format(c="gender") + """) END AS gender,
+             CASE WHEN territory_id IN (SELECT territory_id FROM territory) THEN territory_id END AS territory_id
+      FROM d),
+r(v, rule, checked, failed) AS (
+  SELECT 'before', 'customer_repeat', count(*), count(*) - count(DISTINCT customer_id) FROM b
+  UNION ALL SELECT 'before', 'email_missing', count(*), count(*) FILTER (WHERE email IS NULL OR regexp_replace(email, '[\\s\\x{a0}]', '', 'g') = '') FROM b
+  UNION ALL SELECT 'before', 'territory_missing', count(*), count(*) FILTER (WHERE territory_id IS NULL) FROM b
+  UNION ALL SELECT 'before', 'gender_code', count(gender), count(*) FILTER (WHERE gender NOT IN ('M', 'F')) FROM b
+  UNION ALL SELECT 'before', 'territory_ref', count(territory_id), count(*) FILTER (WHERE territory_id NOT IN (SELECT territory_id FROM territory)) FROM b
+  UNION ALL SELECT 'after', 'customer_repeat', count(*), count(*) - count(DISTINCT customer_id) FROM a
+  UNION ALL SELECT 'after', 'email_missing', count(*), count(*) FILTER (WHERE email IS NULL OR regexp_replace(email, '[\\s\\x{a0}]', '', 'g') = '') FROM a
+  UNION ALL SELECT 'after', 'territory_missing', count(*), count(*) FILTER (WHERE territory_id IS NULL) FROM a
+  UNION ALL SELECT 'after', 'gender_code', count(gender), count(*) FILTER (WHERE gender NOT IN ('M', 'F')) FROM a
+  UNION ALL SELECT 'after', 'territory_ref', count(territory_id), count(*) FILTER (WHERE territory_id NOT IN (SELECT territory_id FROM territory)) FROM a)
+SELECT x.rule, x.checked AS checked_before, x.failed AS failed_before,
+       1 - x.failed::DOUBLE / NULLIF(x.checked, 0) AS pass_rate_before,
+       y.checked AS checked_after, y.failed AS failed_after, 1 - y.failed::DOUBLE / NULLIF(y.checked, 0) AS pass_rate_after,
+       y.failed - x.failed AS change
+FROM r x JOIN r y ON x.rule = y.rule AND x.v = 'before' AND y.v = 'after'
+"""
