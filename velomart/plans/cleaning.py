@@ -221,3 +221,20 @@ SELECT x.rule, x.checked AS checked_before, x.failed AS failed_before,
        y.failed - x.failed AS change
 FROM r x JOIN r y ON x.rule = y.rule AND x.v = 'before' AND y.v = 'after'
 """
+
+
+REPAIR_VALUES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_account),
+k AS (SELECT c.*, t.territory_id IS NOT NULL AS known, upper(trim(c.gender)) AS g FROM c LEFT JOIN territory t USING (territory_id)),
+f AS (SELECT *,
+        CASE WHEN CAST(birth_date AS DATE) = DATE '1900-01-01' THEN 'placeholder_birth'
+             WHEN CAST(birth_date AS DATE) > DATE '2025-06-30' THEN 'future_birth' END AS fb,
+        CASE WHEN territory_id IS NOT NULL AND NOT known THEN 'unknown_territory' END AS ft,
+        CASE WHEN g IN ('M', 'F') AND g <> gender THEN 'gender_case' WHEN g = 'U' THEN 'gender_unknown' END AS fg
+      FROM k)
+SELECT customer_id, CASE WHEN fb IS NULL THEN birth_date END AS birth_date,
+       CASE WHEN ft IS NULL THEN territory_id END AS territory_id,
+       CASE WHEN fg = 'gender_case' THEN g WHEN fg = 'gender_unknown' THEN NULL ELSE gender END AS gender,
+       list_filter([fb, ft, fg], lambda x: x IS NOT NULL) AS fixes
+FROM f
+"""

@@ -23,6 +23,7 @@ from velomart.functions import month_start, net_amount, to_day
 from velomart.operators import dimension as dim
 from velomart.operators import sinks
 from velomart.operators.quality import union_all
+from velomart.plans import dashboard
 from velomart.plans.customers import customer_upsert_frame
 from velomart.plans.products import product_dimension
 from velomart.plans.sales import current_headers, current_lines
@@ -323,7 +324,6 @@ def conform_order_sources(spark, root: str) -> DataFrame:
 
 def publish_dashboard_datasets(spark, root: str, base: str | None = None) -> DataFrame:
     """Publish the flagship, KPI and trend datasets as Parquet and CSV, verified by reading them back."""
-    from velomart.plans import dashboard
     enable_checkpoints(spark)
     base = base or work_dir(spark, "dashboard_datasets")
     datasets = {"revenue_by_territory_fiscal_year": dashboard.revenue_by_territory_fiscal_year(spark, root),
@@ -335,3 +335,15 @@ def publish_dashboard_datasets(spark, root: str, base: str | None = None) -> Dat
             rows.append((name, fmt, n))
     return spark.createDataFrame(rows, "dataset string, format string, row_count bigint")
 
+
+
+def _publish_count_sql(name: str, sql: str) -> str:
+    return (f"SELECT '{name}' AS dataset, f.format, (SELECT count(*) FROM ({sql})) AS row_count "
+            "FROM (VALUES ('parquet'), ('csv')) f(format)")
+
+
+# The publish report: each dataset's row count, once per format.
+PUBLISH_DASHBOARD_DATASETS_SQL = " UNION ALL ".join([
+    _publish_count_sql("revenue_by_territory_fiscal_year", dashboard.REVENUE_BY_TERRITORY_FISCAL_YEAR_SQL),
+    _publish_count_sql("kpi_summary", dashboard.KPI_SUMMARY_SQL),
+    _publish_count_sql("trend", dashboard.TREND_SQL)])
