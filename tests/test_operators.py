@@ -153,3 +153,65 @@ def test_neighbors_across_partitions_match_pandas(spark, parts):
             nxt = items[i + 1][1] if i + 1 < len(items) else None
             expected[(k, t)] = (prev, nxt, i > 0, i + 1 < len(items))
     assert got == expected
+
+
+def test_load_extract_separates_malformed_records(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from velomart.sources.extracts import load_extract
+    # made-up export with a quoted delimiter, a quoted line break and two malformed records
+    path = tmp_path / "orders.csv"
+    path.write_text('id,amount,note\n1,10.5,"a,b"\n2,not a number,x\n3,7,"two\nlines"\nfour,1,y\n')
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("amount", T.DoubleType()),
+                           T.StructField("note", T.StringType())])
+    good, bad = load_extract(spark, str(path), "csv", schema, {"header": "true", "multiLine": "true"})
+    assert sorted(tuple(r) for r in good.collect()) == [(1, 10.5, "a,b"), (3, 7.0, "two\nlines")]
+    assert sorted(r.raw_record for r in bad.collect()) == ["2,not a number,x", "four,1,y"]
+    jpath = tmp_path / "rows.json"
+    jpath.write_text('{"id": 1, "amount": 2.5, "note": "ok"}\n{"id": "x"\n')
+    good, bad = load_extract(spark, str(jpath), "json", schema)
+    assert [tuple(r) for r in good.collect()] == [(1, 2.5, "ok")] and bad.count() == 1
+
+
+def test_coerce_types_tries_formats_in_order(spark):
+    import datetime as dt
+    rows = [("2024-02-29", "1,5"), ("31/12/2023", "7"), ("not a date", "x"), ("", None), (None, " 2.25 ")]
+    df = spark.createDataFrame(rows, "d string, p string")
+    out = clean.coerce_types(df, {"d": "date", "p": "decimal(18,2)"}, {"d": ["yyyy-MM-dd", "dd/MM/yyyy"]})
+    got = [(r.d, None if r.p is None else float(r.p), r.d_invalid, r.p_invalid) for r in out.collect()]
+    assert got == [(dt.date(2024, 2, 29), 1.5, False, False), (dt.date(2023, 12, 31), 7.0, False, False),
+                   (None, None, True, True), (None, None, False, False), (None, 2.25, False, False)]
+
+
+def test_deduplicate_and_quarantine(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 1, "c")], "k int, v int, s string")
+    assert sorted(tuple(r) for r in clean.deduplicate(df, "k", ["v"]).collect()) == [(1, 2, "b"), (2, 1, "c")]
+    assert clean.deduplicate(df).count() == 3
+    ok, rejected = clean.quarantine(df, {"small": F.col("v") < 2, "is_c": F.col("s") == "c", "never": F.lit(None)})
+    assert ok.count() == 1 and rejected.count() == 3
+    assert sorted(list(r.reasons) for r in rejected.collect()) == [["small"], ["small", "is_c"], ["small", "is_c"]]
+
+
+def test_impute_strategies(spark):
+    df = spark.createDataFrame([(1, 1.0), (1, 3.0), (1, 8.0), (1, None), (2, None)], "g int, v double")
+    mean = {(r.g, r.v, r.imputed) for r in clean.impute(df, "v", ["g"], "mean").collect()}
+    assert (1, 4.0, True) in mean and (2, 4.0, True) in mean
+    median = {(r.g, r.v, r.imputed) for r in clean.impute(df, "v", ["g"], "median").collect()}
+    assert (1, 3.0, True) in median and (2, 3.0, True) in median
+    const = {(r.g, r.v, r.imputed) for r in clean.impute(df, "v", [], "constant", 0.0).collect()}
+    assert (2, 0.0, True) in const and (1, 8.0, False) in const
+
+
+def test_zscore_outliers_and_scorecard(spark):
+    rows = [(1, float(v)) for v in [10, 11, 9, 10, 10, 11, 9, 10, 10, 100]] + [(2, 5.0), (2, 5.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    out = [(r.g, r.v, r.direction) for r in quality.zscore_outliers(df, "v", ["g"], 2.5).collect()]
+    assert out == [(1, 100.0, "high")]
+    report = spark.createDataFrame([("r1", "t", "validity", 100, 1), ("r2", "t", "uniqueness", 50, 10),
+                                    ("r3", "u", "validity", 0, 0)],
+                                   "rule string, table_name string, dimension string, checked long, failed long")
+    report = quality.summary(report)
+    rules, scores = quality.scorecard(report, {"r2": 0.8})
+    assert {r.rule: r.status for r in rules.collect()} == {"r1": "pass", "r2": "pass", "r3": "not_checked"}
+    by_level = {(r.level, r.table_name, r.dimension): r.score for r in scores.collect()}
+    assert by_level[(2, None, None)] == pytest.approx(1 - 11 / 150) and by_level[(1, "u", None)] is None

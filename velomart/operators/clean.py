@@ -129,3 +129,88 @@ def field_changes(df: DataFrame, key, order: str, cols) -> DataFrame:
                                  (~F.col(c).eqNullSafe(F.col(f"_old_{c}"))).alias("_diff"))
                         for c in cols])
     return (j.select(*key, order, F.inline(changes)).filter("_diff").drop("_diff"))
+
+
+def coerce_types(df: DataFrame, types: dict[str, str], formats: dict[str, list[str]] | None = None,
+                 flag_suffix: str = "_invalid") -> DataFrame:
+    """Parse text columns into numbers and dates; failures become NULL and are flagged.
+
+    ``types`` maps a column to a Spark type (``int``, ``double``, ``decimal(18,2)``, ``date``,
+    ``timestamp_ntz``, ...).  Dates and timestamps try the ``formats`` of that column in
+    order; numbers accept a decimal comma.  ``<col>_invalid`` is true when a non-blank
+    value did not parse.
+    """
+    formats = formats or {}
+    out = {}
+    for col, type_name in types.items():
+        text = F.trim(F.col(col).cast("string"))
+        if type_name in ("date", "timestamp", "timestamp_ntz"):
+            fmts = formats.get(col) or [None]
+            tries = [F.try_to_timestamp(text, F.lit(f)) if f else F.try_to_timestamp(text) for f in fmts]
+            parsed = F.coalesce(*tries).cast(type_name)
+        else:
+            parsed = F.expr(f"try_cast(replace(`{col}`, ',', '.') AS {type_name})") if type_name != "string" \
+                else text
+        out[col] = parsed
+        out[f"{col}{flag_suffix}"] = (text.isNotNull() & (text != "") & parsed.isNull())
+    flags = {k: v for k, v in out.items() if k.endswith(flag_suffix)}
+    values = {k: v for k, v in out.items() if not k.endswith(flag_suffix)}
+    return df.withColumns(flags).withColumns(values)
+
+
+def deduplicate(df: DataFrame, key=None, order_by=None) -> DataFrame:
+    """Keep the first row per key under a total order (greatest ``order_by``); without a key, drop exact copies.
+
+    The choice is an aggregate (``max_by``), so a key with many rows is reduced map-side.
+    """
+    if not key:
+        return df.distinct()
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys]
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in (order_by or rest)])
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def quarantine(df: DataFrame, rules: dict[str, Column], reasons: str = "reasons") -> tuple[DataFrame, DataFrame]:
+    """Split rows into (accepted, rejected); a rejected row lists every rule it broke, in rule order.
+
+    ``rules`` maps a rule name to a predicate that is true on a breaking row (NULL counts
+    as not broken).  Every input row lands in exactly one output.
+    """
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                                       for name, cond in rules.items()]))
+    tagged = df.withColumn(reasons, broken)
+    return (tagged.filter(F.size(reasons) == 0).drop(reasons), tagged.filter(F.size(reasons) > 0))
+
+
+def impute(df: DataFrame, value: str, by=(), strategy: str = "mode", constant=None,
+           flag: str = "imputed") -> DataFrame:
+    """Fill NULLs with a constant or the group mean, median or mode, flagging filled rows.
+
+    A group without any value takes the value over all rows.  Mode ties go to the
+    smallest value; the median is exact (cluster-wide sort, no group in one task).
+    """
+    if strategy == "mode":
+        return impute_mode(df, value, by, flag)
+    by = list(by)
+    if strategy == "constant":
+        fill = F.lit(constant)
+        return df.withColumn(flag, F.col(value).isNull()).withColumn(value, F.coalesce(F.col(value), fill))
+    if strategy == "mean":
+        stats = df.groupBy(*by).agg(F.avg(value).alias("_fill")) if by else None
+        overall = df.agg(F.avg(value)).first()[0]
+    elif strategy == "median":
+        stats = exact_quantiles(df, value, by, [0.5]).withColumnRenamed("q0", "_fill") if by else None
+        row = exact_quantiles(df.withColumn("_all", F.lit(1)), value, ["_all"], [0.5]).first()
+        overall = row["q0"] if row else None
+    else:
+        raise ValueError(f"unknown strategy {strategy}")
+    if stats is None:
+        filled = F.coalesce(F.col(value), F.lit(overall))
+        return df.withColumn(flag, F.col(value).isNull()).withColumn(value, filled)
+    renamed = stats.withColumnsRenamed({c: f"_g_{c}" for c in by})
+    j = df.join(renamed, reduce(lambda a, b: a & b, [df[c].eqNullSafe(F.col(f"_g_{c}")) for c in by]), "left")
+    filled = F.coalesce(F.col(value), F.col("_fill"), F.lit(overall)).cast(df.schema[value].dataType)
+    return (j.withColumn(flag, F.col(value).isNull() & filled.isNotNull()).withColumn(value, filled)
+            .drop("_fill", *[f"_g_{c}" for c in by]))

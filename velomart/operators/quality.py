@@ -220,3 +220,36 @@ def reconcile(source: DataFrame, target: DataFrame, table_name: str) -> DataFram
                       *[F.col(c).cast("long").alias(c) for c in ("source_rows", "target_rows", "missing_rows",
                                                                  "extra_rows")],
                       ((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)).alias("matched"))
+
+
+def zscore_outliers(df: DataFrame, value: str, by, k: float = 3.0) -> DataFrame:
+    """Rows more than k sample standard deviations from their group's mean (NULL group is real)."""
+    by = [by] if isinstance(by, str) else list(by)
+    stats = df.groupBy(*by).agg(F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev"))
+    stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in by], "mean", "stddev")
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(stats[f"_g_{c}"]) for c in by])
+    j = df.join(stats, cond, "inner").drop(*[f"_g_{c}" for c in by])
+    dev = (F.col(value) - F.col("mean")) / F.col("stddev")
+    direction = F.when(dev < -k, "low").when(dev > k, "high")
+    return (j.withColumn("direction", F.when(F.col("stddev") > 0, direction))
+            .filter(F.col("direction").isNotNull()))
+
+
+def scorecard(report: DataFrame, thresholds: dict[str, float] | None = None,
+              default_threshold: float = 0.95) -> tuple[DataFrame, DataFrame]:
+    """Pass or fail per rule against its threshold, and scores per table and dimension.
+
+    ``report`` has the rule summary shape.  A score is the pass rate weighted by rows
+    checked, at (table, dimension), (table) and overall levels (a rollup with a level column).
+    """
+    thresholds = thresholds or {}
+    limit = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in thresholds.items() for x in kv]), F.col("rule")),
+                       F.lit(default_threshold)) if thresholds else F.lit(default_threshold)
+    rules = report.withColumn("threshold", limit.cast("double")).withColumn(
+        "status", F.when(F.col("pass_rate").isNull(), "not_checked")
+        .when(F.col("pass_rate") >= F.col("threshold"), "pass").otherwise("fail"))
+    scores = (report.rollup("table_name", "dimension")
+              .agg(F.bit_count(F.grouping_id()).cast("int").alias("level"),
+                   F.sum("checked").alias("checked"), F.sum("failed").alias("failed"))
+              .withColumn("score", F.when(F.col("checked") > 0, 1 - F.col("failed") / F.col("checked"))))
+    return rules, scores
