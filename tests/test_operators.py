@@ -215,3 +215,17 @@ def test_zscore_outliers_and_scorecard(spark):
     assert {r.rule: r.status for r in rules.collect()} == {"r1": "pass", "r2": "pass", "r3": "not_checked"}
     by_level = {(r.level, r.table_name, r.dimension): r.score for r in scores.collect()}
     assert by_level[(2, None, None)] == pytest.approx(1 - 11 / 150) and by_level[(1, "u", None)] is None
+
+
+def test_export_dataset_round_trips_csv_json_parquet(spark, tmp_path):
+    from velomart.operators import sinks
+    # made-up rows: NULL next to empty text, quotes, commas and a line break inside text
+    df = spark.createDataFrame([(1, None, 0.1 + 0.2), (2, "", 1e-12), (3, 'say "hi", then\nleave', -0.0)],
+                               "id int, note string, x double")
+    out = dict(sinks.export_dataset(df, str(tmp_path / "ds"), formats=("parquet", "csv", "json")))
+    assert out == {"parquet": 3, "csv": 3, "json": 3}
+    csv_back = spark.read.options(**sinks.CSV_READ_OPTIONS).schema(df.schema).csv(
+        sinks.current_version(spark, str(tmp_path / "ds" / "csv")))
+    got = {r.id: (r.note, r.x) for r in csv_back.collect()}
+    assert got[1][0] is None and got[2][0] == "" and got[3][0] == 'say "hi", then\nleave'
+    assert got[1][1] == 0.1 + 0.2

@@ -98,8 +98,11 @@ def read_current(spark: SparkSession, base: str, fmt: str = "parquet", schema: S
 # NULL as an empty field and empty text as a quoted empty string.
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "sep": ",", "quote": '"', "escape": '"',
                "nullValue": "", "emptyValue": '""', "lineSep": "\n"}
+# Reading back: an unquoted empty field is NULL and a quoted "" is empty text; the NULL
+# token is set to a control character that never occurs, so "" is not turned into NULL.
 CSV_READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "sep": ",", "quote": '"', "escape": '"',
-                    "multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "lineSep": "\n"}
+                    "multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "nullValue": "\u0001",
+                    "lineSep": "\n"}
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -109,6 +112,13 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return bool(r["matched"])
 
 
+def write_tables(tables: dict[str, DataFrame], base: str, partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """Publish several tables under ``base/<name>`` (facts partitioned as given); return their version paths."""
+    partition_by = partition_by or {}
+    return {name: publish_version(df, f"{base}/{name}", partition_by=partition_by.get(name))
+            for name, df in tables.items()}
+
+
 def export_dataset(df: DataFrame, base: str, formats=("parquet", "csv")) -> list[tuple[str, int]]:
     """Publish one dataset in each format under ``base/<format>``, read each back and compare.
 
@@ -123,8 +133,10 @@ def export_dataset(df: DataFrame, base: str, formats=("parquet", "csv")) -> list
         path = write_version(data, f"{base}/{fmt}", fmt, opts)
         if fmt == "csv":
             back = spark.read.options(**CSV_READ_OPTIONS).schema(data.schema).csv(path)
+        elif fmt == "json":
+            back = spark.read.schema(data.schema).json(path)
         else:
-            back = spark.read.parquet(path)
+            back = spark.read.format(fmt).load(path)
         if not same_rows(data, back):
             raise ValueError(f"read-back of {path} differs from the dataset")
         mark_published(spark, path)

@@ -185,8 +185,7 @@ def build_mart(spark: SparkSession, root: str, base: str, header: DataFrame | No
     header = header if header is not None else t.order_header
     line = line if line is not None else t.order_line
     dims = build_dimensions(t, header)
-    for name, d in dims.items():
-        sinks.publish_version(d, f"{base}/dims/{name}")
+    sinks.write_tables(dims, f"{base}/dims")
     dims = {name: sinks.read_current(spark, f"{base}/dims/{name}") for name in dims}
     fact = key_fact(fact_lines(header, line), dims)
     path = sinks.write_version(fact, f"{base}/fact_sales", partition_by=["order_month"])
