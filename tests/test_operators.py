@@ -229,3 +229,13 @@ def test_export_dataset_round_trips_csv_json_parquet(spark, tmp_path):
     got = {r.id: (r.note, r.x) for r in csv_back.collect()}
     assert got[1][0] is None and got[2][0] == "" and got[3][0] == 'say "hi", then\nleave'
     assert got[1][1] == 0.1 + 0.2
+
+
+def test_top_n_keeps_ties_and_adds_remainder(spark):
+    from velomart.operators.ranking import top_n_with_ties
+    rows = [("y1", "a", 5.0), ("y1", "b", 3.0), ("y1", "c", 3.0), ("y1", "d", 1.0), ("y1", "e", 0.5), ("y2", "a", 1.0)]
+    df = spark.createDataFrame(rows, "g string, m string, v double")
+    top = {(r.g, r.m, r.rank) for r in top_n_with_ties(df, ["g"], "v", 2).collect()}
+    assert top == {("y1", "a", 1), ("y1", "b", 2), ("y1", "c", 2), ("y2", "a", 1)}
+    withrest = {(r.g, r.m, r.rank, r.v) for r in top_n_with_ties(df, ["g"], "v", 2, others_member="m").collect()}
+    assert ("y1", None, 3, 1.5) in withrest and not any(g == "y2" and m is None for g, m, _, _ in withrest)

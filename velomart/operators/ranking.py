@@ -131,15 +131,24 @@ def exact_quantiles(df: DataFrame, value: str, by, probs, prefix: str = "q") ->
 
 
 def top_n_with_ties(df: DataFrame, by, measure: str, n: int, rank_col: str = "rank",
-                    descending: bool = True) -> DataFrame:
+                    descending: bool = True, others_member: str | None = None) -> DataFrame:
     """Rows ranked within each ``by`` group, keeping every row with rank <= n.
 
     rank is 1 plus the number of rows with a strictly better measure, so ties at the
     cutoff are all kept.  Spark limits each group before the shuffle (WindowGroupLimit).
+    With ``others_member`` (the member column), each group also gets one remainder row:
+    member NULL, rank n + 1 and the sum of the measure over the rows below the cutoff.
     """
     order = F.col(measure).desc() if descending else F.col(measure).asc()
     w = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
-    return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= n)
+    ranked = df.withColumn(rank_col, F.rank().over(w))
+    top = ranked.filter(F.col(rank_col) <= n)
+    if others_member is None:
+        return top
+    rest = (ranked.filter(F.col(rank_col) > n).groupBy(*by).agg(F.sum(measure).alias(measure))
+            .withColumn(others_member, F.lit(None).cast(df.schema[others_member].dataType))
+            .withColumn(rank_col, F.lit(n + 1)))
+    return top.unionByName(rest, allowMissingColumns=True)
 
 
 def pareto_classes(df: DataFrame, member: str, measure: str, cutoffs=(0.8, 0.95),
