@@ -5,7 +5,6 @@ import re
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from velomart.plans import cleaning, customers, dashboard, exploration, feed, mart, operations, quality

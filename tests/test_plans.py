@@ -1,7 +1,5 @@
 """Physical plans: no Python evaluation, no Cartesian products, pruned scans with pushed filters."""
 
-import re
-
 import pytest
 
 from velomart.plans import cleaning, dashboard, exploration, operations, quality

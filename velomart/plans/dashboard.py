@@ -8,7 +8,7 @@ Measures: net revenue sums order_qty * unit_price * (1 - unit_price_discount) as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions import (fiscal_quarter, fiscal_year, in_fiscal_year, month_start, quarter_start,
@@ -16,7 +16,7 @@ from velomart.functions import (fiscal_quarter, fiscal_year, in_fiscal_year, mon
 from velomart.operators.ranking import pareto_classes, top_n_with_ties
 from velomart.operators.series import (day_spine, month_grid, months_ago, null_safe_join, period_to_date,
                                        trailing_mean)
-from velomart.plans.products import UNKNOWN, with_category
+from velomart.plans.products import with_category
 from velomart.plans.sales import SALES_LINES_SQL, sales_lines
 from velomart.sources import RawTables
 
@@ -362,7 +362,6 @@ def channel_mix(spark, root: str, first_year: int = 2022, last_year: int = 2025)
             .withColumn("channel", F.explode(F.array(F.lit("online"), F.lit("reseller")))))
     full = (grid.join(agg, ["fiscal_year", "fiscal_quarter", "channel"], "left")
             .fillna({"orders": 0, "net_revenue": 0.0}))
-    from pyspark.sql import Window
     total = F.sum("net_revenue").over(Window.partitionBy("fiscal_year", "fiscal_quarter"))
     return full.select("fiscal_year", "fiscal_quarter", "channel", "orders", "net_revenue",
                        safe_ratio(F.col("net_revenue"), total).alias("share"))
@@ -410,7 +409,6 @@ def monthly_category_mix(spark, root: str) -> DataFrame:
     One row per month (first day) and category with sales lines; share is the category's
     net revenue divided by the month's total (NULL when the total is 0).
     """
-    from pyspark.sql import Window
     t, sl = _lines(spark, root)
     per = (with_category(sl, t).groupBy(month_start("order_date").alias("month"), "category_name")
            .agg(F.sum("net").alias("net_revenue")))
