@@ -239,3 +239,9 @@ def test_top_n_keeps_ties_and_adds_remainder(spark):
     assert top == {("y1", "a", 1), ("y1", "b", 2), ("y1", "c", 2), ("y2", "a", 1)}
     withrest = {(r.g, r.m, r.rank, r.v) for r in top_n_with_ties(df, ["g"], "v", 2, others_member="m").collect()}
     assert ("y1", None, 3, 1.5) in withrest and not any(g == "y2" and m is None for g, m, _, _ in withrest)
+
+
+def test_top_n_without_groups_keeps_ties(spark):
+    from velomart.operators.ranking import top_n_with_ties
+    df = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 3.0), ("d", 1.0), ("e", None)], "m string, v double")
+    assert {(r.m, r.rank) for r in top_n_with_ties(df, [], "v", 2).collect()} == {("a", 1), ("b", 2), ("c", 2)}

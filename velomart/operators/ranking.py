@@ -140,6 +140,15 @@ def top_n_with_ties(df: DataFrame, by, measure: str, n: int, rank_col: str = "ra
     member NULL, rank n + 1 and the sum of the measure over the rows below the cutoff.
     """
     order = F.col(measure).desc() if descending else F.col(measure).asc()
+    if not by and others_member is None:
+        # Ungrouped: a distributed top-k finds the cutoff value; only rows at or above it
+        # (n plus ties) are ranked, so no task ever sees the whole input.
+        cutoff = df.filter(F.col(measure).isNotNull()).orderBy(order).limit(n).agg(
+            (F.min if descending else F.max)(measure)).first()[0]
+        if cutoff is None:
+            return df.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
+        kept = df.filter(F.col(measure) >= cutoff if descending else F.col(measure) <= cutoff)
+        return kept.withColumn(rank_col, F.rank().over(Window.orderBy(order)))
     w = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
     ranked = df.withColumn(rank_col, F.rank().over(w))
     top = ranked.filter(F.col(rank_col) <= n)
