@@ -5,9 +5,9 @@ the highest revision, and its current lines are the line rows of that order and
 revision.  Rejected (4) and cancelled (6) orders are not sales.
 
 Shuffle plan: headers are shuffled once on ``order_id`` to pick the latest revision;
-lines are shuffled once on ``(order_id, revision)`` for the join, and exact repeated
-lines are then dropped inside that same partitioning (``dropDuplicates`` on a superset
-of the join keys needs no further exchange).
+lines are shuffled once on ``order_id`` to meet them (reusing the headers' partitioning),
+and exact repeated lines are then dropped inside that same partitioning
+(``dropDuplicates`` on a superset of the join key needs no further exchange).
 """
 
 from __future__ import annotations
@@ -44,7 +44,14 @@ def current_lines(header: DataFrame, line: DataFrame, header_columns=HEADER_COLU
     if sales_only:
         cur = cur.filter(~F.col("status").isin(*NOT_SALES_STATUS))
     lines = line.select(*dict.fromkeys(["order_id", "revision", "line_id", *line_columns]))
-    joined = lines.join(cur, ["order_id", "revision"], "inner")
+    cur = cur.withColumnRenamed("revision", "_current_revision")
+    # Shuffle on order_id alone: the headers are already hash-partitioned by order_id (the
+    # window above), so only the lines move.  The revision check stays a per-pair
+    # condition (written as two bounds so the planner does not make it a second shuffle
+    # key); each line meets exactly one header, its order's current one.
+    same_revision = ((F.col("revision") >= F.col("_current_revision"))
+                     & (F.col("revision") <= F.col("_current_revision")))
+    joined = lines.join(cur, "order_id", "inner").filter(same_revision).drop("_current_revision")
     out = joined.dropDuplicates(["order_id", "revision", "line_id"])
     if {"order_qty", "unit_price", "unit_price_discount"} <= set(line_columns):
         out = out.withColumn("net", net_amount())
