@@ -137,3 +137,17 @@ def conform(df: DataFrame, mapping: dict[str, Column | str], types: dict[str, st
         c = F.col(src) if isinstance(src, str) else src
         out.append(c.cast(types[name]).alias(name))
     return df.select(*out)
+
+
+def build_dimension(base: DataFrame, lookups, attributes: dict[str, Column], unknown: dict) -> DataFrame:
+    """Flatten lookup tables onto a base table and add the unknown member.
+
+    ``lookups`` is a list of (table, join columns) joined left in order; ``attributes``
+    maps output columns to expressions over the joined row; ``unknown`` gives the unknown
+    member's values (other columns NULL).  Lookups are reference tables, broadcast by the
+    planner when they are small.
+    """
+    joined = base
+    for table, on in lookups:
+        joined = joined.join(table, on, "left")
+    return add_unknown_member(joined.select(*[expr.alias(name) for name, expr in attributes.items()]), unknown)

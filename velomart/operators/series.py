@@ -74,3 +74,18 @@ def period_to_date(df: DataFrame, keys, period: str, reset: Column, value: str,
     w = (Window.partitionBy(*keys, "_reset").orderBy(period)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumn(out, F.sum(value).over(w)).drop("_reset")
+
+
+def target_variance(actual: DataFrame, target: DataFrame, on, actual_col: str = "actual",
+                    target_col: str = "target", near: float = 0.9) -> DataFrame:
+    """Actual against target per key: gap, attainment and status, keeping rows on either side only.
+
+    attainment = actual / target (NULL when either is NULL or the target is 0); status is
+    met (>= 1), near (>= ``near``), missed, or unknown when attainment is NULL.
+    """
+    both = target.join(actual, list(on), "full_outer")
+    attainment = F.try_divide(F.col(actual_col).cast("double"), F.when(F.col(target_col) != 0, F.col(target_col)))
+    status = (F.when(attainment.isNull(), "unknown").when(attainment >= 1, "met")
+              .when(attainment >= near, "near").otherwise("missed"))
+    return both.select(*on, target_col, actual_col, (F.col(actual_col) - F.col(target_col)).alias("gap"),
+                       attainment.alias("attainment"), status.alias("status"))

@@ -15,7 +15,7 @@ from velomart.functions import (fiscal_quarter, fiscal_year, in_fiscal_year, mon
                                 safe_ratio, to_day)
 from velomart.operators.ranking import pareto_classes, top_n_with_ties
 from velomart.operators.series import (day_spine, month_grid, months_ago, null_safe_join, period_to_date,
-                                       trailing_mean)
+                                       target_variance, trailing_mean)
 from velomart.plans.products import with_category
 from velomart.plans.sales import SALES_LINES_SQL, sales_lines
 from velomart.sources import RawTables
@@ -235,13 +235,8 @@ def quota_attainment(spark, root: str) -> DataFrame:
     q = t.quota_history
     quota = (q.groupBy("sales_person_id", F.to_date("quarter_start").alias("quarter_start"))
              .agg(F.max_by("quota_amount", F.struct("recorded_at", "quota_amount")).alias("quota")))
-    both = quota.join(actual, ["sales_person_id", "quarter_start"], "full_outer")
-    att = safe_ratio("actual", "quota")
-    status = (F.when(F.col("attainment").isNull(), "unknown").when(F.col("attainment") >= 1, "met")
-              .when(F.col("attainment") >= 0.9, "near").otherwise("missed"))
-    return (both.withColumn("attainment", att)
-            .select("sales_person_id", "quarter_start", "quota", "actual",
-                    (F.col("actual") - F.col("quota")).alias("gap"), "attainment", status.alias("status")))
+    out = target_variance(actual, quota, ["sales_person_id", "quarter_start"], "actual", "quota")
+    return out.select("sales_person_id", "quarter_start", "quota", "actual", "gap", "attainment", "status")
 
 
 QUOTA_ATTAINMENT_SQL = SALES_LINES_SQL + """, a AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions import squish, tidy_case
-from velomart.operators.dimension import add_unknown_member
+from velomart.operators.dimension import build_dimension
 from velomart.sources import RawTables
 
 UNKNOWN = "Unknown"
@@ -41,15 +41,16 @@ def product_dimension(spark, root: str) -> DataFrame:
     sub = t.product_subcategory.select("subcategory_id", "subcategory_name",
                                        tidy_case("category_name").alias("_cat"),
                                        F.lit(True).alias("_has_sub"))
-    p = t.product.join(sub, "subcategory_id", "left")
-    dim = p.select(
-        "product_id", "product_number", squish("name").alias("name"),
-        F.when(F.col("_has_sub"), F.col("subcategory_name")).otherwise(F.lit(UNKNOWN)).alias("subcategory_name"),
-        F.coalesce("_cat", F.lit(UNKNOWN)).alias("category_name"),
-        "list_price", "standard_cost",
-        (F.coalesce("_has_sub", F.lit(False)) & (F.col("list_price") > 0)).alias("is_sold"))
-    return add_unknown_member(dim, {"product_id": -1, "name": UNKNOWN, "subcategory_name": UNKNOWN,
-                                    "category_name": UNKNOWN, "is_sold": False})
+    attributes = {
+        "product_id": F.col("product_id"), "product_number": F.col("product_number"), "name": squish("name"),
+        "subcategory_name": F.when(F.col("_has_sub"), F.col("subcategory_name")).otherwise(F.lit(UNKNOWN)),
+        "category_name": F.coalesce("_cat", F.lit(UNKNOWN)),
+        "list_price": F.col("list_price"), "standard_cost": F.col("standard_cost"),
+        "is_sold": F.coalesce("_has_sub", F.lit(False)) & (F.col("list_price") > 0),
+    }
+    return build_dimension(t.product, [(sub, "subcategory_id")], attributes,
+                           {"product_id": -1, "name": UNKNOWN, "subcategory_name": UNKNOWN,
+                            "category_name": UNKNOWN, "is_sold": False})
 
 
 PRODUCT_DIMENSION_SQL = """
