@@ -231,7 +231,8 @@ def _ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: str) -> DataFrame:
+def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: str,
+                 fact_path: str | None = None) -> DataFrame:
     """Merge order versions extracted in (after, until] into the current fact version.
 
     Orders touched by the batch are recomputed from every extracted row up to ``until``
@@ -239,7 +240,8 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: s
     rows of those orders are replaced in every month partition they occupied at the last
     watermark or occupy now, and the watermark is recorded after the commit.  Only those
     month partitions are read and rewritten.  Replaying the same batch, or rerunning after
-    a stop at any point, rewrites the same partitions with the same rows.
+    a stop at any point, rewrites the same partitions with the same rows.  ``fact_path``
+    names the fact version to refresh (default: the current published one).
     """
     enable_checkpoints(spark)
     t = RawTables(spark, root)
@@ -250,7 +252,7 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: s
                     .distinct())
     header = t.order_header.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
     line = t.order_line.filter(upto).join(batch_orders, "order_id", "left_semi")
-    fact_path = sinks.current_version(spark, f"{base}/fact_sales")
+    fact_path = fact_path or sinks.current_version(spark, f"{base}/fact_sales")
     if fact_path is None:
         raise FileNotFoundError(f"no published fact under {base}")
     dims = {name: sinks.read_current(spark, f"{base}/dims/{name}")
@@ -282,12 +284,17 @@ REFRESH_SECOND_CUTOFF = "2025-03-31 00:00:00"
 
 def refresh_sales_mart(spark, root: str, base: str | None = None, first: str = REFRESH_FIRST_CUTOFF,
                        second: str = REFRESH_SECOND_CUTOFF) -> DataFrame:
-    """Build the mart as of the first watermark, then refresh it with rows extracted up to the second."""
+    """Build the mart as of the first watermark, then refresh it with rows extracted up to the second.
+
+    The refresh works on the fact version the build wrote; that version is published only
+    if the build's checks passed.
+    """
     base = base or work_dir(spark, "sales_mart_refresh")
     t = RawTables(spark, root)
     upto = F.col("extracted_at") <= _ts(first)
-    build_mart(spark, root, base, t.order_header.filter(upto), t.order_line.filter(upto))
-    return refresh_fact(spark, root, base, first, second).select(*FACT_COLUMNS)
+    path, _ = build_mart(spark, root, base, t.order_header.filter(upto), t.order_line.filter(upto),
+                         require_valid=False)
+    return refresh_fact(spark, root, base, first, second, fact_path=path).select(*FACT_COLUMNS)
 
 
 REFRESH_SALES_MART_SQL = BUILD_SALES_MART_SQL.replace(

@@ -38,14 +38,15 @@ def _split(attribute: str) -> tuple[str, str]:
 
 
 def star_query(spark: SparkSession, base: str, measures, by, filters: dict | None = None,
-               sales_only: bool = True) -> DataFrame:
+               sales_only: bool = True, fact_path: str | None = None) -> DataFrame:
     """Measures (names from ``MEASURES``) grouped by ``by`` attributes such as ``territory.region_group``.
 
     ``filters`` maps an attribute to a value or a list of values.  Rejected and cancelled
-    orders are left out unless ``sales_only`` is false.
+    orders are left out unless ``sales_only`` is false.  ``fact_path`` picks a fact version
+    (default: the current published one).
     """
     filters = filters or {}
-    fact = sinks.read_current(spark, f"{base}/fact_sales")
+    fact = spark.read.parquet(fact_path) if fact_path else sinks.read_current(spark, f"{base}/fact_sales")
     if sales_only:
         fact = fact.filter(~F.col("status").isin(*NOT_SALES_STATUS))
     wanted: dict[str, set[str]] = {}
@@ -66,10 +67,14 @@ def star_query(spark: SparkSession, base: str, measures, by, filters: dict | Non
 
 
 def mart_revenue_by_region_year(spark, root: str, base: str | None = None) -> DataFrame:
-    """Build the mart from the raw extracts, then ask it for net revenue and orders by region group and fiscal year."""
+    """Build the mart from the raw extracts, then ask it for net revenue and orders by region group and fiscal year.
+
+    The question goes to the fact version just built (published only if its checks pass).
+    """
     base = base or work_dir(spark, "sales_mart_star")
-    build_mart(spark, root, base)
-    return star_query(spark, base, ["net_revenue", "orders"], ["territory.region_group", "date.fiscal_year"])
+    path, _ = build_mart(spark, root, base, require_valid=False)
+    return star_query(spark, base, ["net_revenue", "orders"], ["territory.region_group", "date.fiscal_year"],
+                      fact_path=path)
 
 
 MART_REVENUE_BY_REGION_YEAR_SQL = SALES_LINES_SQL + """
