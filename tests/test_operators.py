@@ -24,7 +24,7 @@ def _levenshtein(a, b):
     return prev[-1]
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
+@pytest.mark.parametrize("parts", [None, 1, 3, 8])
 def test_global_order_does_not_depend_on_partitioning(spark, parts):
     rng = random.Random(7)
     rows = [(i, rng.choice([1.5, 2.0, None, -3.0])) for i in range(200)]
@@ -132,7 +132,7 @@ def test_reconcile_counts_multisets(spark):
     assert (r.source_rows, r.target_rows, r.missing_rows, r.extra_rows, r.matched) == (4, 3, 2, 1, False)
 
 
-@pytest.mark.parametrize("parts", [1, 4])
+@pytest.mark.parametrize("parts", [None, 1, 4])
 def test_neighbors_across_partitions_match_pandas(spark, parts):
     from velomart.operators.sequence import with_neighbors
     rng = random.Random(11)

@@ -45,10 +45,12 @@ def with_global_order(df: DataFrame, order_by, sum_of: str | None = None,
     done in pandas over Arrow batches.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spec = _sort_spec(order_by)
     enable_checkpoints(spark)
-    ranged = df.repartitionByRange(parts, *spec).sortWithinPartitions(*spec)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a
+    # small input; merged ranges stay contiguous and in order, so positions hold.
+    ranged = (df.repartitionByRange(num_partitions, *spec) if num_partitions
+              else df.repartitionByRange(*spec)).sortWithinPartitions(*spec)
     if sum_of is None:
         part = F.spark_partition_id()
         numbered = ranged.withColumns({

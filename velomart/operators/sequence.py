@@ -29,10 +29,10 @@ def with_neighbors(df: DataFrame, key, order, cols, num_partitions: int | None =
     key = [key] if isinstance(key, str) else list(key)
     order = [order] if isinstance(order, str) else list(order)
     cols = list(cols)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     enable_checkpoints(spark)
     spec = [F.col(c).asc_nulls_first() for c in [*key, *order]]
-    ranged = df.repartitionByRange(parts, *spec).sortWithinPartitions(*spec).checkpoint(eager=True)
+    ranged = (df.repartitionByRange(num_partitions, *spec) if num_partitions
+              else df.repartitionByRange(*spec)).sortWithinPartitions(*spec).checkpoint(eager=True)
     edge_cols = list(dict.fromkeys([*key, *cols]))
     numbered = ranged.withColumns({"_part": F.spark_partition_id(), "_i": F.monotonically_increasing_id()})
     edges = numbered.groupBy("_part").agg(
