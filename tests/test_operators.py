@@ -76,6 +76,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == expected
 
 
+def test_components_of_a_long_chain(spark):
+    links = spark.range(1, 501).selectExpr("id AS node", "id AS key").unionByName(
+        spark.range(2, 501).selectExpr("id AS node", "id - 1 AS key"))
+    rows = connected_components(spark.range(1, 502).toDF("node"), links).collect()
+    assert {r["node"]: r["cluster_id"] for r in rows} == {**{n: 1 for n in range(1, 501)}, 501: 501}
+
+
+def test_ancestors_of_a_deep_tree_and_of_a_cycle(spark):
+    tree = spark.range(0, 1101).selectExpr("id", "IF(id = 0, NULL, id - 1) AS parent")
+    closure = ancestor_closure(tree, "id", "parent")
+    assert closure.count() == 1100 * 1101 // 2
+    assert closure.filter("node = 1100 AND ancestor = 0").first()["distance"] == 1100
+    with pytest.raises(ValueError, match="cycle"):
+        ancestor_closure(spark.createDataFrame([(1, 3), (2, 1), (3, 2)], "id int, parent int"), "id", "parent")
+
+
 def test_connected_components_chain_and_hub(spark):
     # a chain 1-2-3-4 through alternating keys, and a hub key shared by 10..19
     edges = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c")] + [(n, "hub") for n in range(10, 20)]

@@ -7,27 +7,29 @@ from pyspark.sql import functions as F
 
 from velomart.session import enable_checkpoints
 
-MAX_DEPTH = 1000
 
-
-def ancestor_closure(parents: DataFrame, node: str, parent: str, max_depth: int = MAX_DEPTH) -> DataFrame:
+def ancestor_closure(parents: DataFrame, node: str, parent: str) -> DataFrame:
     """All (node, ancestor, distance) pairs of a forest given as (node, parent) rows; roots have parent NULL.
 
-    Each round extends the newest paths by one step with an equi-join on the parent, so
-    the number of rounds is the tree depth and the output size is the sum of depths
-    (not all pairs).  Every round is checkpointed to the shared folder.
+    Each round doubles the reach: paths of exactly the greatest length so far are extended
+    by every path found so far, so a tree of any depth takes as many rounds as the logarithm
+    of its depth, and the output size is the sum of depths (not all pairs).  Every round is
+    checkpointed to the shared folder.  A node that reaches itself lies on a cycle, which
+    raises a ValueError.
     """
     enable_checkpoints(parents.sparkSession)
-    edges = (parents.filter(F.col(parent).isNotNull())
-             .select(F.col(node).alias("_n"), F.col(parent).alias("_p")).distinct().checkpoint(eager=True))
-    frontier = edges.select(F.col("_n").alias("node"), F.col("_p").alias("ancestor"), F.lit(1).alias("distance"))
-    closure = frontier
-    for _ in range(max_depth):
-        step = (frontier.join(edges, frontier["ancestor"] == edges["_n"])
-                .select("node", F.col("_p").alias("ancestor"), (F.col("distance") + 1).alias("distance"))
-                .checkpoint(eager=True))
-        if step.limit(1).count() == 0:
+    closure = (parents.filter(F.col(parent).isNotNull())
+               .select(F.col(node).alias("node"), F.col(parent).alias("ancestor"), F.lit(1).alias("distance"))
+               .distinct().checkpoint(eager=True))
+    reach = 1
+    while True:
+        looped = closure.filter("node = ancestor").first()
+        if looped:
+            raise ValueError(f"the hierarchy has a cycle through {looped['node']!r}")
+        longest = closure.filter(F.col("distance") == reach).select("node", F.col("ancestor").alias("via"))
+        further = closure.select(F.col("node").alias("via"), "ancestor", (F.col("distance") + reach).alias("distance"))
+        step = longest.join(further, "via").select("node", "ancestor", "distance").checkpoint(eager=True)
+        if step.isEmpty():
             return closure
         closure = closure.unionByName(step)
-        frontier = step
-    raise RuntimeError(f"hierarchy deeper than {max_depth} levels or cyclic")
+        reach *= 2

@@ -8,37 +8,63 @@ from pyspark.sql import functions as F
 from velomart.functions import is_blank
 from velomart.session import enable_checkpoints
 
-MAX_ITERATIONS = 100
 
+def _state(edges: DataFrame) -> tuple:
+    """Size and order-free checksum of an edge list, to see when a round changed nothing."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return tuple(row)
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key",
-                         max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node among it and its neighbours."""
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them; edges point from larger to smaller."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    siblings = edges.join(smallest, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return siblings.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of a list of links: (node, component), component being its smallest node.
+
+    Rounds of large-star and small-star contraction run until nothing changes, however
+    long the chains are: every node ends up linked to the smallest node it can reach, and
+    the number of rounds grows with the logarithm of a chain's length.  A node with many
+    links is only aggregated and joined, never gathered.  Each round is checkpointed to
+    the shared folder, which bounds the lineage.  Links with a NULL end and links of a node
+    to itself are ignored, so nodes without any other link are not in the result.
+    """
+    enable_checkpoints(links.sparkSession)
+    edges = (links.filter(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint(eager=True))
+    before = _state(edges)
+    while before[0]:
+        edges = _small_star(_large_star(edges)).checkpoint(eager=True)
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label each node with the smallest node id reachable through shared keys.
 
     ``edges`` links nodes to match keys (node, key); two nodes sharing a key are linked,
-    transitively.  This is min-label propagation over the node-key bipartite graph: per
-    round every key takes the smallest label of its nodes and every node the smallest
-    label of its keys.  No pairs of nodes are ever generated, so a key shared by a third
-    of all nodes costs one aggregate row, not a quadratic fan-out.  Labels are
-    checkpointed to the shared folder every round, which bounds the lineage and lets a
-    lost executor recompute one round only.
+    transitively.  Each key links its nodes to the smallest of them, so no pairs of nodes
+    are generated and a key shared by a third of all nodes costs one link per node.
     """
-    enable_checkpoints(nodes.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        key_min = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        via_keys = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        new = (labels.join(via_keys, "n", "left")
-               .select("n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-                       (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("_changed"))
-               .checkpoint(eager=True))
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels.withColumnsRenamed({"n": node, "label": "cluster_id"})
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    links = e.join(e.groupBy("k").agg(F.min("n").alias("first")), "k")
+    found = linked_components(links, "n", "first").withColumnRenamed("node", "n")
+    return (nodes.select(F.col(node).alias("n")).distinct().join(found, "n", "left")
+            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("cluster_id")))
 
 
 def first_present(value: str, order: Column) -> Column:
