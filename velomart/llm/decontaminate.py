@@ -28,22 +28,25 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return value
 
 
-def align(item: np.ndarray, text: np.ndarray, band: int) -> tuple[int, int, int]:
+def align(item: np.ndarray, text: np.ndarray, band: int, before: int) -> tuple[int, int, int]:
     """Fewest edits that turn the item into a part of the text, with that part's start and end.
 
-    Only diagonals 0 to ``band`` are filled, which is a row of ``band`` + 1 cells per byte of the
-    item.  A cell holds its edits and where its part starts in one number.
+    Only the diagonals from ``before`` bytes ahead of the text (for items that lack their start) up to
+    ``band`` are filled, a row of cells per byte of the item.  A cell holds its edits and where its
+    part starts in one number.
     """
-    one = 1 << 32
+    one, size = 1 << 32, len(text)
+    band += before
     lane = np.arange(band + 1, dtype=np.int64)
-    text = np.r_[text.astype(np.int16), np.full(len(item) + band + 1, -1, np.int16)]
+    text = np.r_[np.full(before, -1, np.int16), text, np.full(len(item) + band + 1, -1, np.int16)]
     cells = lane.copy()
     for i, c in enumerate(item.tolist()):
         best = cells + (text[i:i + band + 1] != c) * one
         best[:-1] = np.minimum(best[:-1], cells[1:] + one)
         cells = np.minimum.accumulate(best - lane * one) + lane * one
     k = int(np.argmin(cells))
-    return int(cells[k] >> 32), int(cells[k] & (one - 1)), k + len(item)
+    start, end = int(cells[k] & (one - 1)) - before, k + len(item) - before
+    return int(cells[k] >> 32), max(0, start), min(end, size)
 
 
 class ItemIndex:
@@ -107,9 +110,9 @@ class ItemIndex:
             band = 2 * width + 2 * edits
             region = plain[start:min(int(offsets[t + 1]), int(offsets[t]) + max(0, low + band + size + edits))]
             exact = region.tobytes().find(self.items[i].tobytes())
-            cost, a, b = (0, exact, exact + size) if exact >= 0 else align(self.items[i], region, band)
+            cost, a, b = (0, exact, exact + size) if exact >= 0 else align(self.items[i], region, band, edits)
             if cost <= edits:
-                a, b = a + max(0, low), min(b, len(region)) + max(0, low)
+                a, b = a + max(0, low), b + max(0, low)
                 found.setdefault((t, i), []).append((cost, a, b))
         for (t, i), spans in found.items():
             taken: list = []
