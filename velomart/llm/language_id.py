@@ -56,7 +56,7 @@ class LanguageModel:
 
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     vectors = np.log1p(counts) * idf
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)).astype(np.float32)
 
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +73,7 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray
     return centers, np.argmax(vectors @ centers.T, axis=1)
 
 
-def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 400,
+def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 300,
                     centroids: int = 3, slack: float = 0.5) -> LanguageModel:
     """Learn centroids from about ``per_language`` texts of each label, chosen by a hash of the text.
 
@@ -99,7 +99,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str
         return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), (), np.zeros(0))
     labels = np.array([r["label"] for r in rows])
     counts = np.array([np.frombuffer(r["counts"], np.float32) for r in rows])
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1
+    idf = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
     vectors = _weighted(counts, idf)
     found, names, least = [], [], []
     for label in np.unique(labels):

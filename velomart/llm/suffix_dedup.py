@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.llm.texts import blocks
+from velomart.llm.texts import blocks, splittable
 
 #: Bytes of the strings whose smallest hash picks the suffixes that enter the array.
 SEED = 64
@@ -174,9 +174,9 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
                     names=["seed", "hash", "size", "run"])
 
     repeated = (texts.select("text").mapInArrow(count_seeds, "seed long, n long")
-                .groupBy("seed").agg(F.sum("n").alias("n")).filter("n > 1").select("seed"))
+                .groupBy("seed").agg(F.sum("n").alias("n")).filter("n > 1").select(splittable("seed")))
     runs = (texts.select("text", "hash", "size").mapInArrow(place_seeds, "seed long, hash long, size int, run long")
-            .join(repeated, "seed", "left_semi").groupBy("hash", "size").agg(F.collect_set("run").alias("runs")))
+            .withColumn("seed", splittable("seed")).join(repeated, "seed", "left_semi").groupBy("hash", "size").agg(F.collect_set("run").alias("runs")))
     copies = texts.groupBy("hash", "size").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
     entering = (texts.join(runs.join(copies, ["hash", "size"]), ["hash", "size"])
                 .select(F.when(F.expr("id <=> first"), F.col("text")).alias("text"), "hash", "size", "runs"))

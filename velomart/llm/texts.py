@@ -6,7 +6,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def splittable(key: str) -> Column:
+    """A join key derived from a number on which one side was just aggregated.
+
+    Spark would join the aggregate where it lies, and then cannot split the other side's hot
+    keys.  On a new key it shuffles both sides, and adaptive execution splits what is skewed.
+    """
+    return F.col(key).bitwiseXOR(F.lit(-1).cast("long")).alias(key)
 
 
 def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
