@@ -3,8 +3,12 @@
 import datetime as dt
 import os
 
-from velomart.plans import mart
-from velomart.sources import RAW_TABLES
+import pytest
+from pyspark.sql import functions as F
+
+from velomart.operators import sinks
+from velomart.plans import mart, star
+from velomart.sources import RAW_TABLES, RawTables
 
 
 def _ts(y, m, d):
@@ -49,10 +53,43 @@ def test_refresh_equals_rebuild_and_clears_emptied_month(spark, tmp_path):
     rows = sorted(tuple(r) for r in refreshed.collect())
     got = sorted((r.line_id, r.revision, str(r.order_date), r.order_qty) for r in refreshed.collect())
     assert got == [(11, 2, "2024-02-01", 5), (21, 1, "2024-03-05", 3)]
-    fact_path = os.path.dirname(refreshed.inputFiles()[0].replace("file:", "")).rsplit("/order_month=", 1)[0]
-    january = spark.read.parquet(f"{fact_path}/order_month=2024-01-01")
-    assert january.count() == 0
     rebuilt = mart.build_sales_mart(spark, root, str(tmp_path / "rebuilt"))
     assert sorted(tuple(r) for r in rebuilt.collect()) == rows
     replay = mart.refresh_fact(spark, root, base, first, second).select(*mart.FACT_COLUMNS)
     assert sorted(tuple(r) for r in replay.collect()) == rows
+
+
+def test_refused_build_and_stopped_refresh_change_no_answer(spark, tmp_path, monkeypatch):
+    header = [_header(1, 1, _ts(2024, 1, 10), _ts(2024, 1, 11)), _header(2, 1, _ts(2024, 2, 5), _ts(2024, 2, 6))]
+    line = [_line(11, 1, 1, 1, _ts(2024, 1, 11)), _line(21, 2, 1, 3, _ts(2024, 2, 6))]
+    good, bad, base = (str(tmp_path / n) for n in ("good", "bad", "mart"))
+    _write_tables(spark, good, header, line)
+    _write_tables(spark, bad, [h[:3] + (6,) + h[4:] for h in header], line)              # an unknown customer
+    t = RawTables(spark, good)
+    early = F.col("extracted_at") <= F.lit("2024-01-31").cast("timestamp_ntz")
+    mart.build_mart(spark, good, base, t.order_header.filter(early), t.order_line.filter(early), watermark="2024-01-31 00:00:00")
+
+    def answer():
+        return [tuple(r) for r in star.star_query(spark, base, ["lines", "units"], ["customer.territory_id"]).collect()]
+
+    assert answer() == [(1, 1, 1)]
+    with pytest.raises(mart.MartValidationError):
+        mart.build_mart(spark, bad, base)
+    assert answer() == [(1, 1, 1)]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "publish_partitions", lambda df, base, column, *a, **k: sinks.write_version(df, base) and 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            mart.refresh_fact(spark, good, base, None, "2024-02-28 00:00:00")
+    assert answer() == [(1, 1, 1)]
+    with pytest.raises(ValueError, match="skip"):
+        mart.refresh_fact(spark, good, base, "2024-02-10 00:00:00", "2024-02-28 00:00:00")
+    mart.refresh_fact(spark, good, base, None, "2024-02-28 00:00:00")
+    assert answer() == [(1, 2, 4)]
+
+
+def test_empty_fact_gives_a_report(spark, tmp_path):
+    root = str(tmp_path / "empty")
+    _write_tables(spark, root, [], [])
+    assert {r["check_name"]: r["passed"] for r in mart.validate_mart(spark, root).collect()} == dict.fromkeys(
+        ["fact_grain", "unknown_customer_share", "unknown_product_share", "unknown_territory_share", "row_count_vs_source",
+         "net_vs_source"], True)

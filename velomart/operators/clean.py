@@ -32,11 +32,11 @@ def standardize_values(df: DataFrame, col: str, mapping: DataFrame, key: Column,
                        standard: str = "standard_value") -> DataFrame:
     """Map each value through ``mapping`` (columns ``_key`` and ``standard``) on a derived ``key``.
 
-    Unmapped values keep the stored value and get ``mapped = false``.  ``mapping`` is a
-    code list, small by construction, so it is broadcast.
+    Unmapped values keep the stored value and get ``mapped = false``.  ``mapping`` is
+    usually a short code list, which the planner broadcasts after its size check.
     """
     m = mapping.select(F.col("_key"), F.col(standard).alias("_std"), F.lit(True).alias("_hit"))
-    j = df.withColumn("_key", key).join(F.broadcast(m), "_key", "left")
+    j = df.withColumn("_key", key).join(m, "_key", "left")
     return (j.withColumn(standard, F.coalesce(F.col("_std"), F.col(col)))
             .withColumn("mapped", F.coalesce(F.col("_hit"), F.lit(False)))
             .drop("_key", "_std", "_hit"))

@@ -35,15 +35,14 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
 def _distinct_form(c: Column, data_type: str) -> Column:
     """A text form that is equal exactly when two values are equal (for distinct counting).
 
-    -0.0 is folded into 0.0 (Spark compares them equal); text longer than 64 characters
-    is replaced by '#' and its SHA-256, which is 65 characters long, so it cannot meet a
-    stored short value.
+    -0.0 is folded into 0.0 (Spark compares them equal); text counts by
+    its SHA-256, so that long values stay narrow in the shuffle.
     """
     if data_type in ("double", "float"):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
     text = c.cast("string")
     if data_type == "string":
-        text = F.when(F.length(c) > 64, F.concat(F.lit("#"), F.sha2(c, 256))).otherwise(c)
+        text = F.sha2(c, 256)
     return text
 
 
@@ -99,6 +98,9 @@ def numeric_summary(df: DataFrame, cols, by=(), exact: bool = True, accuracy: in
         cond = reduce(lambda a, b: a & b, [stats[k].eqNullSafe(quart[k]) for k in keys])
         agg = (stats.join(quart, cond, "left").select(*[stats[k] for k in keys], "n", "mean", "stddev", "min", "max",
                                                        F.array("q0", "q1", "q2").alias("_q")))
+        if not by:                                                       # an empty table has its columns, too
+            named = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+            agg = named.join(agg, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
     else:
         agg = long.groupBy(*keys).agg(*aggs, F.percentile_approx("value", probs, accuracy).alias("_q"))
     return agg.select(*by, "column_name", "n", "mean",

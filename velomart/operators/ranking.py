@@ -12,6 +12,7 @@ same global order, so a large group is sorted across many tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark import TaskContext
@@ -103,33 +104,30 @@ def with_global_order(df: DataFrame, order_by, sum_of: str | None = None,
 def exact_quantiles(df: DataFrame, value: str, by, probs, prefix: str = "q") -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position p * (n - 1) from 0.
 
-    The values are sorted once across the cluster (range partitions on group and value,
-    so one large group is spread over many tasks); each group's first position and size
-    are a small aggregate, and only the two rows around each wanted position are read
-    back.  No task ever holds a whole group.  Returns one row per group with columns
+    Equal values are counted first, so a value that most rows share is one row; the different
+    values are then sorted once across the cluster with running counts, and the two that
+    cover each wanted position are picked.  No task holds a whole group.  Returns one row per group with columns
     ``q0, q1, ...`` (NULL-valued rows are ignored; groups without values are absent).
     """
     by = [by] if isinstance(by, str) else list(by)
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ordered = with_global_order(vals, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v").asc()],
-                                position="_pos").df
-    groups = ordered.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = groups.select(*by, "_start", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("x")) for i, p in enumerate(probs)
-    ])).alias("_w"))
-    wanted = wanted.select(*by, F.col("_w.i").alias("_i"), F.col("_w.x").alias("_x"),
-                           (F.col("_start") + F.floor(F.col("_w.x"))).alias("_lo_pos"),
-                           (F.col("_start") + F.ceil(F.col("_w.x"))).alias("_hi_pos"),
-                           (F.col("_w.x") - F.floor(F.col("_w.x"))).alias("_frac"))
-    needed = (wanted.select(F.col("_lo_pos").alias("_pos")).unionByName(wanted.select(F.col("_hi_pos").alias("_pos")))
-              .distinct())
-    picked = ordered.join(needed, "_pos", "left_semi").select("_pos", "_v")
-    lo = picked.select(F.col("_pos").alias("_lo_pos"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_pos").alias("_hi_pos"), F.col("_v").alias("_vhi"))
-    q = (wanted.join(lo, "_lo_pos").join(hi, "_hi_pos")
-         .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
-    return q.groupBy(*by).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}")
-                                for i in range(len(probs))])
+    counted = (df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ordered = with_global_order(counted, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v").asc()],
+                                sum_of="_c", position="_pos", running_sum="_end").df
+    groups = ordered.groupBy(*by).agg(F.min(F.col("_end") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n")) \
+        .withColumnsRenamed({c: f"_g_{c}" for c in by})
+    same_group = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in by], F.lit(True))
+    placed = ordered.join(groups, same_group)
+
+    def value_at(offset: Column) -> Column:
+        at = F.col("_start") + offset
+        return F.max(F.when((F.col("_end") - F.col("_c") <= at) & (at < F.col("_end")), F.col("_v")))
+
+    places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    found = placed.groupBy(*by).agg(F.max("_n").alias("_n"), *(value_at(F.floor(x)).alias(f"_lo{i}") for i, x in enumerate(places)),
+                                    *(value_at(F.ceil(x)).alias(f"_hi{i}") for i, x in enumerate(places)))
+    return found.select(*by, *((F.col(f"_lo{i}") + (x - F.floor(x)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"{prefix}{i}")
+                               for i, x in enumerate(places)))
 
 
 def top_n_with_ties(df: DataFrame, by, measure: str, n: int, rank_col: str = "rank",

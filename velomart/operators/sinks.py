@@ -9,10 +9,12 @@ current.  Old versions stay for the operator's retention policy to remove.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MARKER = "_PUBLISHED"
@@ -83,6 +85,52 @@ def published_batches(spark: SparkSession, base: str) -> list[str]:
             if n.startswith("v-") and _exists(spark, f"{base.rstrip('/')}/{n}/{MARKER}")]
 
 
+def publish_partitions(df: DataFrame, base: str, column: str, replaced, **notes) -> str:
+    """Replace whole partitions of a table without touching its files.
+
+    ``df`` holds the new rows of the partitions whose values ``replaced`` lists (one left without
+    rows becomes empty).  They go to a new version folder, and one marker, which also keeps
+    ``notes``, makes all of them current at once: a stop before it changes nothing.
+    """
+    spark, path = df.sparkSession, write_version(df, base, partition_by=[column])
+    told = json.dumps({"partitions": sorted(map(str, replaced)), "schema": df.schema.json(), "notes": notes})
+    fs, p, jvm = _fs(spark, f"{path}/_{MARKER}")
+    out = fs.create(p, True)
+    out.write(bytearray(told, "utf-8"))
+    out.close()
+    fs.rename(p, jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}"))
+    return path
+
+
+def live_partitions(spark: SparkSession, base: str) -> list[tuple[str, list[str], dict]]:
+    """(version folder, its partitions that no later version replaces, what its marker says), newest first."""
+    found, seen = [], set()
+    for path in reversed(published_batches(spark, base)):
+        fs, p, jvm = _fs(spark, f"{path}/{MARKER}")
+        stream = fs.open(p)
+        told = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+        found.append((path, [v for v in told["partitions"] if v not in seen], told))
+        seen.update(told["partitions"])
+    return found
+
+
+def read_partitions(spark: SparkSession, base: str, column: str) -> DataFrame:
+    """The table that :func:`publish_partitions` keeps under ``base``: each partition from its newest version."""
+    versions = live_partitions(spark, base)
+    if not versions:
+        raise FileNotFoundError(f"no published version under {base}")
+    result = None
+    for path, live, told in versions:
+        if live or result is None:
+            schema = StructType.fromJson(json.loads(told["schema"]))
+            part = spark.read.schema(schema).parquet(path).select(*schema.names)
+            if len(live) < len(told["partitions"]):
+                part = part.filter(F.col(column).cast("string").isin(*live))
+            result = part if result is None else result.unionByName(part)
+    return result
+
+
 def read_current(spark: SparkSession, base: str, fmt: str = "parquet", schema: StructType | None = None,
                  options: dict | None = None) -> DataFrame:
     path = current_version(spark, base)
@@ -122,12 +170,12 @@ def write_tables(tables: dict[str, DataFrame], base: str, partition_by: dict[str
 def export_dataset(df: DataFrame, base: str, formats=("parquet", "csv")) -> list[tuple[str, int]]:
     """Publish one dataset in each format under ``base/<format>``, read each back and compare.
 
-    Returns (format, rows written) pairs.  A format whose read-back differs is not
-    published and raises, so the earlier version stays current.
+    Returns (format, rows written) pairs.  Formats are published only after all of them
+    read back right; otherwise it raises, and the earlier versions stay current.
     """
     spark = df.sparkSession
     data = df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df.cache()
-    results = []
+    results, paths = [], []
     for fmt in formats:
         opts = CSV_OPTIONS if fmt == "csv" else {}
         path = write_version(data, f"{base}/{fmt}", fmt, opts)
@@ -139,6 +187,8 @@ def export_dataset(df: DataFrame, base: str, formats=("parquet", "csv")) -> list
             back = spark.read.format(fmt).load(path)
         if not same_rows(data, back):
             raise ValueError(f"read-back of {path} differs from the dataset")
-        mark_published(spark, path)
+        paths.append(path)
         results.append((fmt, back.count()))
+    for path in paths:
+        mark_published(spark, path)
     return results

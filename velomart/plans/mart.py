@@ -2,14 +2,14 @@
 
 Layout under a mart folder ``base``::
 
-    base/dims/<dimension>/v-*/      versioned dimension tables (newest published is current)
-    base/fact_sales/v-*/order_month=YYYY-MM-01/   the fact, partitioned by order month
-    base/watermark/v-*/             extraction watermark of the last committed refresh
-
-A build writes a new fact version, validates it against the source, and publishes it
-only when every check passes.  A refresh rewrites, inside the current fact version, only
-the order-month partitions its batch touches (Spark dynamic partition overwrite), and
-overwrites a partition the merge leaves empty with an empty file set.
+    base/v-*/dims/<dimension>/v-*/     dimension tables
+    base/v-*/fact_sales/v-*/           the fact, partitioned by order month
+
+A build writes dimensions and fact into one new version folder, validates the fact against the
+source, and publishes the folder only when every check passes; until then readers see the
+version before, dimensions included.  A refresh adds new versions of the order months that
+its batch touches; one marker makes them current, together with the dimensions they refer to
+and the extraction watermark.  No stored file is ever overwritten.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from velomart.functions import month_start, net_amount, to_day
 from velomart.operators import dimension as dim
 from velomart.operators import sinks
-from velomart.operators.quality import union_all
 from velomart.plans import dashboard
 from velomart.plans.customers import customer_upsert_frame
 from velomart.plans.feed import accepted_feed_records
@@ -35,6 +34,7 @@ FACT_COLUMNS = ["line_id", "order_id", "revision", "line_no", "order_date", "cus
                 "territory_id", "sales_person_id", "online_order", "status", "order_qty", "unit_price",
                 "unit_price_discount", "net_amount", "currency_code"]
 KEY_COLUMNS = ["customer_key", "product_key", "territory_key", "sales_person_key", "date_key"]
+DIMENSIONS = ("customer", "product", "territory", "sales_person", "date")
 UNKNOWN_KEY = -1
 MAX_UNKNOWN_SHARE = 0.01
 NET_TOLERANCE = 0.01
@@ -87,12 +87,16 @@ FROM d
 """
 
 
-def build_dimensions(t: RawTables, header: DataFrame) -> dict[str, DataFrame]:
-    """Customer, product, territory, sales person and date dimensions, each with key -1 as unknown member."""
+def build_dimensions(t: RawTables, header: DataFrame, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Customer, product, territory, sales person and date dimensions, each with key -1 as unknown member.
+
+    Members of the ``existing`` dimensions keep their surrogate keys.
+    """
     spark = t.spark
 
     def keyed(df: DataFrame, business_key: str, key: str, unknown: dict) -> DataFrame:
-        with_keys = dim.assign_surrogate_keys(df, business_key, key=key).drop("is_new")
+        known = existing[key.removesuffix("_key")].filter(F.col(key) != UNKNOWN_KEY) if existing else None
+        with_keys = dim.assign_surrogate_keys(df, business_key, known, key=key).drop("is_new")
         return dim.add_unknown_member(with_keys, {key: UNKNOWN_KEY, **unknown})
 
     customers = customer_upsert_frame(t)
@@ -133,34 +137,32 @@ def current_source_lines(t: RawTables) -> DataFrame:
 
 
 def validate_fact(fact: DataFrame, t: RawTables) -> DataFrame:
-    """Grain, dimension matches, unknown-member shares and totals of a fact against the source."""
-    def share_unknown(col: str, parent: DataFrame, pcol: str, name: str) -> DataFrame:
-        keys = parent.select(F.col(pcol).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        j = fact.select(col).join(keys, F.col(col) == F.col("_k"), "left")
-        v = j.agg((F.count_if(F.col("_hit").isNull()) / F.count(F.lit(1))).alias("value"))
-        return v.select(F.lit(name).alias("check_name"), F.coalesce("value", F.lit(0.0)).cast("double").alias("value"),
-                        (F.coalesce("value", F.lit(0.0)) <= MAX_UNKNOWN_SHARE).alias("passed"))
-
-    grain = fact.agg((F.count(F.lit(1)) - F.count_distinct("line_id")).cast("double").alias("value"))
-    src = current_source_lines(t)
-    src_agg = src.agg(F.count_distinct("line_id").alias("src_lines"), F.sum("net").alias("src_net"))
-    fact_agg = fact.agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("net_amount").alias("fact_net"))
-    both = fact_agg.unionByName(src_agg, allowMissingColumns=True).agg(
-        F.max("fact_rows").alias("fact_rows"), F.max("fact_net").alias("fact_net"),
-        F.max("src_lines").alias("src_lines"), F.max("src_net").alias("src_net"))
-    totals = both.select(F.inline(F.array(
-        F.struct(F.lit("row_count_vs_source").alias("check_name"),
-                 (F.coalesce("fact_rows", F.lit(0)) - F.coalesce("src_lines", F.lit(0))).cast("double").alias("value")),
-        F.struct(F.lit("net_vs_source").alias("check_name"),
-                 (F.coalesce("fact_net", F.lit(0.0)) - F.coalesce("src_net", F.lit(0.0))).cast("double").alias("value")))))
-    totals = totals.withColumn("passed", F.when(F.col("check_name") == "row_count_vs_source", F.col("value") == 0)
-                               .otherwise(F.abs("value") <= NET_TOLERANCE))
-    return union_all([
-        grain.select(F.lit("fact_grain").alias("check_name"), "value", (F.col("value") == 0).alias("passed")),
-        share_unknown("customer_id", t.customer_account, "customer_id", "unknown_customer_share"),
-        share_unknown("product_id", t.product, "product_id", "unknown_product_share"),
-        share_unknown("territory_id", t.territory, "territory_id", "unknown_territory_share"),
-        totals])
+    """Grain, unknown-member shares and totals of a fact against the source.
+
+    The fact is read once.  Totals are sums of decimals, which do not depend on the order of the rows.
+    """
+    def total(column: str):
+        return F.coalesce(F.sum(F.round(column, 4).cast("decimal(38,4)")), F.lit(0))
+
+    matched, names = fact.select("line_id", "net_amount", "customer_id", "product_id", "territory_id"), []
+    for name, parent in (("customer", t.customer_account), ("product", t.product), ("territory", t.territory)):
+        keys = parent.select(f"{name}_id").distinct().withColumn(f"has_{name}", F.lit(True))
+        matched = matched.join(keys, f"{name}_id", "left")
+        names.append(name)
+    stored = matched.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_id").alias("lines"), total("net_amount").alias("net"),
+                         *(F.count_if(F.col(f"has_{n}").isNull()).alias(n) for n in names))
+    source = current_source_lines(t).agg(F.count_distinct("line_id").alias("source_lines"), total("net").alias("source_net"))
+    both = stored.join(source, F.lit(True))                                       # one row each
+
+    def check(name: str, value, most: float = 0.0):
+        value = value.cast("double")
+        return F.struct(F.lit(name).alias("check_name"), value.alias("value"), (F.abs(value) <= most).alias("passed"))
+
+    return both.select(F.inline(F.array(
+        check("fact_grain", F.col("rows") - F.col("lines")),
+        *(check(f"unknown_{n}_share", F.coalesce(F.try_divide(n, "rows"), F.lit(0.0)), MAX_UNKNOWN_SHARE) for n in names),
+        check("row_count_vs_source", F.col("rows") - F.col("source_lines")),
+        check("net_vs_source", F.col("net") - F.col("source_net"), NET_TOLERANCE))))
 
 
 def validate_mart(spark, root: str) -> DataFrame:
@@ -173,30 +175,48 @@ class MartValidationError(RuntimeError):
     """A built mart failed a check and was not published."""
 
 
-def build_mart(spark: SparkSession, root: str, base: str, header: DataFrame | None = None,
-               line: DataFrame | None = None, require_valid: bool = True) -> tuple[str, DataFrame]:
-    """Build dimensions and fact, validate, and publish; returns (fact version path, validation report).
+def read_fact(spark: SparkSession, version: str) -> DataFrame:
+    """The fact of a mart version, with all its refreshes."""
+    return sinks.read_partitions(spark, f"{version}/fact_sales", "order_month")
+
+
+def read_dimension(spark: SparkSession, version: str, name: str) -> DataFrame:
+    """A dimension of a mart version, as its newest fact rows refer to it."""
+    notes = sinks.live_partitions(spark, f"{version}/fact_sales")[0][2]["notes"]
+    return spark.read.parquet(notes["dims"][name])
+
+
+def _write_version(spark, version: str, fact: DataFrame, dims: dict[str, DataFrame], months, watermark: str | None) -> None:
+    """Write dimensions and then the fact's rows of ``months``, whose marker names both the dimensions and the watermark."""
+    paths = {name: sinks.write_version(d, f"{version}/dims/{name}") for name, d in dims.items()}
+    keyed = key_fact(fact, {name: spark.read.parquet(path) for name, path in paths.items()})
+    if months is None:
+        months = [r[0] for r in fact.select(month_start("order_date")).distinct().collect()]        # one a calendar month
+    sinks.publish_partitions(keyed, f"{version}/fact_sales", "order_month", months, dims=paths, watermark=watermark)
+
+
+def build_mart(spark: SparkSession, root: str, base: str, header: DataFrame | None = None, line: DataFrame | None = None,
+               require_valid: bool = True, watermark: str | None = None) -> tuple[str, DataFrame]:
+    """Build dimensions and fact as one version, validate, and publish; returns (version folder, validation report).
 
     ``header`` and ``line`` default to the raw tables (pass filtered frames to build as of
-    an extraction watermark).  When a check fails the fact version stays unpublished and,
-    with ``require_valid``, :class:`MartValidationError` is raised.
+    an extraction ``watermark``).  Surrogate keys of the published version are kept.  When a check fails the version
+    stays unpublished, so published answers do not change, and with ``require_valid``, :class:`MartValidationError` is raised.
     """
     enable_checkpoints(spark)
     t = RawTables(spark, root)
     header = header if header is not None else t.order_header
     line = line if line is not None else t.order_line
-    dims = build_dimensions(t, header)
-    sinks.write_tables(dims, f"{base}/dims")
-    dims = {name: sinks.read_current(spark, f"{base}/dims/{name}") for name in dims}
-    fact = key_fact(fact_lines(header, line), dims)
-    path = sinks.write_version(fact, f"{base}/fact_sales", partition_by=["order_month"])
-    stored = spark.read.parquet(path)
-    report = validate_fact(stored, _SourceView(t, header, line)).checkpoint(eager=True)
-    if report.filter(~F.col("passed")).limit(1).count() == 0:
-        sinks.mark_published(spark, path)
+    before = sinks.current_version(spark, base)
+    existing = {name: read_dimension(spark, before, name) for name in DIMENSIONS} if before else None
+    version = sinks.new_version_path(base)
+    _write_version(spark, version, fact_lines(header, line), build_dimensions(t, header, existing), None, watermark)
+    report = validate_fact(read_fact(spark, version), _SourceView(t, header, line)).checkpoint(eager=True)
+    if report.filter(~F.col("passed")).isEmpty():
+        sinks.mark_published(spark, version)
     elif require_valid:
-        raise MartValidationError(f"fact at {path} failed validation")
-    return path, report
+        raise MartValidationError(f"the mart at {version} failed validation")
+    return version, report
 
 
 class _SourceView:
@@ -213,7 +233,7 @@ def build_sales_mart(spark, root: str, base: str | None = None) -> DataFrame:
     """Build the mart from the raw extracts and return the fact's rows (business keys, as stored)."""
     base = base or work_dir(spark, "sales_mart")
     path, _ = build_mart(spark, root, base, require_valid=False)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return read_fact(spark, path).select(*FACT_COLUMNS)
 
 
 BUILD_SALES_MART_SQL = """
@@ -231,20 +251,26 @@ def _ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: str,
-                 fact_path: str | None = None) -> DataFrame:
-    """Merge order versions extracted in (after, until] into the current fact version.
+def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, until: str,
+                 version: str | None = None) -> DataFrame:
+    """Merge order versions extracted in (after, until] into a mart version (default: the published one).
 
+    ``after`` defaults to the stored watermark, and a later one, which would skip rows, is refused.
     Orders touched by the batch are recomputed from every extracted row up to ``until``
-    (so late lines, higher revisions and dropped lines all land as a full rebuild would),
-    rows of those orders are replaced in every month partition they occupied at the last
-    watermark or occupy now, and the watermark is recorded after the commit.  Only those
-    month partitions are read and rewritten.  Replaying the same batch, or rerunning after
-    a stop at any point, rewrites the same partitions with the same rows.  ``fact_path``
-    names the fact version to refresh (default: the current published one).
+    (so late lines, higher revisions and dropped lines all land as a full rebuild would), and
+    the months that they occupied before or occupy now get new versions; only those are read
+    and written.  New customers, dates and other members join the dimensions.  All of it
+    becomes current with one marker, so a stop at any point loses nothing, and a batch can be replayed.
     """
     enable_checkpoints(spark)
     t = RawTables(spark, root)
+    version = version or sinks.current_version(spark, base)
+    if version is None:
+        raise FileNotFoundError(f"no published mart under {base}")
+    stored_until = sinks.live_partitions(spark, f"{version}/fact_sales")[0][2]["notes"]["watermark"]
+    after = after or stored_until
+    if after is None or stored_until is not None and after > stored_until:
+        raise ValueError(f"the mart holds rows up to {stored_until}; a batch after {after} would skip some")
     lo, hi = _ts(after), _ts(until)
     upto = F.col("extracted_at") <= hi
     batch_orders = (t.order_header.filter((F.col("extracted_at") > lo) & upto).select("order_id")
@@ -252,30 +278,18 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str, until: s
                     .distinct())
     header = t.order_header.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
     line = t.order_line.filter(upto).join(batch_orders, "order_id", "left_semi")
-    fact_path = fact_path or sinks.current_version(spark, f"{base}/fact_sales")
-    if fact_path is None:
-        raise FileNotFoundError(f"no published fact under {base}")
-    dims = {name: sinks.read_current(spark, f"{base}/dims/{name}")
-            for name in ("customer", "product", "territory", "sales_person", "date")}
-    recomputed = key_fact(fact_lines(header, line), dims).checkpoint(eager=True)
+    recomputed = fact_lines(header, line).checkpoint(eager=True)
     # Months the affected orders occupied at the last watermark (from their headers, not by
     # scanning the fact) and the months they occupy now: the only partitions to rewrite.
     before = current_headers(header.filter(F.col("extracted_at") <= lo), ["order_date"])
     months = sorted({r[0] for r in before.select(month_start("order_date").alias("order_month"))
-                     .unionByName(recomputed.select("order_month")).distinct().collect()})
-    stored = spark.read.parquet(fact_path)
-    kept = (stored.filter(F.col("order_month").isin(*months))          # partition pruning
-            .join(batch_orders, "order_id", "left_anti"))
-    new_content = kept.unionByName(recomputed.select(*stored.columns)).checkpoint(eager=True)
-    (new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_month").parquet(fact_path))
-    filled = {r[0] for r in new_content.select("order_month").distinct().collect()}
-    empty = spark.createDataFrame([], stored.drop("order_month").schema)
-    for m in months:
-        if m not in filled:
-            empty.write.mode("overwrite").parquet(f"{fact_path}/order_month={m.isoformat()}")
-    sinks.publish_version(spark.createDataFrame([(until,)], "watermark string"), f"{base}/watermark")
-    return spark.read.parquet(fact_path)
+                     .unionByName(recomputed.select(month_start("order_date").alias("order_month"))).distinct().collect()})
+    kept = (read_fact(spark, version).filter(F.col("order_month").isin(*months))          # partition pruning
+            .join(batch_orders, "order_id", "left_anti").select(*FACT_COLUMNS))
+    existing = {name: read_dimension(spark, version, name) for name in DIMENSIONS}
+    _write_version(spark, version, kept.unionByName(recomputed), build_dimensions(t, t.order_header.filter(upto), existing),
+                   months, max(until, stored_until or until))
+    return read_fact(spark, version)
 
 
 REFRESH_FIRST_CUTOFF = "2024-12-31 00:00:00"
@@ -286,15 +300,15 @@ def refresh_sales_mart(spark, root: str, base: str | None = None, first: str = R
                        second: str = REFRESH_SECOND_CUTOFF) -> DataFrame:
     """Build the mart as of the first watermark, then refresh it with rows extracted up to the second.
 
-    The refresh works on the fact version the build wrote; that version is published only
+    The refresh works on the version the build wrote; that version is published only
     if the build's checks passed.
     """
     base = base or work_dir(spark, "sales_mart_refresh")
     t = RawTables(spark, root)
     upto = F.col("extracted_at") <= _ts(first)
-    path, _ = build_mart(spark, root, base, t.order_header.filter(upto), t.order_line.filter(upto),
-                         require_valid=False)
-    return refresh_fact(spark, root, base, first, second, fact_path=path).select(*FACT_COLUMNS)
+    version, _ = build_mart(spark, root, base, t.order_header.filter(upto), t.order_line.filter(upto),
+                            require_valid=False, watermark=first)
+    return refresh_fact(spark, root, base, first, second, version).select(*FACT_COLUMNS)
 
 
 REFRESH_SALES_MART_SQL = BUILD_SALES_MART_SQL.replace(

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The tokeniser runs in Python workers; ship this module's functions by value so the
@@ -82,10 +82,6 @@ def feed_records(files: DataFrame) -> DataFrame:
     return distinct_deliveries(files).select("file_name", "content").mapInPandas(_tokenize, RECORD_SCHEMA)
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
-
-
 def validate_records(records: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
     """Typed values and the sorted list of failed checks for every feed record.
 
@@ -100,6 +96,7 @@ def validate_records(records: DataFrame, accounts: DataFrame, products: DataFram
     parsed_date = F.coalesce(*[F.try_to_timestamp(F.col("order_date"), F.lit(fmt)).cast("date") for fmt in DATE_FORMATS])
     qty = F.expr("try_cast(qty AS INT)")
     price = F.expr("try_cast(replace(unit_price, ',', '.') AS DECIMAL(18,2))")
+    positive = F.expr("try_cast(replace(unit_price, ',', '.') AS DECIMAL(38,18)) > 0")         # before rounding to cents
     currency = F.upper(F.trim("currency"))
     acc = accounts.select(F.col("account_number").alias("_acc"), "customer_id")
     prod = products.select(F.col("product_number").alias("_prod"), "product_id")
@@ -107,10 +104,10 @@ def validate_records(records: DataFrame, accounts: DataFrame, products: DataFram
              .join(acc, F.col("account_number") == F.col("_acc"), "left")
              .join(prod, F.col("product_number") == F.col("_prod"), "left"))
     checks = [
-        ("order_ref", _blank(F.col("order_ref"))),
+        ("order_ref", F.coalesce(F.col("order_ref") == "", F.lit(True))),
         ("order_date", F.col("_date").isNull()),
         ("qty", F.col("_qty").isNull() | (F.col("_qty") < 1)),
-        ("unit_price", F.col("_price").isNull() | (F.col("_price") <= 0)),
+        ("unit_price", F.col("_price").isNull() | ~F.coalesce(positive, F.lit(False))),
         ("currency", F.col("_ccy").isNull() | ~F.col("_ccy").isin(*CURRENCIES)),
         ("account", F.col("customer_id").isNull()),
         ("product", F.col("product_id").isNull()),
