@@ -94,23 +94,26 @@ class ItemIndex:
         posting = np.repeat(self.first[known] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
         item = self.owner[posting]
         diagonal = np.repeat(at - offsets[text], n) - self.place[posting] + self.size[item]
-        band = diagonal // self.width[item]
-        text = np.repeat(text, n)
-        key = np.r_[band, band - 1] + 1 | np.r_[item, item] << 32
-        order = np.lexsort((key, np.r_[text, text]))
-        key, text = key[order], np.r_[text, text][order]
-        cuts = np.flatnonzero(np.r_[True, (np.diff(key) != 0) | (np.diff(text) != 0)]) if len(key) else np.zeros(0, int)
-        enough = np.diff(np.r_[cuts, len(key)]) >= self.least[key[cuts] >> 32]
+        key = np.sort(np.repeat(text, n) << 44 | item << 24 | diagonal // self.width[item])
+        cuts = np.flatnonzero(np.r_[True, np.diff(key) != 0]) if len(key) else np.zeros(0, int)
+        count, key = np.diff(np.r_[cuts, len(key)]), key[cuts]
+        count[:-1] += np.where(np.diff(key) == 1, count[1:], 0)                        # a band is two strips of diagonals
+        enough = key[count >= self.least[key >> 24 & (1 << 20) - 1]]
         found: dict = {}
-        for k in cuts[enough].tolist():
-            t, i = int(text[k]), int(key[k] >> 32)
+        for k in enough.tolist():
+            t, i = k >> 44, k >> 24 & (1 << 20) - 1
             edits, width, size = int(self.edits[i]), int(self.width[i]), int(self.size[i])
-            low = ((int(key[k]) & (1 << 32) - 1) - 1) * width - size - edits
+            low = (k & (1 << 24) - 1) * width - size - edits
             start = int(offsets[t]) + max(0, low)
             band = 2 * width + 2 * edits
             region = plain[start:min(int(offsets[t + 1]), int(offsets[t]) + max(0, low + band + size + edits))]
             exact = region.tobytes().find(self.items[i].tobytes())
-            cost, a, b = (0, exact, exact + size) if exact >= 0 else align(self.items[i], region, band, edits)
+            if exact >= 0:
+                cost, a, b = 0, exact, exact + size
+            elif len(region) < Q or np.isin(_grams(self.items[i]), _grams(region)).sum() < self.least[i]:
+                continue                                       # one q-gram that the text repeats was counted often
+            else:
+                cost, a, b = align(self.items[i], region, band, edits)
             if cost <= edits:
                 a, b = a + max(0, low), b + max(0, low)
                 found.setdefault((t, i), []).append((cost, a, b))
