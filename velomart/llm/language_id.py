@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from velomart.llm.texts import map_texts
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Buckets that hashed n-grams fall into.
 BUCKETS = 1 << 13
 #: Bytes of a text counted at once.
@@ -46,7 +44,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language of the nearest centroid, the cosine with it, and whether the text is too far from it."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return "und", 0.0, True
         vector = _weighted(ngram_counts(text), self.idf)
         cosines = self.centroids @ vector
