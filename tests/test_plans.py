@@ -2,7 +2,7 @@
 
 import pytest
 
-from velomart.plans import cleaning, dashboard, exploration, operations, quality
+from velomart.plans import cleaning, dashboard, exploration, merchandising, operations, quality
 
 PURE_JVM = {
     "revenue_by_territory_fiscal_year": dashboard.revenue_by_territory_fiscal_year,
@@ -47,3 +47,10 @@ def test_flagship_scans_only_needed_columns_and_pushes_filters(spark, root):
     # the kpi needs 7 of the 19 header columns; the wide text columns are never read
     assert all("comment" not in line and "order_number" not in line for line in header)
     assert any("PushedFilters: [IsNotNull(order_id)" in line for line in header)
+
+
+@pytest.mark.parametrize("query", [dashboard.period_comparison, dashboard.period_to_date_revenue, operations.revenue_in_usd,
+                                   merchandising.product_margin])
+def test_order_lines_are_scanned_once(spark, root, query):
+    scans = [line for line in _plan(query(spark, root)).split("\n") if "FileScan parquet" in line and "order_line" in line]
+    assert len(scans) == 1

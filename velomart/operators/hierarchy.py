@@ -33,3 +33,21 @@ def ancestor_closure(parents: DataFrame, node: str, parent: str) -> DataFrame:
             return closure
         closure = closure.unionByName(step)
         reach *= 2
+
+
+def reachable_ancestors(nodes: DataFrame, parents: DataFrame, node: str, parent: str) -> DataFrame:
+    """All different (node, ancestor) pairs, each node being its own ancestor as well; circles are allowed.
+
+    Every round joins the paths found so far end to end, which doubles their length, until no
+    new pair turns up.
+    """
+    enable_checkpoints(nodes.sparkSession)
+    pairs = (parents.select(F.col(node).alias("node"), F.col(parent).alias("ancestor"))
+             .unionByName(nodes.select(F.col(node).alias("node"), F.col(node).alias("ancestor"))).distinct().checkpoint(eager=True))
+    found, before = pairs.count(), -1
+    while found != before:
+        onward = pairs.select(F.col("node").alias("via"), F.col("ancestor").alias("next"))
+        pairs = (pairs.join(onward, pairs["ancestor"] == onward["via"]).select("node", F.col("next").alias("ancestor"))
+                 .distinct().checkpoint(eager=True))
+        found, before = pairs.count(), found
+    return pairs

@@ -68,6 +68,34 @@ def failing_rows(df: DataFrame, rule: RowRule) -> DataFrame:
     return df.filter(applies & rule.fails)
 
 
+def _record_key(key) -> Column:
+    return F.concat_ws("/", *(F.col(c).cast("string") for c in key)).alias("record_key")
+
+
+def failing_records(df: DataFrame, key, rules: list[RowRule]) -> DataFrame:
+    """Records that break row rules, with their number of failing rows; one scan for all rules of a table."""
+    broken = [F.when(r.fails if r.applies is None else r.applies & r.fails,
+                     F.struct(F.lit(r.dimension).alias("dimension"), F.lit(r.name).alias("rule"), F.lit(r.table).alias("table_name")))
+              for r in rules]
+    hits = df.select(_record_key(key), F.explode(F.array_compact(F.array(*broken))).alias("r"))
+    return (hits.groupBy("r.dimension", "r.rule", "r.table_name", "record_key").agg(F.count(F.lit(1)).alias("failed_rows")))
+
+
+def repeated_keys(df: DataFrame, name: str, table: str, key) -> DataFrame:
+    """Key values that several rows share; all rows but one fail."""
+    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return groups.select(F.lit("uniqueness").alias("dimension"), F.lit(name).alias("rule"), F.lit(table).alias("table_name"),
+                         _record_key(key), (F.col("n") - 1).alias("failed_rows"))
+
+
+def orphan_records(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, name: str, table: str, key) -> DataFrame:
+    """Records whose reference has no parent row, with their number of rows."""
+    lost = orphans(child.select(*dict.fromkeys([*key, child_col])), child_col, parent, parent_col)
+    return (lost.groupBy(_record_key(key)).agg(F.count(F.lit(1)).alias("failed_rows"))
+            .select(F.lit("integrity").alias("dimension"), F.lit(name).alias("rule"), F.lit(table).alias("table_name"),
+                    "record_key", "failed_rows"))
+
+
 def completeness_rule(name: str, table: str, col: str, applies: Column | None = None) -> RowRule:
     """NULL, or text that is empty once every kind of white space is removed."""
     return RowRule(name, table, "completeness", is_blank(col), applies)

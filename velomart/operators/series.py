@@ -59,15 +59,6 @@ def trailing_mean(daily: DataFrame, day: str, value: str, days: int, start, end,
     return null_safe_join(daily, means, [*by, day], "left")
 
 
-def months_ago(df: DataFrame, keys, period: str, value: str, months: int, out: str) -> DataFrame:
-    """Add the value of the same group ``months`` months earlier (NULL when absent).
-
-    A join on the shifted month is correct even across gaps in the series.
-    """
-    prior = df.select(*keys, F.add_months(F.col(period), months).alias(period), F.col(value).alias(out))
-    return null_safe_join(df, prior, [*keys, period], "left")
-
-
 def period_to_date(df: DataFrame, keys, period: str, reset: Column, value: str, out: str) -> DataFrame:
     """Running total of ``value`` per group, restarting whenever ``reset`` changes (e.g. fiscal year)."""
     df = df.withColumn("_reset", reset)

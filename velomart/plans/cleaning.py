@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.functions import is_blank, squish
-from velomart.operators import clean
+from velomart.functions import digits, is_blank, squish
+from velomart.operators import clean, sinks
 from velomart.operators.clean import Repair
+from velomart.session import work_dir
 from velomart.sources import RawTables
 
 # Ship method spellings (trimmed, lower-cased) and their standard value.
@@ -238,3 +239,41 @@ SELECT customer_id, CASE WHEN fb IS NULL THEN birth_date END AS birth_date,
        list_filter([fb, ft, fg], lambda x: x IS NOT NULL) AS fixes
 FROM f
 """
+
+
+def cleaned_customer_table(spark, root: str, base: str | None = None) -> DataFrame:
+    """The customer table after all cleaning steps, one row per customer, published under ``base`` and read back.
+
+    Names, email and gender are normalised, impossible birth dates and unknown territories
+    removed, phones reduced to digits, and missing income bands of individuals filled from
+    the territory as stored.
+    """
+    t = RawTables(spark, root)
+    stored = t.distinct("customer_account")
+    individual = F.col("customer_type") == "I"
+    filled = clean.impute_mode(stored.filter(individual), "yearly_income", ["territory_id"], "income_imputed").unionByName(
+        stored.filter(~individual).withColumn("income_imputed", F.lit(False)))
+    tidy = clean.normalize_text(filled, ["first_name", "last_name", "store_name", "email", "gender"], lower=["email"], upper=["gender"])
+    known = t.territory.select(F.col("territory_id").alias("_tid"), F.lit(True).alias("_known_territory"))
+    rules, _ = customer_repairs(known)
+    repaired = clean.apply_repairs(tidy.join(known, F.col("territory_id") == F.col("_tid"), "left"), rules)
+    phone = digits("phone")
+    phone = F.when((F.length(phone) == 11) & phone.startswith("1"), F.substring(phone, 2, 10)).otherwise(phone)
+    out = repaired.withColumn("phone", F.when(phone != "", phone)).select(
+        "customer_id", "account_number", "customer_type", "first_name", "last_name", "store_name", "email", "phone",
+        "territory_id", "birth_date", "gender", "yearly_income", "income_imputed")
+    base = base or work_dir(spark, "customers")
+    sinks.publish_version(out, base)
+    return sinks.read_current(spark, base)
+
+
+CLEANED_CUSTOMER_TABLE_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, account_number, customer_type, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM customer_account),
+n AS (SELECT DISTINCT * FROM ({NORMALIZE_TEXT_SQL})), i AS ({IMPUTE_MISSING_SQL}), r AS ({REPAIR_VALUES_SQL}),
+s AS (SELECT DISTINCT customer_id, yearly_income FROM customer_account WHERE customer_type <> 'I')
+SELECT a.customer_id, a.account_number, a.customer_type, n.first_name, n.last_name, n.store_name, n.email,
+       NULLIF(CASE WHEN length(a.d) = 11 AND a.d LIKE '1%' THEN substr(a.d, 2) ELSE a.d END, '') AS phone,
+       r.territory_id, r.birth_date, CASE WHEN n.gender <> 'U' THEN n.gender END AS gender,
+       COALESCE(i.yearly_income, s.yearly_income) AS yearly_income, COALESCE(i.imputed, false) AS income_imputed
+FROM a JOIN n USING (customer_id) JOIN r USING (customer_id) LEFT JOIN i USING (customer_id) LEFT JOIN s USING (customer_id)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from velomart.functions import (fiscal_quarter, fiscal_year, in_fiscal_year, month_start, quarter_start,
                                 safe_ratio, to_day)
 from velomart.operators.ranking import pareto_classes, top_n_with_ties
-from velomart.operators.series import (day_spine, month_grid, months_ago, null_safe_join, period_to_date,
+from velomart.operators.series import (day_spine, month_grid, null_safe_join, period_to_date,
                                        target_variance, trailing_mean)
 from velomart.plans.products import with_category
 from velomart.plans.sales import SALES_LINES_SQL, sales_lines
@@ -144,19 +144,19 @@ FROM s
 
 
 def _territory_month_series(spark, root):
+    """Net revenue per territory and month without gaps; the lines are read once, months being few per territory."""
     _, sl = _lines(spark, root)
     monthly = sl.groupBy("territory_id", month_start("order_date").alias("month")).agg(
         F.sum("net").alias("net_revenue"))
-    groups = sl.select("territory_id").distinct()
-    grid = month_grid(groups, HISTORY_START, LAST_MONTH)
-    return (null_safe_join(grid, monthly, ["territory_id", "month"], "left")
-            .fillna({"net_revenue": 0.0}))
+    series = monthly.groupBy("territory_id").agg(F.map_from_entries(F.collect_list(F.struct("month", "net_revenue"))).alias("_net"))
+    return month_grid(series, HISTORY_START, LAST_MONTH).select(
+        "territory_id", "month", F.coalesce(F.col("_net")[F.col("month")], F.lit(0.0)).alias("net_revenue"))
 
 
 def period_comparison(spark, root: str) -> DataFrame:
     """Monthly net revenue per territory against the same month a year earlier."""
     series = _territory_month_series(spark, root)
-    cmp = months_ago(series, ["territory_id"], "month", "net_revenue", 12, "prior_revenue")
+    cmp = series.withColumn("prior_revenue", F.lag("net_revenue", 12).over(Window.partitionBy("territory_id").orderBy("month")))
     return cmp.select("territory_id", "month", "net_revenue", "prior_revenue",
                       (F.col("net_revenue") - F.col("prior_revenue")).alias("change"),
                       safe_ratio(F.col("net_revenue") - F.col("prior_revenue"), "prior_revenue").alias("change_pct"))
