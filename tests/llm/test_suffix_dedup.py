@@ -36,8 +36,9 @@ def made_up_texts():
     return texts + [prose(15) + passage[20:240 + k] + prose(15) for k in range(8)]
 
 
-@pytest.mark.parametrize("block", [2_000_000, 700])
-def test_matches_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, frequent", [(2_000_000, 20_000), (700, 20_000), (2_000_000, 3), (700, 1)])
+def test_matches_brute_force(spark, monkeypatch, block, frequent):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", frequent)
     monkeypatch.setattr(suffix_dedup, "TEXT_BLOCK", block)
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)

@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from velomart.llm.texts import blocks, splittable
 SEED = 64
 #: Bytes of text hashed at once, and bytes of suffixes sorted at once.
 TEXT_BLOCK, SORT_BLOCK = 2_000_000, 8_000_000
+#: Places of one seed up to which its suffixes are sorted in one task; the strings around more frequent ones are counted instead.
+FREQUENT = 20_000
+#: Marks the runs of frequent seeds; far above any packed run.
+_SPREAD = 1 << 60
 _LOW = np.uint64((1 << 28) - 1)
 
 
@@ -145,8 +150,9 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     anchors, and of those only the ones whose first bytes occur more than once.  Sampled
     splitters deal them by leading token into range partitions, where they are sorted; equal
     leading tokens always meet in one partition, so no match crosses a boundary.  Equal
-    texts enter once.  A partition is sorted in blocks that end between tokens; memory
-    grows only with the number of different surroundings of one repeated token.
+    texts enter once.  A partition is sorted in blocks that end between tokens.  A token that
+    stands in more than FREQUENT places would fill a task, so the strings around it are dealt
+    by a 128-bit digest of all their bytes and counted before the shuffle, with equal results.
 
     NULL and empty texts, and texts shorter than ``length``, lose nothing.  Repeated rows
     are copies of each other like any two documents.  Ids may be NULL or repeat; they are
@@ -174,9 +180,10 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
                     names=["seed", "hash", "size", "run"])
 
     repeated = (texts.select("text").mapInArrow(count_seeds, "seed long, n long")
-                .groupBy("seed").agg(F.sum("n").alias("n")).filter("n > 1").select(splittable("seed")))
+                .groupBy("seed").agg(F.sum("n").alias("n")).filter("n > 1").select(splittable("seed"), (F.col("n") > FREQUENT).alias("frequent")))
     runs = (texts.select("text", "hash", "size").mapInArrow(place_seeds, "seed long, hash long, size int, run long")
-            .withColumn("seed", splittable("seed")).join(repeated, "seed", "left_semi").groupBy("hash", "size").agg(F.collect_set("run").alias("runs")))
+            .withColumn("seed", splittable("seed")).join(repeated, "seed")
+            .groupBy("hash", "size").agg(F.collect_set(F.col("run") + F.when(F.col("frequent"), _SPREAD).otherwise(0)).alias("runs")))
     copies = texts.groupBy("hash", "size").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
     entering = (texts.join(runs.join(copies, ["hash", "size"]), ["hash", "size"])
                 .select(F.when(F.expr("id <=> first"), F.col("text")).alias("text"), "hash", "size", "runs"))
@@ -188,6 +195,8 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
                 rows = zip(*(c.to_pylist() for c in batch.slice(part, 500).columns))
                 for text, key, size, places in rows:
                     for run in places if text is not None else ():
+                        if run >= _SPREAD:
+                            continue
                         start, windows, ahead = run >> 20, run >> 10 & 1023, run & 1023
                         piece = text[start:start + windows - 1 + length]
                         found.setdefault((piece, ahead, windows), []).append((key, size, start))
@@ -198,6 +207,19 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
                      *(pa.array([o[i] for o in owners], pa.list_(t)) for i, t in enumerate((pa.int64(), pa.int32(), pa.int64())))],
                     names=["token", "piece", "ahead", "windows", "hashes", "sizes", "starts"])
 
+    def digests(batches):
+        for batch in batches:
+            for text, key, size, places in zip(*batch.columns):
+                text, runs = text.as_py(), [run - _SPREAD for run in places.as_py() if run >= _SPREAD]
+                for part in range(0, len(runs), 500):
+                    at = np.array([(run >> 20) + i for run in runs[part:part + 500] for i in range(run >> 10 & 1023)])
+                    codes = b"".join(xxhash.xxh3_128_digest(text[i:i + length]) for i in at.tolist())
+                    codes = np.frombuffer(codes, np.int64).reshape(-1, 2)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(codes[:, 0]), pa.array(codes[:, 1]), pa.array(np.full(len(at), key.as_py())),
+                         pa.array(np.full(len(at), size.as_py(), np.int32)), pa.array(at << 31 | (at + length))],
+                        names=["high", "low", "hash", "size", "span"])
+
     def compare(rows: list[tuple]) -> pa.RecordBatch:
         _, pieces, ahead, windows, hashes, sizes, starts = zip(*rows)
         run, at = repeated_windows(pieces, np.array(ahead), np.array(windows), length)
@@ -227,10 +249,14 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         if rows:
             yield compare(rows)
 
+    around = (entering.filter(F.col("text").isNotNull() & F.exists("runs", lambda run: run >= _SPREAD))
+              .mapInArrow(digests, "high long, low long, hash long, size int, span long"))
+    shared = around.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(splittable("high"), "low")
+    counted = around.withColumn("high", splittable("high")).join(shared, ["high", "low"], "left_semi").select("hash", "size", "span")
     spans = (entering.mapInArrow(suffixes, "token binary, piece binary, ahead int, windows int, hashes array<long>, "
                                            "sizes array<int>, starts array<long>")
              .repartitionByRange("token").sortWithinPartitions("token")
-             .mapInArrow(sort_suffixes, "hash long, size int, span long")
+             .mapInArrow(sort_suffixes, "hash long, size int, span long").unionByName(counted)
              .groupBy("hash", "size").agg(F.collect_set("span").alias("spans")))
     judged = copies.filter("copies > 1").join(spans, ["hash", "size"], "full").select("hash", "size", "copies", "spans")
 
