@@ -80,10 +80,11 @@ def drill_down(spark, root: str) -> DataFrame:
     """Net revenue and orders at every level of region group > country > territory (level 0 is finest)."""
     t, sl = _lines(spark, root)
     geo = t.territory.select("territory_id", "region_group", "country_code", "territory_name")
-    df = sl.join(geo, "territory_id", "left")
-    agg = df.rollup("region_group", "country_code", "territory_name").agg(
+    # one row per order, summed where its lines already lie, before the rollup copies rows per level
+    orders = sl.groupBy("order_id", "territory_id").agg(F.sum("net").alias("net"))
+    agg = orders.join(geo, "territory_id", "left").rollup("region_group", "country_code", "territory_name").agg(
         F.bit_count(F.grouping_id()).cast("int").alias("level"),
-        F.count_distinct("order_id").alias("orders"), F.sum("net").alias("net_revenue"))
+        F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net_revenue"))
     return agg.select("level", "region_group", "country_code", "territory_name", "orders", "net_revenue")
 
 
@@ -290,7 +291,8 @@ def distinct_customers_approx(spark, root: str, lg_k: int = 14) -> DataFrame:
 def aggregate_fact(spark, root: str) -> DataFrame:
     """Sales summaries at four grains in one result, tagged by grain (grouping sets, one scan)."""
     t, sl = _lines(spark, root)
-    df = with_category(sl, t)
+    df = (with_category(sl, t).groupBy("order_id", "territory_id", "category_name", "fiscal_year")
+          .agg(F.sum("order_qty").alias("order_qty"), F.sum("net").alias("net")))
     sets = [["territory_id", "fiscal_year"], ["category_name", "fiscal_year"], ["fiscal_year"], []]
     agg = df.groupingSets(sets, "territory_id", "category_name", "fiscal_year").agg(
         F.grouping_id().alias("_gid"),
