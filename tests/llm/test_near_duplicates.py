@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from velomart.llm.embedding_dedup import near_duplicate_vectors
@@ -32,15 +33,18 @@ def test_fingerprints_follow_their_definition():
         assert simhash(text, 3) % 2**64 == slow_simhash(text)
 
 
-def test_every_triple_of_bits_is_dropped_by_a_mask():
-    masks = [m % 2**64 for m in covering_masks(3)]
+@pytest.mark.parametrize("family", [0, 1, 2])
+def test_every_triple_of_bits_is_dropped_by_a_mask(family):
+    masks = [m % 2**64 for m in covering_masks(3, family)]
     for bits in itertools.combinations(range(64), 3):
         changed = sum(1 << b for b in bits)
         assert any(m & changed == 0 for m in masks)
     assert min(m.bit_count() for m in masks) >= 28
 
 
-def test_links_match_all_pairs(spark):
+@pytest.mark.parametrize("large", [20_000, 12])
+def test_links_match_all_pairs(spark, monkeypatch, large):
+    monkeypatch.setattr("velomart.llm.simhash_dedup.LARGE", large)
     rng = random.Random(4)
     values = [rng.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     for v in values[:40]:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.llm.texts import map_texts
@@ -15,6 +17,8 @@ from velomart.session import enable_checkpoints
 BITS = 64
 #: Shingles hashed and counted at once.
 SHINGLE_BLOCK = 1 << 16
+#: Different fingerprints up to which one task compares a bucket; larger buckets are divided by further masks.
+LARGE = 20_000
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -38,16 +42,17 @@ def simhash(text: str | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def covering_masks(radius: int) -> list[int]:
+def covering_masks(radius: int, family: int = 0) -> list[int]:
     """Signed bit masks such that any two values within ``radius`` bits agree under one of them.
 
     Each bit position gets a vector of ``radius`` + 1 binary digits; the mask of a non-zero
     vector v keeps the positions whose product with v is odd.  For any ``radius`` positions
     some v is orthogonal to all their vectors, and its mask drops them all.  Every mask
-    keeps about half the bits.
+    keeps about half the bits.  Each ``family`` deals the vectors to other positions.
     """
+    positions = np.random.default_rng(family).permutation(BITS).tolist() if family else range(BITS)
     size = 1 << (radius + 1)
-    digits = [i % (size - 1) + 1 for i in range(BITS)]
+    digits = [i % (size - 1) + 1 for i in positions]
     masks = [sum(1 << i for i, d in enumerate(digits) if (d & v).bit_count() % 2) for v in range(1, size)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
@@ -64,25 +69,50 @@ def _local_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return [(v, r - (1 << BITS) if r >> (BITS - 1) else r) for v, r in links]
 
 
+def _buckets(values: DataFrame, radius: int) -> DataFrame:
+    """Buckets (mask, key, value) of at most LARGE values, in one of which every pair within the radius meets.
+
+    A pair that agrees under one mask differs in at most ``radius`` other bits, which a mask of
+    the next family drops again.  So the values of a larger bucket are dealt anew by the bits of
+    both masks together, until every bucket is small enough.
+    """
+    def masks(family: int) -> Column:
+        return F.explode(F.array(*map(F.lit, covering_masks(radius, family))))
+
+    done, family = [], 0
+    dealt = values.select("value", masks(0).alias("mask"))
+    while True:
+        keyed = dealt.select("mask", F.col("value").bitwiseAND(F.col("mask")).alias("key"), "value")
+        large = (keyed.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LARGE)
+                 .select("mask", "key", F.lit(True).alias("large")).checkpoint(eager=True))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, done, keyed)
+        marked, family = keyed.join(large, ["mask", "key"], "left"), family + 1
+        done.append(marked.filter("large IS NULL").drop("large"))
+        dealt = (marked.filter("large").select("value", "mask", masks(family).alias("more"))
+                 .select("value", F.col("mask").bitwiseOR(F.col("more")).alias("mask")).distinct().checkpoint(eager=True))
+
+
 def link_fingerprints(fingerprints: DataFrame, radius: int, column: str = "fingerprint") -> DataFrame:
     """Groups of different fingerprints linked by chains of at most ``radius`` differing bits: (node, component).
 
     Every pair within the radius shares a bucket of some mask, so none is missed.  In a
-    bucket each value is linked to its group's first one instead of to all others.
+    bucket each value is linked to its group's first one instead of to all others, and
+    buckets that many values share are divided first.
     Fingerprints without a partner are not in the result.
     """
     def link(batches):
-        table = key = None
+        mask = key = None
         held = np.zeros(0, np.uint64)
         for batch in batches:
-            tables, keys, values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            masks, keys, values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             values = values.view(np.uint64)
             if not len(values):
                 continue
-            cuts = np.flatnonzero(np.r_[True, (np.diff(tables) != 0) | (np.diff(keys) != 0)])
+            cuts = np.flatnonzero(np.r_[True, (np.diff(masks) != 0) | (np.diff(keys) != 0)])
             stops = np.r_[cuts[1:], len(values)]
             links = []
-            if table != tables[0] or key != keys[0]:
+            if mask != masks[0] or key != keys[0]:
                 links += _local_links(held, radius)
                 held = values[:0]
             held = np.r_[held, values[:stops[0]]]
@@ -91,15 +121,13 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, column: str = "finge
                 for k in np.flatnonzero(stops[1:-1] - cuts[1:-1] > 1) + 1:
                     links += _local_links(values[cuts[k]:stops[k]], radius)
                 held = values[cuts[-1]:]
-            table, key = tables[-1], keys[-1]
+            mask, key = masks[-1], keys[-1]
             yield _pairs(links)
         yield _pairs(_local_links(held, radius))
 
-    masks = F.array(*(F.struct(F.lit(i).alias("table"), F.lit(m).alias("mask")) for i, m in enumerate(covering_masks(radius))))
-    buckets = (fingerprints.select(F.col(column).alias("value")).distinct()
-               .select("value", F.explode(masks).alias("m"))
-               .select("m.table", F.col("value").bitwiseAND(F.col("m.mask")).alias("key"), "value")
-               .repartition("table", "key").sortWithinPartitions("table", "key"))
+    enable_checkpoints(fingerprints.sparkSession)
+    values = fingerprints.select(F.col(column).alias("value")).distinct().checkpoint(eager=True)
+    buckets = _buckets(values, radius).repartition("mask", "key").sortWithinPartitions("mask", "key")
     return linked_components(buckets.mapInArrow(link, "a long, b long"), "a", "b")
 
 
