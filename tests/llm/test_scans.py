@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from velomart.llm.language_id import identify_languages, learn_languages
+from velomart.llm.language_id import identify_languages, learn_languages, training_sample
 from velomart.llm.license_scan import scan_licenses
 from velomart.llm.secret_scan import find_secrets, high_entropy, redact_secrets, scan_secrets
 from velomart.llm.url_filter import judge_urls
@@ -66,6 +66,13 @@ def test_url_rules(spark):
     assert "Python" not in judge_urls(pages.select(F.col("page_id"), "url"), ["page_id"])._jdf.queryExecution().toString()
 
 
+def test_training_sample_is_bounded(spark):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, 'said by all', concat('words ', id)) AS text", "if(id % 2 = 0, 'xx', 'yy') AS lang")
+    sample = [tuple(r) for r in training_sample(rows, "text", "lang", 100).collect()]
+    assert len(set(sample)) == len(sample) and 120 < len(sample) < 280
+    assert training_sample(rows, "text", "lang", 10_000).count() == 4002
+
+
 def test_languages_held_out(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     model = learn_languages(docs.filter("doc_id % 3 != 0"), per_language=60)

@@ -71,27 +71,34 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray
     return centers, np.argmax(vectors @ centers.T, axis=1)
 
 
+def training_sample(labelled: DataFrame, text_col: str, label_col: str, per_language: int) -> DataFrame:
+    """About ``per_language`` different texts of each label, chosen by a hash of the text: (label, text).
+
+    The size follows from the bound alone, however large the corpus is and however often a text is repeated.
+    Rows without a label or without a letter are left out.
+    """
+    usable = (labelled.filter(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+              .select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")))
+    least = F.lit(0)
+    for label, n in usable.groupBy("label").agg(F.approx_count_distinct("hash")).collect():
+        least = F.when(F.col("label") == label, F.lit(int(min(1.0, per_language / max(n, 1)) * (1 << 53)))).otherwise(least)
+    return usable.filter(F.shiftrightunsigned("hash", 11) < least).dropDuplicates(["label", "hash"]).select("label", "text")
+
+
 def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 300,
                     centroids: int = 3, slack: float = 0.5) -> LanguageModel:
-    """Learn centroids from about ``per_language`` texts of each label, chosen by a hash of the text.
+    """Learn centroids from about ``per_language`` different texts of each label.
 
-    The bound keeps the training sample, whose n-gram counts come to the driver, at the same
-    size however large the corpus is.  A text is rejected if its cosine with the nearest centroid is below
+    The n-gram counts of this bounded sample come to the driver.  A text is rejected if its cosine with the nearest centroid is below
     ``slack`` times the smallest one of that centroid's own texts.  Rows without a label or without a letter teach nothing.
     """
-    usable = labelled.filter(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    sizes = {r[0]: r[1] for r in usable.groupBy(label_col).count().collect()}
-    share = F.lit(0.0)
-    for label, n in sizes.items():
-        share = F.when(F.col(label_col) == label, F.lit(min(1.0, per_language / n))).otherwise(share)
-    sample = usable.filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000)
-
     def count(batches):
         for batch in batches:
             rows = [ngram_counts(t).astype(np.float32).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["label", "counts"])
 
-    rows = sample.select(F.col(label_col).cast("string"), text_col).mapInArrow(count, "label string, counts binary").collect()
+    sample = training_sample(labelled, text_col, label_col, per_language)
+    rows = sample.mapInArrow(count, "label string, counts binary").collect()
     rows.sort(key=lambda r: (r["label"], bytes(r["counts"])))
     if not rows:
         return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), (), np.zeros(0))
