@@ -79,7 +79,9 @@ def judge_urls(pages: DataFrame, keep: list[str], url_col: str = "url", sites: t
         .agg(F.min_by("token", F.struct("count", "token")).alias("token"))
     fits = (tokens.join(filed, "token").filter(F.expr("concat(host, path) RLIKE regex"))
             .groupBy("host", "path").agg(F.max(F.struct(F.length("site").alias("size"), "site", "verdict")).alias("best")))
-    judged = rows.join(fits, ["host", "path"], "left")
+    # Joined on one new key: both sides are shuffled for it, so adaptive execution can split an address that many rows share.
+    judged = rows.withColumn("_address", F.concat("host", "path")).join(
+        fits.select(F.concat("host", "path").alias("_address"), "best"), "_address", "left")
     return judged.select(*keep, "host", "path", F.col("best.site").alias("rule"),
                          F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
 
