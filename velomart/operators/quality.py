@@ -202,24 +202,29 @@ def deletion_variants(s: Column, max_deletions: int = 2) -> Column:
 def near_duplicates(df: DataFrame, key: str, text: str, block: str, max_distance: int = 2) -> DataFrame:
     """Pairs in the same block whose normalised text is within ``max_distance`` edits (distance 0 counts).
 
-    Text is trimmed, white space collapsed and lower-cased before comparing.  Candidate
-    pairs come from an equi-join on (block, deletion variant), then each is verified with
-    Levenshtein distance; a NULL block is one block.  Each pair appears once, key_a < key_b.
+    Text is trimmed, white space collapsed and lower-cased before comparing.  Each different
+    name of a block is compared once: candidate pairs come from an equi-join on (block, deletion
+    variant), are verified with Levenshtein distance, and only then expanded to the rows that
+    have those names.  A NULL block is one block.  Each pair appears once, key_a < key_b.
     """
     norm = df.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(block).alias("b"),
                      F.lower(squish(text)).alias("n")).filter(F.col("n").isNotNull())
-    variants = norm.select("k", "b", F.explode(F.array_distinct(deletion_variants(F.col("n"), max_distance))).alias("v"))
-    a = variants.select(F.col("k").alias("ka"), F.col("b").alias("ba"), F.col("v").alias("va"))
-    b = variants.select(F.col("k").alias("kb"), F.col("b").alias("bb"), F.col("v").alias("vb"))
-    cand = (a.join(b, a.ba.eqNullSafe(b.bb) & (a.va == b.vb) & (a.ka < b.kb))
-            .select("ka", "kb").distinct())
-    left = norm.select(F.col("k").alias("ka"), F.col("t").alias("ta"), F.col("n").alias("na"))
-    right = norm.select(F.col("k").alias("kb"), F.col("t").alias("tb"), F.col("n").alias("nb"))
-    pairs = cand.join(left, "ka").join(right, "kb")
-    dist = F.levenshtein("na", "nb")
-    return (pairs.withColumn("distance", dist).filter(F.col("distance") <= max_distance)
-            .select(F.col("ka").alias(f"{key}_a"), F.col("kb").alias(f"{key}_b"),
-                    F.col("ta").alias(f"{text}_a"), F.col("tb").alias(f"{text}_b"), "distance"))
+    names = norm.select("b", "n").distinct()
+    variants = names.select("b", "n", F.explode(F.array_distinct(deletion_variants(F.col("n"), max_distance))).alias("v"))
+    a = variants.select(F.col("b").alias("block"), F.col("n").alias("na"), F.col("v").alias("va"))
+    b = variants.select(F.col("b").alias("bb"), F.col("n").alias("nb"), F.col("v").alias("vb"))
+    near = (a.join(b, a.block.eqNullSafe(b.bb) & (a.va == b.vb) & (F.col("na") < F.col("nb"))).select("block", "na", "nb").distinct()
+            .withColumn("distance", F.levenshtein("na", "nb")).filter(F.col("distance") <= max_distance))
+    same = names.select(F.col("b").alias("block"), F.col("n").alias("na"), F.col("n").alias("nb"), F.lit(0).alias("distance"))
+    left = norm.select(F.col("b").alias("ba"), F.col("n").alias("name_a"), F.struct("k", "t").alias("x"))
+    right = norm.select(F.col("b").alias("bb"), F.col("n").alias("name_b"), F.struct("k", "t").alias("y"))
+    pairs = near.unionByName(same)
+    pairs = pairs.join(left, F.col("block").eqNullSafe(F.col("ba")) & (F.col("na") == F.col("name_a")))
+    pairs = pairs.join(right, F.col("block").eqNullSafe(F.col("bb")) & (F.col("nb") == F.col("name_b")))
+    pairs = pairs.filter((F.col("x.k") < F.col("y.k")) | (F.col("x.k") > F.col("y.k")) & (F.col("na") != F.col("nb")))
+    first, second = F.least("x", "y"), F.greatest("x", "y")
+    return pairs.select(first["k"].alias(f"{key}_a"), second["k"].alias(f"{key}_b"),
+                        first["t"].alias(f"{text}_a"), second["t"].alias(f"{text}_b"), "distance")
 
 
 def block_sizes(df: DataFrame, block: str, max_rows: int) -> DataFrame:
@@ -234,12 +239,17 @@ def reconcile(source: DataFrame, target: DataFrame, table_name: str) -> DataFram
 
     Both sides are stacked and grouped on every column, so each distinct row carries
     its count on either side (k and j); missing rows add max(k - j, 0), extra rows
-    max(j - k, 0).  One shuffle, no join.
+    max(j - k, 0).  One shuffle, no join; texts enter it as one SHA-256 of them all.
     """
     cols = [F.col(f"`{c}`") for c in source.columns]
     both = (source.select(*cols, F.lit(1).alias("_in_source"), F.lit(0).alias("_in_target"))
             .unionByName(target.select(*cols, F.lit(0).alias("_in_source"), F.lit(1).alias("_in_target"))))
-    per_row = both.groupBy(*cols).agg(F.sum("_in_source").alias("_k"), F.sum("_in_target").alias("_j"))
+    texts = [F.col(f"`{name}`") for name, kind in both.dtypes if kind == "string"]
+    keys = [F.col(f"`{name}`") for name, kind in both.dtypes if kind != "string" and name not in ("_in_source", "_in_target")]
+    if texts:
+        told = [F.coalesce(F.concat(F.length(c), F.lit(":"), c), F.lit("-")) for c in texts]
+        keys.append(F.sha2(F.concat(*told), 256).alias("_texts"))
+    per_row = both.groupBy(*keys).agg(F.sum("_in_source").alias("_k"), F.sum("_in_target").alias("_j"))
     one = per_row.agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("source_rows"),
                       F.coalesce(F.sum("_j"), F.lit(0)).alias("target_rows"),
                       F.coalesce(F.sum(F.greatest(F.col("_k") - F.col("_j"), F.lit(0))), F.lit(0)).alias("missing_rows"),
