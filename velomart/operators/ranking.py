@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -84,19 +85,15 @@ def with_global_order(df: DataFrame, order_by, sum_of: str | None = None,
              .agg(F.max("_local_pos").alias("n"), F.max_by("_local_sum", "_local_pos").alias("s"))
              .collect())
     stats = sorted((r["_part"], int(r["n"]), float(r["s"] or 0.0)) for r in stats)
-    count_off, sum_off, rows, total = {}, {}, 0, 0.0
+    parts = stats[-1][0] + 1 if stats else 1
+    rows_before, sum_before, rows, total = np.zeros(parts, np.int64), np.zeros(parts), 0, 0.0
     for part_id, n, s in stats:
-        count_off[part_id], sum_off[part_id] = rows, total
+        rows_before[part_id], sum_before[part_id] = rows, total
         rows += n
         total += s
-    if not stats:
-        count_map, sum_map = F.lit(0).cast("long"), F.lit(0.0)
-    else:
-        count_map = F.create_map(*[x for p in count_off for x in (F.lit(p), F.lit(count_off[p]))])[F.col("_part")]
-        sum_map = F.create_map(*[x for p in sum_off for x in (F.lit(p), F.lit(sum_off[p]))])[F.col("_part")]
-    result = numbered.withColumn(position, F.col("_local_pos") + count_map)
+    result = numbered.withColumn(position, F.col("_local_pos") + F.lit(rows_before)[F.col("_part")])
     if sum_of is not None:
-        result = result.withColumn(running_sum, F.col("_local_sum") + sum_map)
+        result = result.withColumn(running_sum, F.col("_local_sum") + F.lit(sum_before)[F.col("_part")])
     result = result.drop("_part", "_local_pos", "_local_sum")
     return GlobalOrder(result, rows, total if sum_of is not None else None)
 
