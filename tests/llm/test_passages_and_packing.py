@@ -69,6 +69,14 @@ def test_shared_passages(spark):
     assert shared_passages(docs.limit(0)).collect() == []
 
 
+def test_a_long_copy_behind_a_shared_header_is_found(spark):
+    rng = random.Random(7)
+    header, body = prose(rng, 45), prose(rng, 300)
+    texts = [f"{header} {prose(rng, 12)} {body}", f"{header} {prose(rng, 12)} {body}"]
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert max(r["words"] for r in rows) >= 300
+
+
 def test_packing_places_every_token_once(spark):
     rng = np.random.default_rng(1)
     lengths = np.r_[rng.integers(1, 3000, 400), rng.integers(1, 8193, 40)]
