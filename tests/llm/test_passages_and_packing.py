@@ -77,6 +77,14 @@ def test_a_long_copy_behind_a_shared_header_is_found(spark):
     assert max(r["words"] for r in rows) >= 300
 
 
+def test_a_passage_whose_parts_occur_earlier_elsewhere_is_found(spark):
+    rng = random.Random(8)
+    words = prose(rng, 80).split()
+    texts = [" ".join(part) + " " + prose(rng, 20) for part in [words[:45]] * 12 + [words[35:]] * 12 + [words] * 2]
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert any((r["doc_id"], r["source"]) == (25, 24) and r["words"] >= 80 for r in rows)
+
+
 def test_packing_places_every_token_once(spark):
     rng = np.random.default_rng(1)
     lengths = np.r_[rng.integers(1, 3000, 400), rng.integers(1, 8193, 40)]
