@@ -85,6 +85,15 @@ def test_a_passage_whose_parts_occur_earlier_elsewhere_is_found(spark):
     assert any((r["doc_id"], r["source"]) == (25, 24) and r["words"] >= 80 for r in rows)
 
 
+def test_a_copied_stretch_of_one_repeated_line_is_covered(spark):
+    rng = random.Random(9)
+    line = prose(rng, 10)
+    texts = [f"{prose(rng, 30)} {' '.join([line] * 500)} {prose(rng, 30)}" for _ in range(2)]
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    covered = {k for r in rows for k in range(r["start"], r["end"])}
+    assert len(covered) >= len((" ".join([line] * 500)).encode())
+
+
 def test_packing_places_every_token_once(spark):
     rng = np.random.default_rng(1)
     lengths = np.r_[rng.integers(1, 3000, 400), rng.integers(1, 8193, 40)]
