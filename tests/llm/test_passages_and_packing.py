@@ -94,6 +94,19 @@ def test_a_copied_stretch_of_one_repeated_line_is_covered(spark):
     assert len(covered) >= len((" ".join([line] * 500)).encode())
 
 
+def test_passages_with_a_fifth_of_their_words_replaced_are_found(spark):
+    rng = random.Random(10)
+    texts = []
+    for _ in range(200):
+        words = prose(rng, 50).split()
+        changed = list(words)
+        for k in rng.sample(range(1, 49), 10):
+            changed[k] = "new" + prose(rng, 1)
+        texts += [f"{prose(rng, 30)} {' '.join(w)} {prose(rng, 30)}" for w in (words, changed)]
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {(r["doc_id"], r["source"]) for r in rows} == {(k + 1, k) for k in range(0, 400, 2)}
+
+
 def test_packing_places_every_token_once(spark):
     rng = np.random.default_rng(1)
     lengths = np.r_[rng.integers(1, 3000, 400), rng.integers(1, 8193, 40)]
