@@ -40,8 +40,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return pack_documents(docs, byte_tokens())
+    """Place the documents in training sequences, each piece with its bytes of the cleaned text."""
+    return pack_documents(docs, byte_tokens(), content=F.col("text"))
 
 
 STAGES = [

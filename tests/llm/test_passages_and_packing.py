@@ -129,5 +129,7 @@ def test_packed_documents(spark):
         total[r["doc_id"]] += r["length"]
     assert total == {1: 20_001, None: 1, 2: 1, 3: 42}
     assert sorted(r["start"] for r in packed if r["doc_id"] == 1) == [0, 8192, 16384]
+    carried = pack_documents(docs, byte_tokens(), content=F.col("text")).filter("doc_id = 1").orderBy("start").collect()
+    assert b"".join(r["content"] for r in carried) == b"x" * 20_000
     unplaced = pack_documents(docs, F.lit(None), capacities=(16,)).collect()
     assert {(r["length"], r["sequence_id"]) for r in unplaced} == {(0, None)}

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 CAPACITIES = (2048, 4096, 8192)
 #: Pieces packed together in one task's memory.
 BLOCK = 200_000
+#: Bytes of content packed together.
+CONTENT_BLOCK = 64_000_000
 
 
 def sequence_cost(capacity: int) -> float:
@@ -69,24 +71,30 @@ def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES,
 
 
 def pack_documents(docs: DataFrame, length: Column, id_col: str = "doc_id",
-                   capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
+                   capacities: tuple[int, ...] = CAPACITIES, content: Column | None = None) -> DataFrame:
     """Place every document in a sequence: (id, start, length, sequence_id, offset, capacity).
 
     ``length`` is a document's number of tokens.  One longer than the largest capacity is cut into pieces of that capacity and
     a rest; ``start`` is a piece's first token in its document.  NULL or zero lengths need no place and
     give a row without a sequence.  Repeated rows and ids are packed like any other.
 
+    With ``content``, a document's tokens as bytes, each piece has its own part of them in a last column ``content``.
+
     Tasks pack what they read, in blocks of bounded size, so nothing is shuffled and no
     key can gather rows in one task.
     """
     largest = max(capacities)
-    pieces = docs.select(F.col(id_col), F.coalesce(length.cast("long"), F.lit(0).cast("long")).alias("_total")) \
+    held_content = [] if content is None else [F.coalesce(content.cast("binary"), F.lit(b"")).alias("_content")]
+    part = [F.substring("_content", (F.col("_start") + 1).cast("int"), F.lit(largest)).alias("_content")] if held_content else []
+    pieces = docs.select(F.col(id_col), F.coalesce(length.cast("long"), F.lit(0).cast("long")).alias("_total"), *held_content) \
         .withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("_total") - 1, F.lit(0).cast("long")),
                                                    F.lit(largest).cast("long")))) \
-        .select(id_col, "_start", F.least(F.col("_total") - F.col("_start"), F.lit(largest)).alias("_length"))
+        .select(id_col, "_start", F.least(F.col("_total") - F.col("_start"), F.lit(largest)).alias("_length"), *part)
+
+    carries = bool(part)
 
     def place(batches):
-        task, opened, held, rows = TaskContext.get().partitionId(), 0, [], 0
+        task, opened, held, rows, size = TaskContext.get().partitionId(), 0, [], 0, 0
 
         def flush():
             nonlocal opened
@@ -98,21 +106,23 @@ def pack_documents(docs: DataFrame, length: Column, id_col: str = "doc_id",
             for column, values in zip(columns, ((task << 40) + opened + bins, offsets, sizes[bins])):
                 column[real] = values
             opened += len(sizes)
-            placed = pa.table([*table.columns, *(pa.array(c, mask=lengths == 0) for c in columns)],
-                              names=[id_col, "start", "length", "sequence_id", "offset", "capacity"])
+            placed = pa.table([*table.columns[:3], *(pa.array(c, mask=lengths == 0) for c in columns), *table.columns[3:]],
+                              names=[id_col, "start", "length", "sequence_id", "offset", "capacity", "content"][:6 + carries])
             return placed.to_batches()
 
         for batch in batches:
             held.append(batch)
             rows += len(batch)
-            if rows >= BLOCK:
+            size += batch.nbytes if carries else 0
+            if rows >= BLOCK or size >= CONTENT_BLOCK:
                 yield from flush()
-                held, rows = [], 0
+                held, rows, size = [], 0, 0
         if rows:
             yield from flush()
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return pieces.mapInArrow(place, f"`{id_col}` {kind}, start long, length long, sequence_id long, offset long, capacity long")
+    return pieces.mapInArrow(place, f"`{id_col}` {kind}, start long, length long, sequence_id long, offset long, capacity long"
+                              + (", content binary" if part else ""))
 
 
 def byte_tokens(text_col: str = "text") -> Column:
