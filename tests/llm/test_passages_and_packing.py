@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from velomart.llm.decontaminate import align, drop_contaminated, find_benchmark_passages
 from velomart.llm.packing import CAPACITIES, byte_tokens, pack, pack_documents
 from velomart.llm.passage_dedup import shared_passages
+from velomart.llm.texts import blocks
 
 
 def prose(rng, n):
@@ -53,6 +55,11 @@ def test_benchmark_passages(spark):
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_a_text_shorter_than_the_overlap_of_blocks_is_searched():
+    found = list(blocks(pa.array([b"x" * 150]), 100, 200))
+    assert [(len(data), start) for data, _, _, start in found] == [(150, 0)]
+
+
 def test_shared_passages(spark):
     rng = random.Random(6)
     passage = prose(rng, 80).split()

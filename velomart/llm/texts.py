@@ -44,7 +44,7 @@ def blocks(column: pa.Array, limit: int, overlap: int) -> Iterator[tuple[np.ndar
         if size <= limit or last > first + 1:
             yield data[at[first]:at[last]], at[first:last + 1] - at[first], first, 0
         else:
-            for start in range(0, int(size) - overlap, limit):
+            for start in range(0, max(1, int(size) - overlap), limit):
                 piece = data[at[first] + start:min(at[last], at[first] + start + limit + overlap)]
                 yield piece, np.array([0, len(piece)]), first, start
         first = last
