@@ -3,12 +3,13 @@
 import math
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
 from velomart.llm.language_id import identify_languages, learn_languages, training_sample
 from velomart.llm.license_scan import scan_licenses
-from velomart.llm.secret_scan import find_secrets, high_entropy, redact_secrets, scan_secrets
+from velomart.llm.secret_scan import find_secrets, high_entropy, redact, redact_secrets, scan_secrets
 from velomart.llm.url_filter import judge_urls
 
 
@@ -39,6 +40,13 @@ def test_secret_spans(spark):
     assert redact_secrets(docs).schema == docs.schema
 
 
+def test_random_strings_of_every_class_are_redacted_whole():
+    rng = random.Random(4)
+    for letters in ("0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz0123456789", string.ascii_letters + string.digits):
+        keys = ["7" + "".join(rng.choices(letters, k=n - 1)) for n in (20, 32, 40) for _ in range(200)]
+        assert sum(redact(f"run {key} now") == "run [SECRET] now" for key in keys) >= 0.98 * len(keys)
+
+
 def test_window_entropy_matches_its_definition():
     rng = random.Random(1)
     text = "".join(rng.choice("aaab01xyzQRS") for _ in range(300))

@@ -17,9 +17,13 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-DIGIT, HEX_ONLY = re.compile("[0-9]"), re.compile("[0-9A-Fa-f-]+")
-#: Bits per character that a window must reach, by the characters a candidate consists of.
-ENTROPY = {"hex": 3.0, "mixed": 3.9}
+DIGIT = re.compile("[0-9]")
+WORDS = r"(?:[A-Z]?[a-z]++[0-9]*+|[A-Z]++[0-9]*+|[0-9]++)"
+#: Classes of characters, narrowest first, and the bits per character that a window must reach: what all but about one in a
+#: hundred random strings of a window's length have.  Words with numbers, as in names and paths, must reach more.
+ENTROPY = ((re.compile("[0-9A-Fa-f-]+"), 2.9), (re.compile(f"[-+/_=]*+{WORDS}(?:[-+/_=]++{WORDS})*+[-+/_=]*+"), 3.9),
+           (re.compile("[0-9a-z_=-]+|[0-9A-Z_=-]+"), 3.4),
+           (re.compile("[0-9A-Za-z_=-]+"), 3.64), (re.compile(".+"), 3.64))
 WINDOW = 20
 #: Strings that look random but are no secrets: UUIDs, dates and numbers, and the usual placeholders.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9_/=+-]+", r"(?i).*(example|placeholder|changeme|your[_-]?key).*")
@@ -56,8 +60,8 @@ def high_entropy(text: str, window: int, least: float) -> list[tuple[int, int]]:
 def find_secrets(text: str | None, allowed: Iterable[re.Pattern] = tuple(map(re.compile, ALLOWED))) -> list[tuple[int, int, str]]:
     """All spans (start, end, kind) of a text in code points, by start and then by the order of ``KINDS``.
 
-    ``assign``, ``access`` and ``hex`` follow fixed patterns.  ``random`` spans are windows of high entropy in
-    strings that mix letters and digits, unless the string is allow-listed or lies in
+    ``assign``, ``access`` and ``hex`` follow fixed patterns.  ``random`` spans are whole strings that mix
+    letters and digits and have a window of high entropy for their characters, unless the string is allow-listed or lies in
     a span already found.
     """
     if not text:
@@ -75,10 +79,11 @@ def find_secrets(text: str | None, allowed: Iterable[re.Pattern] = tuple(map(re.
             reach = max(reach, known.pop()[1])
         if reach > m.start() or not DIGIT.search(value):
             continue
-        kind = "hex" if HEX_ONLY.fullmatch(value) else "mixed"
-        if kind == "mixed" and not re.search("[A-Za-z]", value) or any(a.fullmatch(value) for a in allowed):
+        kind, least = next((k, bits) for k, (chars, bits) in enumerate(ENTROPY) if chars.fullmatch(value))
+        if kind and not re.search("[A-Za-z]", value) or any(a.fullmatch(value) for a in allowed):
             continue
-        spans += [(m.start() + a, m.start() + b, 3) for a, b in high_entropy(value, WINDOW, ENTROPY[kind])]
+        if high_entropy(value, WINDOW, least):
+            spans.append((*m.span(), 3))
     return [(a, b, KINDS[k]) for a, b, k in sorted(spans, key=lambda s: (s[0], s[2]))]
 
 
