@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from velomart.operators import sinks
+from velomart.operators import partitions
 from velomart.plans import mart, star
 from velomart.sources import RAW_TABLES, RawTables
 
@@ -55,7 +55,7 @@ def test_refresh_equals_rebuild_and_clears_emptied_month(spark, tmp_path):
     assert got == [(11, 2, "2024-02-01", 5), (21, 1, "2024-03-05", 3)]
     rebuilt = mart.build_sales_mart(spark, root, str(tmp_path / "rebuilt"))
     assert sorted(tuple(r) for r in rebuilt.collect()) == rows
-    replay = mart.refresh_fact(spark, root, base, first, second).select(*mart.FACT_COLUMNS)
+    replay = mart.read_fact(spark, mart.refresh_fact(spark, root, base, first, second)).select(*mart.FACT_COLUMNS)
     assert sorted(tuple(r) for r in replay.collect()) == rows
 
 
@@ -77,12 +77,15 @@ def test_refused_build_and_stopped_refresh_change_no_answer(spark, tmp_path, mon
         mart.build_mart(spark, bad, base)
     assert answer() == [(1, 1, 1)]
     with monkeypatch.context() as stopped:
-        stopped.setattr(sinks, "publish_partitions", lambda df, base, column, *a, **k: sinks.write_version(df, base) and 1 / 0)
+        stopped.setattr(partitions, "publish", lambda spark, state: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             mart.refresh_fact(spark, good, base, None, "2024-02-28 00:00:00")
     assert answer() == [(1, 1, 1)]
     with pytest.raises(ValueError, match="skip"):
         mart.refresh_fact(spark, good, base, "2024-02-10 00:00:00", "2024-02-28 00:00:00")
+    with pytest.raises(mart.MartValidationError, match="unknown_customer_share"):
+        mart.refresh_fact(spark, bad, base, None, "2024-02-28 00:00:00")
+    assert answer() == [(1, 1, 1)]
     mart.refresh_fact(spark, good, base, None, "2024-02-28 00:00:00")
     assert answer() == [(1, 2, 4)]
 
@@ -93,3 +96,5 @@ def test_empty_fact_gives_a_report(spark, tmp_path):
     assert {r["check_name"]: r["passed"] for r in mart.validate_mart(spark, root).collect()} == dict.fromkeys(
         ["fact_grain", "unknown_customer_share", "unknown_product_share", "unknown_territory_share", "row_count_vs_source",
          "net_vs_source"], True)
+    assert mart.date_dimension(spark, root).collect() == []
+    assert mart.build_sales_mart(spark, root, str(tmp_path / "mart")).collect() == []

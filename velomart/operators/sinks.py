@@ -1,4 +1,4 @@
-"""Sinks: versioned publishing, CSV/Parquet exports with read-back checks, partitioned tables.
+"""Sinks: versioned publishing, and CSV, JSON and Parquet exports with read-back checks.
 
 Publishing never deletes: each write goes to a new version folder, and a version becomes
 current only when its ``_PUBLISHED`` marker exists (written after the data committed and,
@@ -9,12 +9,10 @@ current.  Old versions stay for the operator's retention policy to remove.
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MARKER = "_PUBLISHED"
@@ -36,6 +34,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def new_version_path(base: str) -> str:
     return f"{base.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
@@ -68,8 +72,7 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     fs, p, _ = _fs(spark, base)
     if not fs.exists(p):
         return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    for name in reversed(names):
+    for name in reversed(folder_names(spark, base)):
         if name.startswith("v-") and _exists(spark, f"{base.rstrip('/')}/{name}/{MARKER}"):
             return f"{base.rstrip('/')}/{name}"
     return None
@@ -80,57 +83,10 @@ def published_batches(spark: SparkSession, base: str) -> list[str]:
     fs, p, _ = _fs(spark, base)
     if not fs.exists(p):
         return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    return [f"{base.rstrip('/')}/{n}" for n in names
+    return [f"{base.rstrip('/')}/{n}" for n in folder_names(spark, base)
             if n.startswith("v-") and _exists(spark, f"{base.rstrip('/')}/{n}/{MARKER}")]
 
 
-def publish_partitions(df: DataFrame, base: str, column: str, replaced, **notes) -> str:
-    """Replace whole partitions of a table without touching its files.
-
-    ``df`` holds the new rows of the partitions whose values ``replaced`` lists (one left without
-    rows becomes empty).  They go to a new version folder, and one marker, which also keeps
-    ``notes``, makes all of them current at once: a stop before it changes nothing.
-    """
-    spark, path = df.sparkSession, write_version(df, base, partition_by=[column])
-    told = json.dumps({"partitions": sorted(map(str, replaced)), "schema": df.schema.json(), "notes": notes})
-    fs, p, jvm = _fs(spark, f"{path}/_{MARKER}")
-    out = fs.create(p, True)
-    out.write(bytearray(told, "utf-8"))
-    out.close()
-    fs.rename(p, jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}"))
-    return path
-
-
-def live_partitions(spark: SparkSession, base: str) -> list[tuple[str, list[str], dict]]:
-    """(version folder, its partitions that no later version replaces, what its marker says), newest first."""
-    found, seen = [], set()
-    for path in reversed(published_batches(spark, base)):
-        fs, p, jvm = _fs(spark, f"{path}/{MARKER}")
-        stream = fs.open(p)
-        told = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        stream.close()
-        found.append((path, [v for v in told["partitions"] if v not in seen], told))
-        seen.update(told["partitions"])
-    return found
-
-
-def read_partitions(spark: SparkSession, base: str, column: str) -> DataFrame:
-    """The table that :func:`publish_partitions` keeps under ``base``: each partition from its newest version."""
-    versions = live_partitions(spark, base)
-    if not versions:
-        raise FileNotFoundError(f"no published version under {base}")
-    result = None
-    for path, live, told in versions:
-        if live or result is None:
-            schema = StructType.fromJson(json.loads(told["schema"]))
-            part = spark.read.schema(schema).parquet(path).select(*schema.names)
-            if len(live) < len(told["partitions"]):
-                part = part.filter(F.col(column).cast("string").isin(*live))
-            result = part if result is None else result.unionByName(part)
-    return result
-
-
 def read_current(spark: SparkSession, base: str, fmt: str = "parquet", schema: StructType | None = None,
                  options: dict | None = None) -> DataFrame:
     path = current_version(spark, base)

@@ -2,14 +2,12 @@
 
 Layout under a mart folder ``base``::
 
-    base/v-*/dims/<dimension>/v-*/     dimension tables
-    base/v-*/fact_sales/v-*/           the fact, partitioned by order month
-
-A build writes dimensions and fact into one new version folder, validates the fact against the
-source, and publishes the folder only when every check passes; until then readers see the
-version before, dimensions included.  A refresh adds new versions of the order months that
-its batch touches; one marker makes them current, together with the dimensions they refer to
-and the extraction watermark.  No stored file is ever overwritten.
+    base/dims/<dimension>/v-*/     dimension tables
+    base/fact_sales/               the fact, partitioned by order month (velomart.operators.partitions)
+
+A build replaces every order month, a refresh those that its batch touches.  Both stage their rows, validate
+them against the source, and publish them only when every check passes, together with the dimensions they
+refer to and the extraction watermark.  Until then readers see the mart as it was.
 """
 
 from __future__ import annotations
@@ -18,10 +16,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velomart.functions import month_start, net_amount, to_day
 from velomart.operators import dimension as dim
-from velomart.operators import sinks
+from velomart.operators import partitions, sinks
+from velomart.operators.partitions import Snapshot
 from velomart.plans import dashboard
 from velomart.plans.customers import customer_upsert_frame
 from velomart.plans.feed import accepted_feed_records
@@ -29,11 +29,15 @@ from velomart.plans.products import product_dimension
 from velomart.plans.sales import current_headers, current_lines
 from velomart.session import enable_checkpoints, work_dir
 from velomart.sources import RawTables
-
-FACT_COLUMNS = ["line_id", "order_id", "revision", "line_no", "order_date", "customer_id", "product_id",
-                "territory_id", "sales_person_id", "online_order", "status", "order_qty", "unit_price",
-                "unit_price_discount", "net_amount", "currency_code"]
-KEY_COLUMNS = ["customer_key", "product_key", "territory_key", "sales_person_key", "date_key"]
+from velomart.sources.schemas import columns_of
+
+FACT_SCHEMA = columns_of(
+    "line_id bigint, order_id bigint, revision int, line_no int, order_date date, customer_id bigint, product_id int, "
+    "territory_id int, sales_person_id int, online_order boolean, status int, order_qty int, unit_price double, "
+    "unit_price_discount double, net_amount double, currency_code string")
+FACT_COLUMNS = FACT_SCHEMA.names
+STORED_SCHEMA = StructType(FACT_SCHEMA.fields + columns_of(
+    "customer_key bigint, product_key bigint, territory_key bigint, sales_person_key bigint, date_key int, order_month date").fields)
 DIMENSIONS = ("customer", "product", "territory", "sales_person", "date")
 UNKNOWN_KEY = -1
 MAX_UNKNOWN_SHARE = 0.01
@@ -59,7 +63,10 @@ def sales_fact(spark, root: str) -> DataFrame:
 
 
 def _order_date_range(header: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last day of the fiscal years with orders; without orders the range is empty."""
     lo, hi = header.agg(F.min("order_date"), F.max("order_date")).first()
+    if lo is None:
+        return dt.date(1970, 7, 1), dt.date(1970, 6, 30)
     lo, hi = lo.date(), hi.date()
     start = dt.date(lo.year if lo.month >= 7 else lo.year - 1, 7, 1)
     end = dt.date(hi.year + 1 if hi.month >= 7 else hi.year, 6, 30)
@@ -136,21 +143,26 @@ def current_source_lines(t: RawTables) -> DataFrame:
                          sales_only=False)
 
 
-def validate_fact(fact: DataFrame, t: RawTables) -> DataFrame:
+def validate_fact(fact: DataFrame, t: RawTables, of_orders: DataFrame | None = None) -> DataFrame:
     """Grain, unknown-member shares and totals of a fact against the source.
 
+    With ``of_orders``, the source holds these orders only, and the totals compared are theirs.
     The fact is read once.  Totals are sums of decimals, which do not depend on the order of the rows.
     """
-    def total(column: str):
+    def total(column):
         return F.coalesce(F.sum(F.round(column, 4).cast("decimal(38,4)")), F.lit(0))
 
-    matched, names = fact.select("line_id", "net_amount", "customer_id", "product_id", "territory_id"), []
+    matched, names = fact.select("line_id", "order_id", "net_amount", "customer_id", "product_id", "territory_id"), []
+    if of_orders is None:
+        matched = matched.withColumn("compared", F.lit(True))
+    else:
+        matched = matched.join(of_orders.withColumn("compared", F.lit(True)), "order_id", "left")
     for name, parent in (("customer", t.customer_account), ("product", t.product), ("territory", t.territory)):
         keys = parent.select(f"{name}_id").distinct().withColumn(f"has_{name}", F.lit(True))
         matched = matched.join(keys, f"{name}_id", "left")
         names.append(name)
-    stored = matched.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_id").alias("lines"), total("net_amount").alias("net"),
-                         *(F.count_if(F.col(f"has_{n}").isNull()).alias(n) for n in names))
+    stored = matched.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_id").alias("lines"), F.count_if("compared").alias("compared"),
+                         total(F.when(F.col("compared"), F.col("net_amount"))).alias("net"), *(F.count_if(F.col(f"has_{n}").isNull()).alias(n) for n in names))
     source = current_source_lines(t).agg(F.count_distinct("line_id").alias("source_lines"), total("net").alias("source_net"))
     both = stored.join(source, F.lit(True))                                       # one row each
 
@@ -161,7 +173,7 @@ def validate_fact(fact: DataFrame, t: RawTables) -> DataFrame:
     return both.select(F.inline(F.array(
         check("fact_grain", F.col("rows") - F.col("lines")),
         *(check(f"unknown_{n}_share", F.coalesce(F.try_divide(n, "rows"), F.lit(0.0)), MAX_UNKNOWN_SHARE) for n in names),
-        check("row_count_vs_source", F.col("rows") - F.col("source_lines")),
+        check("row_count_vs_source", F.col("compared") - F.col("source_lines")),
         check("net_vs_source", F.col("net") - F.col("source_net"), NET_TOLERANCE))))
 
 
@@ -175,48 +187,60 @@ class MartValidationError(RuntimeError):
     """A built mart failed a check and was not published."""
 
 
-def read_fact(spark: SparkSession, version: str) -> DataFrame:
-    """The fact of a mart version, with all its refreshes."""
-    return sinks.read_partitions(spark, f"{version}/fact_sales", "order_month")
+def published_mart(spark: SparkSession, base: str) -> Snapshot:
+    """The state of the mart under ``base`` that its readers see."""
+    state = partitions.published(spark, f"{base}/fact_sales")
+    if state is None:
+        raise FileNotFoundError(f"no published mart under {base}")
+    return state
+
 
+def read_fact(spark: SparkSession, state: Snapshot) -> DataFrame:
+    """The fact of a published or staged state."""
+    return partitions.read(spark, state, STORED_SCHEMA)
 
-def read_dimension(spark: SparkSession, version: str, name: str) -> DataFrame:
-    """A dimension of a mart version, as its newest fact rows refer to it."""
-    notes = sinks.live_partitions(spark, f"{version}/fact_sales")[0][2]["notes"]
-    return spark.read.parquet(notes["dims"][name])
 
+def read_dimension(spark: SparkSession, state: Snapshot, name: str) -> DataFrame:
+    """A dimension as the fact of that state refers to it."""
+    return spark.read.parquet(state.notes[name])
 
-def _write_version(spark, version: str, fact: DataFrame, dims: dict[str, DataFrame], months, watermark: str | None) -> None:
-    """Write dimensions and then the fact's rows of ``months``, whose marker names both the dimensions and the watermark."""
-    paths = {name: sinks.write_version(d, f"{version}/dims/{name}") for name, d in dims.items()}
+
+def _stage(spark, base: str, before: Snapshot, fact: DataFrame, dims: dict[str, DataFrame], months, watermark: str | None) -> Snapshot:
+    """Write dimensions and the fact's rows of ``months`` (None: all) beside the published ones."""
+    paths = {name: sinks.write_version(d, f"{base}/dims/{name}") for name, d in dims.items()}
     keyed = key_fact(fact, {name: spark.read.parquet(path) for name, path in paths.items()})
-    if months is None:
-        months = [r[0] for r in fact.select(month_start("order_date")).distinct().collect()]        # one a calendar month
-    sinks.publish_partitions(keyed, f"{version}/fact_sales", "order_month", months, dims=paths, watermark=watermark)
+    # Large months are split and small ones share tasks, so the number of files follows the size of the data.
+    balanced = spark.sql("SELECT /*+ REBALANCE(order_month) */ * FROM {keyed}", keyed=keyed)
+    return partitions.stage(balanced.select(*STORED_SCHEMA.names), before, "order_month", months, watermark=watermark, **paths)
+
+
+def _publish_if_valid(spark, state: Snapshot, report: DataFrame, require_valid: bool) -> None:
+    if report.filter(~F.col("passed")).isEmpty():
+        partitions.publish(spark, state)
+    elif require_valid:
+        failed = ", ".join(r.check_name for r in report.filter(~F.col("passed")).collect())
+        raise MartValidationError(f"the mart under {state.table} keeps its content, because new rows failed: {failed}")
 
 
 def build_mart(spark: SparkSession, root: str, base: str, header: DataFrame | None = None, line: DataFrame | None = None,
-               require_valid: bool = True, watermark: str | None = None) -> tuple[str, DataFrame]:
-    """Build dimensions and fact as one version, validate, and publish; returns (version folder, validation report).
+               require_valid: bool = True, watermark: str | None = None) -> tuple[Snapshot, DataFrame]:
+    """Build dimensions and fact, validate, and publish; returns (the state built, validation report).
 
     ``header`` and ``line`` default to the raw tables (pass filtered frames to build as of
-    an extraction ``watermark``).  Surrogate keys of the published version are kept.  When a check fails the version
+    an extraction ``watermark``).  Surrogate keys of the published mart are kept.  When a check fails the build
     stays unpublished, so published answers do not change, and with ``require_valid``, :class:`MartValidationError` is raised.
     """
     enable_checkpoints(spark)
     t = RawTables(spark, root)
     header = header if header is not None else t.order_header
     line = line if line is not None else t.order_line
-    before = sinks.current_version(spark, base)
+    before = partitions.published(spark, f"{base}/fact_sales")
     existing = {name: read_dimension(spark, before, name) for name in DIMENSIONS} if before else None
-    version = sinks.new_version_path(base)
-    _write_version(spark, version, fact_lines(header, line), build_dimensions(t, header, existing), None, watermark)
-    report = validate_fact(read_fact(spark, version), _SourceView(t, header, line)).checkpoint(eager=True)
-    if report.filter(~F.col("passed")).isEmpty():
-        sinks.mark_published(spark, version)
-    elif require_valid:
-        raise MartValidationError(f"the mart at {version} failed validation")
-    return version, report
+    state = _stage(spark, base, before or Snapshot(f"{base}/fact_sales"), fact_lines(header, line),
+                   build_dimensions(t, header, existing), None, watermark)
+    report = validate_fact(read_fact(spark, state), _SourceView(t, header, line)).checkpoint(eager=True)
+    _publish_if_valid(spark, state, report, require_valid)
+    return state, report
 
 
 class _SourceView:
@@ -232,8 +256,8 @@ class _SourceView:
 def build_sales_mart(spark, root: str, base: str | None = None) -> DataFrame:
     """Build the mart from the raw extracts and return the fact's rows (business keys, as stored)."""
     base = base or work_dir(spark, "sales_mart")
-    path, _ = build_mart(spark, root, base, require_valid=False)
-    return read_fact(spark, path).select(*FACT_COLUMNS)
+    state, _ = build_mart(spark, root, base, require_valid=False)
+    return read_fact(spark, state).select(*FACT_COLUMNS)
 
 
 BUILD_SALES_MART_SQL = """
@@ -251,23 +275,24 @@ def _ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, until: str,
-                 version: str | None = None) -> DataFrame:
-    """Merge order versions extracted in (after, until] into a mart version (default: the published one).
+def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, until: str, before: Snapshot | None = None,
+                 require_valid: bool = True) -> Snapshot:
+    """Merge order versions extracted in (after, until] into the mart (or into ``before``, a state not yet published).
 
     ``after`` defaults to the stored watermark, and a later one, which would skip rows, is refused.
     Orders touched by the batch are recomputed from every extracted row up to ``until``
     (so late lines, higher revisions and dropped lines all land as a full rebuild would), and
-    the months that they occupied before or occupy now get new versions; only those are read
-    and written.  New customers, dates and other members join the dimensions.  All of it
-    becomes current with one marker, so a stop at any point loses nothing, and a batch can be replayed.
+    the months that they occupied before or occupy now are staged anew; only those are read
+    and written.  New customers, dates and other members join the dimensions.
+
+    The staged months are validated: their grain and unknown members, and the batch's orders against the source.
+    Only a batch that passes is published, all at once, so a refused one or a stop at any point changes no
+    answer, and a batch can be replayed.  With ``require_valid`` a refused batch raises :class:`MartValidationError`.
     """
     enable_checkpoints(spark)
     t = RawTables(spark, root)
-    version = version or sinks.current_version(spark, base)
-    if version is None:
-        raise FileNotFoundError(f"no published mart under {base}")
-    stored_until = sinks.live_partitions(spark, f"{version}/fact_sales")[0][2]["notes"]["watermark"]
+    before = before or published_mart(spark, base)
+    stored_until = before.notes.get("watermark")
     after = after or stored_until
     if after is None or stored_until is not None and after > stored_until:
         raise ValueError(f"the mart holds rows up to {stored_until}; a batch after {after} would skip some")
@@ -281,15 +306,20 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, u
     recomputed = fact_lines(header, line).checkpoint(eager=True)
     # Months the affected orders occupied at the last watermark (from their headers, not by
     # scanning the fact) and the months they occupy now: the only partitions to rewrite.
-    before = current_headers(header.filter(F.col("extracted_at") <= lo), ["order_date"])
-    months = sorted({r[0] for r in before.select(month_start("order_date").alias("order_month"))
-                     .unionByName(recomputed.select(month_start("order_date").alias("order_month"))).distinct().collect()})
-    kept = (read_fact(spark, version).filter(F.col("order_month").isin(*months))          # partition pruning
+    earlier = current_headers(header.filter(F.col("extracted_at") <= lo), ["order_date"])
+    months = [r[0] for r in earlier.select(month_start("order_date").alias("order_month"))
+              .unionByName(recomputed.select(month_start("order_date").alias("order_month"))).distinct().collect()]
+    touched = F.array_contains(F.array(*[F.lit(m).cast("date") for m in months]).cast("array<date>"), F.col("order_month")) \
+        | (F.col("order_month").isNull() if None in months else F.lit(False))
+    kept = (read_fact(spark, before).filter(touched)
             .join(batch_orders, "order_id", "left_anti").select(*FACT_COLUMNS))
-    existing = {name: read_dimension(spark, version, name) for name in DIMENSIONS}
-    _write_version(spark, version, kept.unionByName(recomputed), build_dimensions(t, t.order_header.filter(upto), existing),
+    existing = {name: read_dimension(spark, before, name) for name in DIMENSIONS}
+    state = _stage(spark, base, before, kept.unionByName(recomputed), build_dimensions(t, t.order_header.filter(upto), existing),
                    months, max(until, stored_until or until))
-    return read_fact(spark, version)
+    staged = read_fact(spark, state).filter(touched)
+    report = validate_fact(staged, _SourceView(t, header, line), of_orders=batch_orders).checkpoint(eager=True)
+    _publish_if_valid(spark, state, report, require_valid)
+    return state
 
 
 REFRESH_FIRST_CUTOFF = "2024-12-31 00:00:00"
@@ -300,15 +330,14 @@ def refresh_sales_mart(spark, root: str, base: str | None = None, first: str = R
                        second: str = REFRESH_SECOND_CUTOFF) -> DataFrame:
     """Build the mart as of the first watermark, then refresh it with rows extracted up to the second.
 
-    The refresh works on the version the build wrote; that version is published only
-    if the build's checks passed.
+    The refresh works on what the build wrote, published or not, and the result is published only if its own checks pass.
     """
     base = base or work_dir(spark, "sales_mart_refresh")
     t = RawTables(spark, root)
     upto = F.col("extracted_at") <= _ts(first)
-    version, _ = build_mart(spark, root, base, t.order_header.filter(upto), t.order_line.filter(upto),
-                            require_valid=False, watermark=first)
-    return refresh_fact(spark, root, base, first, second, version).select(*FACT_COLUMNS)
+    built, _ = build_mart(spark, root, base, t.order_header.filter(upto), t.order_line.filter(upto),
+                          require_valid=False, watermark=first)
+    return read_fact(spark, refresh_fact(spark, root, base, first, second, built, require_valid=False)).select(*FACT_COLUMNS)
 
 
 REFRESH_SALES_MART_SQL = BUILD_SALES_MART_SQL.replace(

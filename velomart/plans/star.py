@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.operators import sinks
-from velomart.plans.mart import build_mart, read_dimension, read_fact
+from velomart.operators.partitions import Snapshot
+from velomart.plans.mart import build_mart, published_mart, read_dimension, read_fact
 from velomart.plans.sales import NOT_SALES_STATUS, SALES_LINES_SQL
 from velomart.session import work_dir
 
@@ -38,18 +38,16 @@ def _split(attribute: str) -> tuple[str, str]:
 
 
 def star_query(spark: SparkSession, base: str, measures, by, filters: dict | None = None,
-               sales_only: bool = True, version: str | None = None) -> DataFrame:
+               sales_only: bool = True, state: Snapshot | None = None) -> DataFrame:
     """Measures (names from ``MEASURES``) grouped by ``by`` attributes such as ``territory.region_group``.
 
     ``filters`` maps an attribute to a value or a list of values.  Rejected and cancelled
-    orders are left out unless ``sales_only`` is false.  ``version`` picks a mart version
+    orders are left out unless ``sales_only`` is false.  ``state`` picks a state of the mart
     (default: the published one), whose fact and dimensions belong together.
     """
     filters = filters or {}
-    version = version or sinks.current_version(spark, base)
-    if version is None:
-        raise FileNotFoundError(f"no published mart under {base}")
-    fact = read_fact(spark, version)
+    state = state or published_mart(spark, base)
+    fact = read_fact(spark, state)
     if sales_only:
         fact = fact.filter(~F.col("status").isin(*NOT_SALES_STATUS))
     wanted: dict[str, set[str]] = {}
@@ -58,7 +56,7 @@ def star_query(spark: SparkSession, base: str, measures, by, filters: dict | Non
         wanted.setdefault(dim, set()).add(col)
     for dim, cols in wanted.items():
         key = DIMENSION_KEYS[dim]
-        d = read_dimension(spark, version, dim).select(
+        d = read_dimension(spark, state, dim).select(
             F.col(key).alias(f"_{key}"), *[F.col(c).alias(f"{dim}__{c}") for c in sorted(cols)])
         fact = fact.join(d, fact[key] == d[f"_{key}"], "left").drop(f"_{key}")
     for attribute, value in filters.items():
@@ -72,12 +70,12 @@ def star_query(spark: SparkSession, base: str, measures, by, filters: dict | Non
 def mart_revenue_by_region_year(spark, root: str, base: str | None = None) -> DataFrame:
     """Build the mart from the raw extracts, then ask it for net revenue and orders by region group and fiscal year.
 
-    The question goes to the version just built (published only if its checks pass).
+    The question goes to what was just built (published only if its checks pass).
     """
     base = base or work_dir(spark, "sales_mart_star")
-    path, _ = build_mart(spark, root, base, require_valid=False)
+    state, _ = build_mart(spark, root, base, require_valid=False)
     return star_query(spark, base, ["net_revenue", "orders"], ["territory.region_group", "date.fiscal_year"],
-                      version=path)
+                      state=state)
 
 
 MART_REVENUE_BY_REGION_YEAR_SQL = SALES_LINES_SQL + """

@@ -17,6 +17,11 @@ _TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType
           "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(), "date": T.DateType()}
 
 
+def columns_of(ddl: str) -> T.StructType:
+    """A flat schema from its DDL, which needs no session."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str
@@ -26,11 +31,7 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
-        fields = []
-        for part in self.ddl.split(","):
-            name, type_name = part.split()
-            fields.append(T.StructField(name, _TYPES[type_name], True))
-        return T.StructType(fields)
+        return columns_of(self.ddl)
 
     @property
     def columns(self) -> list[str]:
