@@ -168,12 +168,6 @@ def test_feed_ingestion_loads_each_delivery_once(spark, root, tmp_path):
     assert feed.ingest_reseller_feed(spark, root, base).count() == first
 
 
-def test_split_records_handles_quotes_bom_and_crlf():
-    text = '\ufeffh1;h2\r\n"a;b";"line\r\nbreak"\r\n\r\n"say ""hi""";x\n'
-    assert fd.split_records(text) == ["h1;h2", '"a;b";"line\r\nbreak"', '"say ""hi""";x']
-    assert fd.split_fields('"say ""hi""";x;') == ['say "hi"', "x", ""]
-
-
 # -- cleaning jobs ------------------------------------------------------------------------------
 
 def test_repair_values_brute_force(spark, root):

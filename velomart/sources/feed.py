@@ -1,16 +1,12 @@
 """Reseller order feeds: delivered CSV files split into records, validated and typed.
 
-A delivered file is one text value.  Splitting it into records must respect quotes
-(notes hold semicolons and line breaks), so each file is tokenised by a small Python
-helper inside ``mapInPandas``; Spark distributes files over tasks, deduplicates
-deliveries, and does all validation, typing and lookups with built-in expressions and
-joins.  A single file is never split across tasks, since a quoted line break cannot be
-found without reading the file from its start.
+A delivered file is one text value, whose notes hold semicolons and line breaks.  Files are cut into records
+by a small Python helper (:mod:`velomart.sources.csv_records`); Spark distributes files over tasks, deduplicates
+deliveries, and does all validation, typing and lookups with built-in expressions and joins.
 """
 
 from __future__ import annotations
 
-import csv
 import sys
 from collections.abc import Iterator
 
@@ -19,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velomart.sources.csv_records import parse_records
+
 # The tokeniser runs in Python workers; ship this module's functions by value so the
 # workers do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,42 +30,13 @@ REASONS = ("field_count", "order_ref", "order_date", "qty", "unit_price", "curre
 RECORD_SCHEMA = "file_name string, record_no int, raw_record string, fields array<string>"
 
 
-def split_records(text: str) -> list[str]:
-    """Records of a CSV text, each without its line terminator.
-
-    A line break inside double quotes belongs to the field; a leading byte order mark is
-    dropped; LF and CRLF both end a record.  Empty lines are not records.
-    """
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    records, start, quoted, i, n = [], 0, False, 0, len(text)
-    while i < n:
-        ch = text[i]
-        if ch == '"':
-            quoted = not quoted
-        elif ch == "\n" and not quoted:
-            end = i - 1 if i > start and text[i - 1] == "\r" else i
-            records.append(text[start:end])
-            start = i + 1
-        i += 1
-    if start < n:
-        tail = text[start:]
-        records.append(tail[:-1] if tail.endswith("\r") else tail)
-    return [r for r in records if r != ""]
-
-
-def split_fields(record: str) -> list[str]:
-    """Fields of one record: semicolon-delimited, double quotes around fields, doubled quote = quote."""
-    return next(csv.reader([record], delimiter=DELIMITER, quotechar='"', doublequote=True, strict=False), [])
-
-
 def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for name, content in zip(pdf["file_name"], pdf["content"]):
-            records = split_records(content or "")
-            for no, raw in enumerate(records[1:], start=1):      # the first record is the header
-                rows.append((name, no, raw, split_fields(raw)))
+            for no, (raw, fields) in enumerate(parse_records(content or "", DELIMITER)):
+                if no:                                           # the first record is the header
+                    rows.append((name, no, raw, fields))
         yield pd.DataFrame(rows, columns=["file_name", "record_no", "raw_record", "fields"])
 
 
