@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from velomart.operators import sinks
 from velomart.plans import cleaning, customers, dashboard, exploration, feed, mart, operations, quality
 from velomart.sources import feed as fd
 
@@ -337,5 +338,8 @@ def test_surrogate_keys_are_gap_free_and_stable(spark, root):
     assert list(old["customer_key"]) == list(range(1, len(old) + 1))
 
 
-def test_near_duplicate_blocks_report(spark, root):
-    assert quality.oversized_name_blocks(spark, root, max_rows=10 ** 6).count() == 0
+def test_large_blocks_of_names_are_reported_and_compared(spark, root, tmp_path):
+    pairs = quality.find_near_duplicates(spark, root, report_dir=str(tmp_path), limit=300)
+    report = {r.subcategory_id: (r.names, r.comparisons) for r in sinks.read_current(spark, str(tmp_path)).collect()}
+    assert report and all(n > 1 and c > 300 for n, c in report.values())
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, quality.find_near_duplicates(spark, root).collect()))

@@ -76,6 +76,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == expected
 
 
+def test_near_duplicates_of_short_random_and_long_names(spark):
+    rng = random.Random(2)
+    names = ["".join(rng.choices("abc", k=rng.randint(0, 7))) for _ in range(120)]
+    long = "".join(rng.choices("abcdefgh", k=500))
+    names += [long, long[:100] + long[101:], long[1:] + "x", "xyz" + long[:499], long[::-1]]
+    df = spark.createDataFrame([(i, n, 1) for i, n in enumerate(names)], "id int, name string, block int")
+    for most in (1, 2):
+        got = {(r.id_a, r.id_b): r.distance for r in quality.near_duplicates(df, "id", "name", "block", most).collect()}
+        near = {(i, j): _levenshtein(a, b) for (i, a), (j, b) in itertools.combinations(enumerate(names), 2) if abs(len(a) - len(b)) <= most}
+        assert got == {pair: d for pair, d in near.items() if d <= most}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 501).selectExpr("id AS node", "id AS key").unionByName(
         spark.range(2, 501).selectExpr("id AS node", "id - 1 AS key"))

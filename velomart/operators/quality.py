@@ -174,47 +174,54 @@ def iqr_outliers(df: DataFrame, value: str, by, k: float = 1.5) -> DataFrame:
     return j.withColumn("direction", direction).filter(F.col("direction").isNotNull())
 
 
-def deletion_variants(s: Column, max_deletions: int = 2) -> Column:
-    """Every string made from ``s`` by deleting at most two characters (code points).
+def _cuts(length: Column, pieces: int) -> list[tuple[Column, Column]]:
+    """Start and end of each of ``pieces`` parts of nearly equal size that a text of ``length`` is cut into."""
+    ends = [F.floor(length * i / pieces).cast("int") for i in range(pieces + 1)]
+    return list(zip(ends, ends[1:]))
+
+
+def _name_pieces(names: DataFrame, distance: int) -> DataFrame:
+    """The ``distance`` + 1 pieces of every name (b, n): its length, the piece's number and text."""
+    pieces = [F.struct(F.length("n").alias("length"), F.lit(i).alias("piece"), F.col("n").substr(start + 1, end - start).alias("part"))
+              for i, (start, end) in enumerate(_cuts(F.length("n"), distance + 1))]
+    return names.select("b", "n", F.inline(F.array(*pieces)))
 
-    Two strings within edit distance 2 always share one such variant, so joining on
-    variants finds every near pair without comparing all pairs.
-    """
-    if max_deletions not in (1, 2):
-        raise ValueError("max_deletions must be 1 or 2")
-    n = F.length(s)
 
-    def cut(i, j):
-        # i == 0: no first deletion; j == 0: no second deletion; else delete positions i < j
-        keep_i = F.when(i == 0, s).otherwise(F.concat(s.substr(F.lit(1), i - 1), s.substr(i + 1, n)))
-        return F.when(j == 0, keep_i).otherwise(
-            F.when(i == 0, F.concat(s.substr(F.lit(1), j - 1), s.substr(j + 1, n)))
-            .otherwise(F.concat(s.substr(F.lit(1), i - 1), s.substr(i + 1, j - i - 1), s.substr(j + 1, n))))
+def _name_probes(names: DataFrame, distance: int) -> DataFrame:
+    """For every name, the pieces that a name of equal or up to ``distance`` smaller length can share with it, at places up to ``distance`` away."""
+    probes = []
+    for shorter in range(distance + 1):
+        length = F.length("n") - shorter
+        for i, (start, end) in enumerate(_cuts(length, distance + 1)):
+            for shift in range(-distance, distance + 1):
+                inside = (length >= 0) & (start + shift >= 0) & (end + shift <= F.length("n"))
+                probes.append(F.when(inside, F.struct(length.alias("length"), F.lit(i).alias("piece"),
+                                                      F.col("n").substr(start + shift + 1, end - start).alias("part"))))
+    return names.select("b", "n", F.inline(F.array_distinct(F.array_compact(F.array(*probes)))))
 
-    if max_deletions == 1:
-        return F.transform(F.sequence(F.lit(0), n), lambda i: cut(i, F.lit(0)))
-    return F.flatten(F.transform(
-        F.sequence(F.lit(0), n),
-        lambda i: F.transform(F.filter(F.sequence(F.lit(0), n), lambda j: ((i == 0) & (j == 0)) | (j > i)),
-                              lambda j: cut(i, j))))
+
+def _names(df: DataFrame, text: str, block: str, *kept: Column) -> DataFrame:
+    return df.select(*kept, F.col(block).alias("b"), F.lower(squish(text)).alias("n")).filter(F.col("n").isNotNull())
 
 
 def near_duplicates(df: DataFrame, key: str, text: str, block: str, max_distance: int = 2) -> DataFrame:
     """Pairs in the same block whose normalised text is within ``max_distance`` edits (distance 0 counts).
 
-    Text is trimmed, white space collapsed and lower-cased before comparing.  Each different
-    name of a block is compared once: candidate pairs come from an equi-join on (block, deletion
-    variant), are verified with Levenshtein distance, and only then expanded to the rows that
+    Text is trimmed, white space collapsed and lower-cased before comparing.  Each different name of a block is
+    compared once.  Cut into one piece more than there may be edits, a name has a piece that no edit touches, and a near name holds
+    it at nearly the same place.  So names are joined on such pieces, a fixed number for each name however long it
+    is, verified by their edit distance, and only then expanded to the rows that
     have those names.  A NULL block is one block.  Each pair appears once, key_a < key_b.
     """
-    norm = df.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(block).alias("b"),
-                     F.lower(squish(text)).alias("n")).filter(F.col("n").isNotNull())
+    norm = _names(df, text, block, F.col(key).alias("k"), F.col(text).alias("t"))
     names = norm.select("b", "n").distinct()
-    variants = names.select("b", "n", F.explode(F.array_distinct(deletion_variants(F.col("n"), max_distance))).alias("v"))
-    a = variants.select(F.col("b").alias("block"), F.col("n").alias("na"), F.col("v").alias("va"))
-    b = variants.select(F.col("b").alias("bb"), F.col("n").alias("nb"), F.col("v").alias("vb"))
-    near = (a.join(b, a.block.eqNullSafe(b.bb) & (a.va == b.vb) & (F.col("na") < F.col("nb"))).select("block", "na", "nb").distinct()
-            .withColumn("distance", F.levenshtein("na", "nb")).filter(F.col("distance") <= max_distance))
+    a = _name_pieces(names, max_distance).select(F.col("b").alias("block"), F.col("n").alias("na"), "length", "piece", "part")
+    b = _name_probes(names, max_distance).select(F.col("b").alias("bb"), F.col("n").alias("nb"), F.col("length").alias("lb"),
+                                                 F.col("piece").alias("pb"), F.col("part").alias("tb"))
+    met = a.join(b, a.block.eqNullSafe(b.bb) & (a.length == b.lb) & (a.piece == b.pb) & (a.part == b.tb)
+                 & ((F.length("na") < F.length("nb")) | (F.col("na") < F.col("nb"))))
+    near = met.select("block", "na", "nb").distinct() \
+        .withColumn("distance", F.levenshtein("na", "nb", max_distance)).filter(F.col("distance") >= 0)
     same = names.select(F.col("b").alias("block"), F.col("n").alias("na"), F.col("n").alias("nb"), F.lit(0).alias("distance"))
     left = norm.select(F.col("b").alias("ba"), F.col("n").alias("name_a"), F.struct("k", "t").alias("x"))
     right = norm.select(F.col("b").alias("bb"), F.col("n").alias("name_b"), F.struct("k", "t").alias("y"))
@@ -227,11 +234,19 @@ def near_duplicates(df: DataFrame, key: str, text: str, block: str, max_distance
                         first["t"].alias(f"{text}_a"), second["t"].alias(f"{text}_b"), "distance")
 
 
-def block_sizes(df: DataFrame, block: str, max_rows: int) -> DataFrame:
-    """Blocks with more than ``max_rows`` members, largest first: where pairwise comparison would not fit."""
-    return (df.groupBy(block).agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") > max_rows)
-            .withColumn("pairs", F.col("rows") * (F.col("rows") - 1) / 2))
+def comparisons_per_block(df: DataFrame, text: str, block: str, max_distance: int = 2) -> DataFrame:
+    """How many different names each block has, and how many comparisons :func:`near_duplicates` makes among them at most.
+
+    Counted from the frequencies of the names' pieces, without comparing anything.
+    """
+    names = _names(df, text, block).distinct()
+    on = ["b", "length", "piece", "part"]
+    held = _name_pieces(names, max_distance).groupBy(*on).agg(F.count(F.lit(1)).alias("held"))
+    asked = _name_probes(names, max_distance).groupBy(*on).agg(F.count(F.lit(1)).alias("asked")).withColumnsRenamed({c: f"_{c}" for c in on})
+    met = held.join(asked, reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in on]))
+    cost = met.groupBy("b").agg(F.sum(F.col("held") * F.col("asked")).alias("comparisons")).withColumnRenamed("b", "_b")
+    sizes = names.groupBy("b").agg(F.count(F.lit(1)).alias("names"))
+    return sizes.join(cost, F.col("b").eqNullSafe(F.col("_b"))).select(F.col("b").alias(block), "names", "comparisons")
 
 
 def reconcile(source: DataFrame, target: DataFrame, table_name: str) -> DataFrame:
