@@ -174,30 +174,30 @@ def iqr_outliers(df: DataFrame, value: str, by, k: float = 1.5) -> DataFrame:
     return j.withColumn("direction", direction).filter(F.col("direction").isNotNull())
 
 
-def _cuts(length: Column, pieces: int) -> list[tuple[Column, Column]]:
-    """Start and end of each of ``pieces`` parts of nearly equal size that a text of ``length`` is cut into."""
-    ends = [F.floor(length * i / pieces).cast("int") for i in range(pieces + 1)]
-    return list(zip(ends, ends[1:]))
+def _piece(text: Column, length: Column, number: Column, pieces: int, shift: Column | int = 0) -> Column:
+    """(length, number, part): what ``text`` holds where a text of ``length``, cut into equal parts, has the part ``number``."""
+    start, end = (F.floor(length * (number + i) / pieces).cast("int") for i in (0, 1))
+    inside = (length >= 0) & (start + shift >= 0) & (end + shift <= F.length(text))
+    return F.when(inside, F.struct(length.alias("length"), number.alias("piece"), text.substr(start + shift + 1, end - start).alias("part")))
+
+
+def _numbers(first: int, last: int) -> Column:
+    return F.array(*map(F.lit, range(first, last + 1)))
 
 
 def _name_pieces(names: DataFrame, distance: int) -> DataFrame:
     """The ``distance`` + 1 pieces of every name (b, n): its length, the piece's number and text."""
-    pieces = [F.struct(F.length("n").alias("length"), F.lit(i).alias("piece"), F.col("n").substr(start + 1, end - start).alias("part"))
-              for i, (start, end) in enumerate(_cuts(F.length("n"), distance + 1))]
-    return names.select("b", "n", F.inline(F.array(*pieces)))
+    text = F.col("n")
+    return names.select("b", "n", F.inline(F.transform(_numbers(0, distance), lambda i: _piece(text, F.length(text), i, distance + 1))))
 
 
 def _name_probes(names: DataFrame, distance: int) -> DataFrame:
     """For every name, the pieces that a name of equal or up to ``distance`` smaller length can share with it, at places up to ``distance`` away."""
-    probes = []
-    for shorter in range(distance + 1):
-        length = F.length("n") - shorter
-        for i, (start, end) in enumerate(_cuts(length, distance + 1)):
-            for shift in range(-distance, distance + 1):
-                inside = (length >= 0) & (start + shift >= 0) & (end + shift <= F.length("n"))
-                probes.append(F.when(inside, F.struct(length.alias("length"), F.lit(i).alias("piece"),
-                                                      F.col("n").substr(start + shift + 1, end - start).alias("part"))))
-    return names.select("b", "n", F.inline(F.array_distinct(F.array_compact(F.array(*probes)))))
+    text = F.col("n")
+    probes = F.flatten(F.transform(_numbers(0, distance), lambda shorter: F.flatten(F.transform(
+        _numbers(0, distance), lambda i: F.transform(
+            _numbers(-distance, distance), lambda shift: _piece(text, F.length(text) - shorter, i, distance + 1, shift))))))
+    return names.select("b", "n", F.inline(F.array_distinct(F.array_compact(probes))))
 
 
 def _names(df: DataFrame, text: str, block: str, *kept: Column) -> DataFrame:
