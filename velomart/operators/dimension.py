@@ -117,6 +117,32 @@ def type2_history(events: DataFrame, key: str, at: str, tracked, valid_from: str
                           *tracked, (~F.col("_has_next")).alias(current))
 
 
+def spliceable_history(events: DataFrame, key: str, at: str, seq: str, tracked) -> DataFrame:
+    """Type 2 history that also keeps the events which start no version (``is_version`` false).
+
+    An event equal to the state before it becomes a version when a late one lands between them, so these events are
+    needed to splice in what arrives later.  ``events`` may be an earlier result of this function together with new ones (key, ``at``,
+    ``seq``, tracked): of events at one instant the highest ``seq`` counts, and giving events again changes nothing.
+    """
+    last = latest_per_key(events.select(key, at, seq, *tracked), [key, at], [seq])
+    versions = type2_history(last, key, at, tracked, valid_from="_from").select(F.col(key).alias("_key"), "_from", "valid_to", "is_current")
+    found = last.join(versions, (F.col(key) == F.col("_key")) & (F.col(at) == F.col("_from")), "left")
+    return found.select(key, at, "valid_to", *tracked, F.coalesce("is_current", F.lit(False)).alias("is_current"), seq,
+                        F.col("_key").isNotNull().alias("is_version"))
+
+
+def history_changes(before: DataFrame, after: DataFrame, key: str, at: str) -> DataFrame:
+    """Versions that were added, changed or removed between two type 2 histories: (key, at, action, the new values or the removed ones)."""
+    rest = [c for c in after.columns if c not in (key, at)]
+    old = before.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*rest).alias("_old"))
+    new = after.select(key, at, F.struct(*rest).alias("_new"))
+    both = new.join(old, (F.col(key) == F.col("_key")) & (F.col(at) == F.col("_at")), "full_outer")
+    action = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    shown = F.coalesce("_new", "_old")
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        F.coalesce(key, "_key").alias(key), F.coalesce(at, "_at").alias(at), action.alias("action"), *[shown[c].alias(c) for c in rest])
+
+
 def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, at: str,
                  valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Attach to each fact the version of its member valid at ``at`` (valid_to NULL = open-ended).

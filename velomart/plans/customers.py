@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from velomart.functions import email_key, month_start, phone_key
 from velomart.operators import dimension as dim
+from velomart.operators import partitions
 from velomart.operators.identity import connected_components, golden_records
 from velomart.operators.ranking import quantile_score
 from velomart.operators.sinks import publish_version, read_current
+from velomart.operators.upserts import read_state, upsert_buckets
 from velomart.plans.sales import current_headers, current_lines
-from velomart.session import work_dir
+from velomart.session import enable_checkpoints, work_dir
 from velomart.sources import RawTables
+from velomart.sources.schemas import columns_of
 
 TRACKED = ["territory_id", "email", "yearly_income"]
 AS_OF_DAY = "2025-06-30"          # recency is measured up to the end of the order history
@@ -24,10 +27,10 @@ def _snapshot(t: RawTables) -> DataFrame:
     return t.distinct("customer_account")
 
 
-def _changes_after_creation(t: RawTables) -> DataFrame:
-    """Feed rows of known customers dated after the account was created (exact repeats once)."""
+def _changes_after_creation(t: RawTables, upd: DataFrame | None = None) -> DataFrame:
+    """Feed rows (default: all, exact repeats once) of known customers dated after the account was created."""
     created = _snapshot(t).select("customer_id", "created_at")
-    upd = t.distinct("account_update")
+    upd = t.distinct("account_update") if upd is None else upd
     return (upd.join(created, "customer_id", "inner")
             .filter(F.col("changed_at") > F.col("created_at")).drop("created_at"))
 
@@ -73,6 +76,69 @@ FROM v
 """
 
 
+CUSTOMER_HISTORY_AS_OF_SQL = CUSTOMER_HISTORY_SQL.replace(
+    "SELECT DISTINCT * FROM account_update", "SELECT DISTINCT * FROM account_update WHERE received_at <= TIMESTAMP '{}'")
+
+HISTORY_SCHEMA = columns_of("customer_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, territory_id int, email string, "
+                            "yearly_income string, is_current boolean, seq bigint, is_version boolean")
+HISTORY_FIRST_CUTOFF = "2024-12-31 00:00:00"
+HISTORY_SECOND_CUTOFF = "2025-03-31 00:00:00"
+
+
+def splice_customer_history(spark, root: str, target: str, until: str, width: int = 1_000_000) -> None:
+    """Bring the stored customer history under ``target`` up to the changes received until ``until``.
+
+    Only changes received since the stored watermark are read from the feed, and only the ranges of ``width`` customer ids that they
+    touch are written; late changes land in their place.  The first run builds the history of all customers.
+    The new rows and the watermark are published together, so a stop at any point loses nothing, and a repeated run changes nothing.
+    """
+    t, state = RawTables(spark, root), partitions.published(spark, target)
+    received = F.col("received_at") <= F.lit(until).cast("timestamp_ntz")
+    if state:
+        received &= F.col("received_at") > F.lit(state.notes["until"]).cast("timestamp_ntz")
+    events = _changes_after_creation(t, t.account_update.filter(received)).select("customer_id", F.col("changed_at").alias("valid_from"), "seq", *TRACKED)
+    if state is None:
+        events = events.unionByName(_snapshot(t).select(
+            "customer_id", F.col("created_at").alias("valid_from"), F.lit(-1).cast("bigint").alias("seq"), *TRACKED))
+    elif until <= state.notes["until"]:
+        return
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA if f.name not in events.columns]
+    upsert_buckets(events.select("*", *absent).select(*HISTORY_SCHEMA.names), target, "customer_id",
+                   lambda rows: dim.spliceable_history(rows, "customer_id", "valid_from", "seq", TRACKED), width, until=until)
+
+
+def customer_history_changes(spark, target: str, since: str) -> DataFrame:
+    """Versions that the stored history gained, changed or lost since it reached the watermark ``since``."""
+    states = partitions.changed(partitions.published_with(spark, target, until=since), partitions.published(spark, target))
+    before, after = (read_state(spark, s, HISTORY_SCHEMA).filter("is_version").drop("seq", "is_version") for s in states)
+    return dim.history_changes(before, after, "customer_id", "valid_from")
+
+
+def refresh_customer_history(spark, root: str, target: str | None = None, first: str = HISTORY_FIRST_CUTOFF,
+                             second: str = HISTORY_SECOND_CUTOFF) -> DataFrame:
+    """Store the history as of the first cutoff, splice in what arrived up to the second, and report the versions that differ."""
+    enable_checkpoints(spark)
+    target = target or work_dir(spark, "customer_history_refresh")
+    splice_customer_history(spark, root, target, first)
+    splice_customer_history(spark, root, target, second)
+    return customer_history_changes(spark, target, first)
+
+
+REFRESH_CUSTOMER_HISTORY_SQL = """
+WITH old AS (FROM (""" + CUSTOMER_HISTORY_AS_OF_SQL.format(HISTORY_FIRST_CUTOFF) + """)),
+new AS (FROM (""" + CUSTOMER_HISTORY_AS_OF_SQL.format(HISTORY_SECOND_CUTOFF) + """))
+SELECT customer_id, valid_from, CASE WHEN o.is_current IS NULL THEN 'added' WHEN n.is_current IS NULL THEN 'removed' ELSE 'changed' END AS action,
+       CASE WHEN n.is_current IS NULL THEN o.valid_to ELSE n.valid_to END AS valid_to,
+       CASE WHEN n.is_current IS NULL THEN o.territory_id ELSE n.territory_id END AS territory_id,
+       CASE WHEN n.is_current IS NULL THEN o.email ELSE n.email END AS email,
+       CASE WHEN n.is_current IS NULL THEN o.yearly_income ELSE n.yearly_income END AS yearly_income,
+       coalesce(n.is_current, o.is_current) AS is_current
+FROM old o FULL JOIN new n USING (customer_id, valid_from)
+WHERE (o.is_current, o.valid_to, o.territory_id, o.email, o.yearly_income)
+      IS DISTINCT FROM (n.is_current, n.valid_to, n.territory_id, n.email, n.yearly_income)
+"""
+
+
 def customer_upsert_frame(t: RawTables) -> DataFrame:
     """Type 1 customer dimension: snapshot overwritten by each customer's latest change."""
     snap = _snapshot(t).select("customer_id", "account_number", "customer_type", *TRACKED,
