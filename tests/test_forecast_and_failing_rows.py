@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root
+from velomart.operators import sinks
 from velomart.operators.hierarchy import reachable_ancestors
 from velomart.plans import merchandising, quality
 from velomart.plans.dashboard import period_comparison
@@ -55,3 +56,9 @@ def test_teams_with_a_circle(spark):
     got = {tuple(r) for r in reachable_ancestors(nodes, parents, "id", "boss").collect()}
     circle = {(a, b) for a in (1, 2, 3) for b in (1, 2, 3)}
     assert got == circle | {(4, 1), (4, 2), (4, 3), (4, 4), (5, 5)}
+
+
+def test_source_assessment_writes_failing_records_of_every_rule(spark, root, tmp_path):
+    report = {r.rule: r.failed for r in quality.assess_source_quality(spark, root, failing_rows_dir=str(tmp_path)).collect()}
+    failing = sinks.read_current(spark, str(tmp_path)).groupBy("rule").agg(F.sum("failed_rows").alias("n")).collect()
+    assert {r.rule: r.n for r in failing} == {rule: n for rule, n in report.items() if n} and len(report) == 10

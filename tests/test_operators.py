@@ -253,12 +253,23 @@ def test_export_dataset_round_trips_csv_json_parquet(spark, tmp_path):
     out = dict(sinks.export_dataset(df, str(tmp_path / "ds"), formats=("parquet", "csv", "json")))
     assert out == {"parquet": 3, "csv": 3, "json": 3}
     csv_back = spark.read.options(**sinks.CSV_READ_OPTIONS).schema(df.schema).csv(
-        sinks.current_version(spark, str(tmp_path / "ds" / "csv")))
+        sinks.current_version(spark, str(tmp_path / "ds")) + "/csv")
     got = {r.id: (r.note, r.x) for r in csv_back.collect()}
     assert got[1][0] is None and got[2][0] == "" and got[3][0] == 'say "hi", then\nleave'
     assert got[1][1] == 0.1 + 0.2
 
 
+def test_export_stopped_between_formats_leaves_both_as_they_were(spark, tmp_path, monkeypatch):
+    from velomart.operators import sinks
+    base, checks = str(tmp_path / "ds"), iter([True, False])
+    sinks.export_dataset(spark.range(2), base)
+    before = sinks.current_version(spark, base)
+    monkeypatch.setattr(sinks, "same_rows", lambda a, b: next(checks))
+    with pytest.raises(ValueError):
+        sinks.export_dataset(spark.range(5), base)
+    assert sinks.current_version(spark, base) == before and spark.read.parquet(f"{before}/parquet").count() == 2
+
+
 def test_top_n_keeps_ties_and_adds_remainder(spark):
     from velomart.operators.ranking import top_n_with_ties
     rows = [("y1", "a", 5.0), ("y1", "b", 3.0), ("y1", "c", 3.0), ("y1", "d", 1.0), ("y1", "e", 0.5), ("y2", "a", 1.0)]

@@ -11,10 +11,11 @@ counted as a failure.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from velomart.functions import is_blank, squish
@@ -48,13 +49,15 @@ def union_all(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def evaluate_row_rules(df: DataFrame, rules: list[RowRule]) -> DataFrame:
-    """Evaluate several row rules over one table in a single aggregation."""
-    aggs = []
+def _rule_counts(rules: list[RowRule]) -> list[Column]:
+    counts = []
     for i, r in enumerate(rules):
         applies = r.applies if r.applies is not None else F.lit(True)
-        aggs += [F.count_if(applies).alias(f"c{i}"), F.count_if(applies & r.fails).alias(f"f{i}")]
-    one = df.agg(*aggs)
+        counts += [F.count_if(applies).alias(f"c{i}"), F.count_if(applies & r.fails).alias(f"f{i}")]
+    return counts
+
+
+def _summary_of_counts(one: DataFrame, rules: list[RowRule]) -> DataFrame:
     rows = [F.struct(F.lit(r.name).alias("rule"), F.lit(r.table).alias("table_name"),
                      F.lit(r.dimension).alias("dimension"), F.col(f"c{i}").alias("checked"),
                      F.col(f"f{i}").alias("failed"))
@@ -62,6 +65,26 @@ def evaluate_row_rules(df: DataFrame, rules: list[RowRule]) -> DataFrame:
     return summary(one.select(F.inline(F.array(*rows))))
 
 
+def evaluate_row_rules(df: DataFrame, rules: list[RowRule]) -> DataFrame:
+    """Evaluate several row rules over one table in a single aggregation."""
+    return _summary_of_counts(df.agg(*_rule_counts(rules)), rules)
+
+
+def observe_row_rules(df: DataFrame, rules: list[RowRule]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Evaluate row rules while ``df`` is written, without a scan of their own.
+
+    Returns ``df`` to be written, and a function that gives the summary once it was.  Write it without a shuffle in between:
+    Spark counts each task of the last stage once, but those of an earlier one again when a lost executor's work is repeated.
+    """
+    seen = Observation()
+
+    def result() -> DataFrame:
+        counts = seen.get
+        return _summary_of_counts(df.sparkSession.range(1).select(*[F.lit(n).alias(c) for c, n in counts.items()]), rules)
+
+    return df.observe(seen, *_rule_counts(rules)), result
+
+
 def failing_rows(df: DataFrame, rule: RowRule) -> DataFrame:
     """The rows a row rule counts as failed."""
     applies = rule.applies if rule.applies is not None else F.lit(True)

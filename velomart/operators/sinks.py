@@ -124,17 +124,18 @@ def write_tables(tables: dict[str, DataFrame], base: str, partition_by: dict[str
 
 
 def export_dataset(df: DataFrame, base: str, formats=("parquet", "csv")) -> list[tuple[str, int]]:
-    """Publish one dataset in each format under ``base/<format>``, read each back and compare.
+    """Publish one dataset in each format, read each back and compare.
 
-    Returns (format, rows written) pairs.  Formats are published only after all of them
-    read back right; otherwise it raises, and the earlier versions stay current.
+    Returns (format, rows written) pairs.  A version of the dataset is one folder with a sub-folder per format, so
+    one marker, written after all of them read back right, makes them current together.  Otherwise it raises, and the
+    earlier version stays current in every format.
     """
     spark = df.sparkSession
     data = df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df.cache()
-    results, paths = [], []
+    results, version = [], new_version_path(base)
     for fmt in formats:
-        opts = CSV_OPTIONS if fmt == "csv" else {}
-        path = write_version(data, f"{base}/{fmt}", fmt, opts)
+        path = f"{version}/{fmt}"
+        data.write.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {})).save(path)
         if fmt == "csv":
             back = spark.read.options(**CSV_READ_OPTIONS).schema(data.schema).csv(path)
         elif fmt == "json":
@@ -143,8 +144,6 @@ def export_dataset(df: DataFrame, base: str, formats=("parquet", "csv")) -> list
             back = spark.read.format(fmt).load(path)
         if not same_rows(data, back):
             raise ValueError(f"read-back of {path} differs from the dataset")
-        paths.append(path)
         results.append((fmt, back.count()))
-    for path in paths:
-        mark_published(spark, path)
+    mark_published(spark, version)
     return results
