@@ -1,6 +1,7 @@
 """Benchmark passages, shared passages and packing; all texts are made up for the test."""
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -140,3 +141,25 @@ def test_packed_documents(spark):
     assert b"".join(r["content"] for r in carried) == b"x" * 20_000
     unplaced = pack_documents(docs, F.lit(None), capacities=(16,)).collect()
     assert {(r["length"], r["sequence_id"]) for r in unplaced} == {(0, None)}
+
+
+def test_benchmark_code_in_indented_text_is_found_quickly(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(3, 8)))
+
+    def code(lines, gap="    "):
+        return "\n".join(f"{gap * rng.randint(1, 4)}{word()} = self.{word()}({word()}, {word()})" for _ in range(lines))
+
+    items = [code(12) for _ in range(100)]
+    docs = [code(300) + "\n" + "-" * 300 + "." * 200 for _ in range(60)]
+    docs[7] += "\n" + items[3].replace("    ", "\t\t") + "\n" + code(5)
+    docs[9] = "\u00e9  \n" + items[4].replace("self", "this", 2)
+    began = time.monotonic()
+    found = find_benchmark_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string"),
+                                    spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).filter("size(matches) > 0")
+    rows = {r.doc_id: r.matches for r in found.collect()}
+    assert time.monotonic() - began < 40
+    assert {d: [m["item"] for m in ms] for d, ms in rows.items()} == {7: [3], 9: [4]}
+    at = rows[7][0]
+    assert docs[7].encode()[at.start:at.end].decode().split() == items[3].split() and at.edits == 0
+    assert rows[9][0].edits in range(1, 9) and docs[9].encode()[:rows[9][0].end].decode().split()[1:] == items[4].replace("self", "this", 2).split()

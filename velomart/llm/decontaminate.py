@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.llm.texts import blocks
+from velomart.llm.texts import blocks, raw_bytes
 
 #: Characters (bytes) of a q-gram, and the share of an item's bytes that may be edited.
 Q, EDITS = 8, 0.1
@@ -18,6 +18,25 @@ ITEM_BLOCK, TEXT_BLOCK = 8_000_000, 1_000_000
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[9:14] = 32
+#: White space, punctuation and control characters, of which a run of the same counts as one.
+_RUNS = np.ones(256, bool)
+_RUNS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
+
+
+def simplify(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts as they are compared, with which of their bytes are kept, and the offsets of the texts among these.
+
+    A-Z become lower case, white space becomes spaces, and indentation, rules and dotted lines shrink to one character,
+    since such runs are alike everywhere and tell nothing about where a text comes from.
+    """
+    data, at = raw_bytes(column)
+    plain = _PLAIN[data]
+    kept = np.ones(len(plain), bool)
+    kept[1:] = (plain[1:] != plain[:-1]) | ~_RUNS[plain[1:]]
+    kept[at[:-1][at[:-1] < len(plain)]] = True
+    new = np.r_[0, np.cumsum(kept)][at]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(new.tobytes()), pa.py_buffer(plain[kept].tobytes())])
+    return texts, kept, at
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -54,8 +73,8 @@ class ItemIndex:
 
     def __init__(self, ids: list, texts: list[bytes]):
         self.ids = ids
-        self.items = [_PLAIN[np.frombuffer(t, np.uint8)] for t in texts]
-        size = np.array([len(t) for t in texts])
+        self.items = [np.frombuffer(t, np.uint8) for t in simplify(pa.array(texts, pa.binary()))[0].to_pylist()]
+        size = np.array([len(t) for t in self.items])
         self.size, self.edits = size, np.minimum(size * EDITS, np.maximum(0, (size - Q) // Q)).astype(int)
         self.width = np.maximum(8, self.edits)
         self.least = np.maximum(1, size + 1 - Q - Q * self.edits)
@@ -73,7 +92,7 @@ class ItemIndex:
         return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, item, start, end, edits) of the items within their edit budget in a block of texts.
+        """(text, item, start, end, edits) of the items within their edit budget in a block of simplified texts.
 
         An item within e edits shares all but Q*e of its q-grams with the text, on diagonals at
         most e apart; those lie in one of the overlapping bands counted here.  Bands with
@@ -81,8 +100,7 @@ class ItemIndex:
         """
         if len(data) < Q or not len(self.gram):
             return
-        plain = _PLAIN[data]
-        grams = _grams(plain)
+        grams = _grams(data)
         at = np.flatnonzero(self.seen[self._slot(grams)])
         known = np.searchsorted(self.gram, grams[at])
         known[known == len(self.gram)] = 0
@@ -106,7 +124,7 @@ class ItemIndex:
             low = (k & (1 << 24) - 1) * width - size - edits
             start = int(offsets[t]) + max(0, low)
             band = 2 * width + 2 * edits
-            region = plain[start:min(int(offsets[t + 1]), int(offsets[t]) + max(0, low + band + size + edits))]
+            region = data[start:min(int(offsets[t + 1]), int(offsets[t]) + max(0, low + band + size + edits))]
             exact = region.tobytes().find(self.items[i].tobytes())
             if exact >= 0:
                 cost, a, b = 0, exact, exact + size
@@ -145,9 +163,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
     """All rows and columns of ``docs`` and an array of the benchmark items that their texts contain.
 
     A match is (item, start, end, edits): a part of the text, in UTF-8 bytes, that a tenth of the item's
-    bytes or fewer turn into the item.  A-Z count as lower case and all white space as spaces.
+    bytes or fewer turn into the item.  A-Z count as lower case, all white space as spaces, and a run of one
+    white-space or punctuation character as one.  An existing column ``matches_col`` is replaced.
     The benchmark is searched for in blocks of bounded size, each over all documents.  NULL and empty
-    texts match nothing, and neither do items of under eight bytes.
+    texts match nothing, and neither do items of under eight such bytes.
     """
     kind = benchmark.schema[item_col].dataType.simpleString()
     match = f"array<struct<item:{kind},start:long,end:long,edits:long>>"
@@ -165,10 +184,12 @@ def _add_matches(docs: DataFrame, index: ItemIndex, text_col: str, matches_col:
     def search(batches):
         for batch in batches:
             found = batch.column(into).to_pylist()
-            for data, offsets, first, start in blocks(batch.column(text_at), TEXT_BLOCK, overlap):
+            texts, kept, at = simplify(batch.column(text_at))
+            for data, offsets, first, start in blocks(texts, TEXT_BLOCK, overlap):
                 for t, i, a, b, cost in shared.value.search(data, offsets):
                     if not start or a > 0:
-                        match = {"item": shared.value.ids[i], "start": a + start, "end": b + start, "edits": cost}
+                        place = np.flatnonzero(kept[at[first + t]:at[first + t + 1]])
+                        match = {"item": shared.value.ids[i], "start": int(place[a + start]), "end": int(place[b + start - 1]) + 1, "edits": cost}
                         if match not in found[first + t]:
                             found[first + t].append(match)
             columns = batch.columns
