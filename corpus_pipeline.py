@@ -20,8 +20,10 @@ from velomart.session import work_dir
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; those too far from all of them go."""
-    judged = identify_languages(docs, learn_languages(docs), docs.columns)
-    return judged.filter(~F.col("rejected")).select(*docs.columns)
+    names = docs.columns
+    numbered = docs.toDF(*(f"_{k}" for k in range(len(names))))           # so no name can clash with those of the prediction
+    judged = identify_languages(numbered, learn_languages(docs), numbered.columns, f"_{names.index('text')}")
+    return judged.filter(~F.col("rejected")).select(*numbered.columns).toDF(*names)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
