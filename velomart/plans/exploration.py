@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from velomart.operators import profile
+from velomart.operators.inclusion import column_inclusions
 from velomart.operators.quality import union_all
 from velomart.sources import RAW_TABLE_NAMES, RawTables
 
@@ -200,3 +201,13 @@ def frequent_products_approx(spark, root: str, min_share: float = 0.01) -> DataF
     """Products holding at least one percent of all stored order line rows."""
     t = RawTables(spark, root)
     return profile.heavy_hitters(t.order_line, "product_id", min_share)
+
+
+#: Tables whose columns are compared with each other.
+DATABASE = ("territory", "product_subcategory", "product", "sales_person", "quota_history", "currency_rate", "product_cost", "customer_account",
+            "account_update", "order_header", "order_line", "feed_file", "return_export", "refund_payment")
+
+
+def discover_relationships(spark, root: str) -> DataFrame:
+    """Every column of the database whose values nearly all occur in another column, as candidates for joins."""
+    return column_inclusions({name: spark.read.parquet(f"{root}/{name}.parquet") for name in DATABASE})

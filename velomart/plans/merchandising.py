@@ -112,3 +112,50 @@ SELECT product_a, product_b, orders_both, orders_both / n.n AS support, orders_b
        orders_both / sb.c AS confidence_ba, orders_both / sa.c * n.n / sb.c AS lift
 FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b CROSS JOIN n
 """
+
+
+def revenue_change_drivers(spark, root: str) -> DataFrame:
+    """Why a territory's yearly net revenue changed: more units, another mix of products, other prices, another range.
+
+    Products sold in both years are compared by units and net per unit; all others make up the range effect.
+    The four effects add up to the change.
+    """
+    lines = sales_lines(RawTables(spark, root), ("territory_id", "order_date", "status"),
+                        ("product_id", "order_qty", "unit_price", "unit_price_discount"))
+    sold = lines.groupBy("territory_id", "fiscal_year", "product_id").agg(F.sum("order_qty").alias("q"), F.sum("net").alias("r"))
+    # Each year's sales count as the later side of that year and as the earlier side of the next, so no join is needed.
+    sides = sold.select("territory_id", "product_id", F.inline(F.array(
+        F.struct(F.col("fiscal_year").alias("fiscal_year"), F.lit(0).cast("bigint").alias("q0"), F.lit(0.0).alias("r0"),
+                 F.col("q").alias("q1"), F.col("r").alias("r1"), F.lit(0).alias("earlier"), F.lit(1).alias("later")),
+        F.struct((F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("q").alias("q0"), F.col("r").alias("r0"),
+                 F.lit(0).cast("bigint").alias("q1"), F.lit(0.0).alias("r1"), F.lit(1).alias("earlier"), F.lit(0).alias("later")))))
+    products = sides.groupBy("territory_id", "fiscal_year", "product_id").agg(*(F.sum(c).alias(c) for c in ("q0", "r0", "q1", "r1", "earlier", "later")))
+    both = (F.col("q0") > 0) & (F.col("q1") > 0)
+
+    def continuing(value):
+        return F.coalesce(F.sum(F.when(both, value)), F.lit(0.0))
+
+    years = products.groupBy("territory_id", "fiscal_year").agg(
+        F.sum("r0").alias("prior_revenue"), F.sum("r1").alias("net_revenue"), F.sum("earlier").alias("earlier"), F.sum("later").alias("later"),
+        *(continuing(F.col(c)).alias(f"c{c}") for c in ("q0", "r0", "q1", "r1")),
+        continuing(F.col("q1") * F.try_divide("r0", "q0")).alias("at_old_prices"),
+        F.coalesce(F.sum(F.when(~both, F.col("r1") - F.col("r0"))), F.lit(0.0)).alias("range_effect"))
+    per_unit = F.coalesce(F.try_divide("cr0", "cq0"), F.lit(0.0))
+    return years.filter("earlier > 0 AND later > 0").select(
+        "territory_id", F.col("fiscal_year").cast("int").alias("fiscal_year"), "prior_revenue", "net_revenue",
+        ((F.col("cq1") - F.col("cq0")) * per_unit).alias("volume_effect"), (F.col("at_old_prices") - F.col("cq1") * per_unit).alias("mix_effect"),
+        (F.col("cr1") - F.col("at_old_prices")).alias("price_effect"), "range_effect")
+
+
+REVENUE_CHANGE_DRIVERS_SQL = SALES_LINES_SQL + """,
+p AS (SELECT territory_id, fy, product_id, sum(order_qty) AS q, sum(net) AS r FROM sl GROUP BY ALL),
+y AS (SELECT territory_id, fy, sum(r) AS r FROM p GROUP BY ALL),
+c AS (SELECT b.territory_id, b.fy, sum(a.q) AS q0, sum(a.r) AS r0, sum(b.q) AS q1, sum(b.r) AS r1, sum(b.q * a.r / a.q) AS s
+      FROM p a JOIN p b ON b.fy = a.fy + 1 AND b.territory_id IS NOT DISTINCT FROM a.territory_id AND b.product_id = a.product_id
+      WHERE a.q > 0 AND b.q > 0 GROUP BY ALL)
+SELECT b.territory_id, b.fy AS fiscal_year, a.r AS prior_revenue, b.r AS net_revenue, coalesce((q1 - q0) * r0 / q0, 0) AS volume_effect,
+       coalesce(s - q1 * r0 / q0, 0) AS mix_effect, coalesce(r1 - s, 0) AS price_effect,
+       (b.r - coalesce(r1, 0)) - (a.r - coalesce(r0, 0)) AS range_effect
+FROM y a JOIN y b ON b.fy = a.fy + 1 AND b.territory_id IS NOT DISTINCT FROM a.territory_id
+LEFT JOIN c ON c.fy = b.fy AND c.territory_id IS NOT DISTINCT FROM b.territory_id
+"""

@@ -76,3 +76,43 @@ SELECT t.region_group, sl.fy AS fiscal_year, sum(sl.net) AS net_revenue, count(D
 FROM sl LEFT JOIN territory t ON t.territory_id = sl.territory_id
 GROUP BY ALL
 """
+
+
+def rolling_activity(spark: SparkSession, base: str, first: str, last: str, months: int = 12, mart: Snapshot | None = None) -> DataFrame:
+    """Orders and active customers of the last ``months`` months, for every month from ``first`` to ``last``.
+
+    One row for the company and one for each territory that ever sold, zero where a window has no sales.  Each stored month takes part in
+    the windows that it belongs to, and customers who bought in several of its months or territories count once.
+    """
+    rows = partitions.read(spark, update_summary(spark, base, mart), SUMMARY_SCHEMA)
+    company = F.struct(F.lit("company").alias("scope"), F.lit(None).cast("int").alias("territory_id"))
+    territory = F.struct(F.lit("territory").alias("scope"), F.col("territory_id").alias("territory_id"))
+    ends = F.sequence(F.lit(0), F.lit(months - 1))
+    parts = rows.select(F.explode(F.array(company, territory)).alias("place"), "order_month", "orders", "customers") \
+        .select("place", "orders", "customers", F.explode(F.transform(ends, lambda k: F.add_months("order_month", k))).alias("month"))
+    sums = parts.groupBy("place", "month").agg(F.sum("orders").alias("orders"),
+                                               F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"))
+    span = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    places = spark.range(1).select(company.alias("_place")).unionByName(rows.select(territory.alias("_place")).distinct())
+    grid = places.select("_place", F.explode(span).alias("_month"))
+    found = grid.join(sums, F.col("_place").eqNullSafe(F.col("place")) & (F.col("_month") == F.col("month")), "left")
+    return found.select("_place.scope", "_place.territory_id", F.col("_month").alias("month"),
+                        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "active_customers")))
+
+
+def rolling_active_customers(spark, root: str, base: str | None = None, first: str = "2022-06-01", last: str = "2025-06-01") -> DataFrame:
+    """Customers active in the last twelve months, per month, territory and company, from the summary of the mart under ``base``."""
+    base = base or work_dir(spark, "sales_summary")
+    mart = partitions.published(spark, f"{base}/fact_sales") or build_mart(spark, root, base, require_valid=False)[0]
+    return rolling_activity(spark, base, first, last, mart=mart)
+
+
+#: With exact numbers of customers.
+ROLLING_ACTIVE_CUSTOMERS_SQL = SALES_LINES_SQL + """,
+m AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2022-06-01', DATE '2025-06-02', INTERVAL 1 MONTH)),
+p AS (SELECT 'company' AS scope, NULL::INTEGER AS territory_id UNION ALL SELECT DISTINCT 'territory', territory_id FROM sl)
+SELECT p.scope, p.territory_id, m.month, count(DISTINCT sl.order_id) AS orders, count(DISTINCT sl.customer_id) AS active_customers
+FROM p CROSS JOIN m LEFT JOIN sl ON sl.order_date >= m.month - INTERVAL 11 MONTH AND sl.order_date < m.month + INTERVAL 1 MONTH
+     AND (p.scope = 'company' OR p.territory_id IS NOT DISTINCT FROM sl.territory_id)
+GROUP BY ALL
+"""
