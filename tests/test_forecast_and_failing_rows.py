@@ -7,7 +7,7 @@ from velomart.operators import sinks
 from velomart.operators.hierarchy import reachable_ancestors
 from velomart.plans import merchandising, quality
 from velomart.plans.dashboard import period_comparison
-from velomart.plans.forecast import revenue_forecast, seasonal_factors
+from velomart.plans.forecast import customer_repurchase_forecast, repurchase_forecast, revenue_forecast, seasonal_factors
 from velomart.plans.sales import SALES_LINES_SQL
 
 
@@ -62,3 +62,16 @@ def test_source_assessment_writes_failing_records_of_every_rule(spark, root, tmp
     report = {r.rule: r.failed for r in quality.assess_source_quality(spark, root, failing_rows_dir=str(tmp_path)).collect()}
     failing = sinks.read_current(spark, str(tmp_path)).groupBy("rule").agg(F.sum("failed_rows").alias("n")).collect()
     assert {r.rule: r.n for r in failing} == {rule: n for rule, n in report.items() if n} and len(report) == 10
+
+
+def test_repurchase_forecast_beats_a_constant_and_ignores_the_future(spark):
+    for sf in ("sf0.001", "sf0.01"):
+        got = customer_repurchase_forecast(spark, data_root(sf)).toPandas()
+        assert not got.customer_id.duplicated().any() and got.probability.between(0, 1).all()
+        share = got.bought.mean()
+        assert ((got.probability - got.bought) ** 2).mean() <= 0.95 * share * (1 - share)
+    orders = spark.createDataFrame([(k % 9, f"202{k % 5}-0{k % 7 + 1}-15") for k in range(60)], "customer_id int, day string") \
+        .withColumn("day", F.col("day").cast("date"))
+    chances = [{r.customer_id: r.probability for r in repurchase_forecast(df, "2023-07-01").collect()} for df in (orders, orders.filter("day < '2023-07-01'"))]
+    assert chances[0] == chances[1] and chances[0]
+    assert repurchase_forecast(orders.limit(0), "2023-07-01").collect() == []

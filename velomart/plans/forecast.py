@@ -52,3 +52,45 @@ def revenue_forecast(spark, root: str, year: int = 2025) -> DataFrame:
     return grid.select("territory_id", "month",
                        F.greatest(F.lit(0.0), F.col("_level") * factors[F.col("month").cast("string")]).alias("forecast"),
                        F.coalesce(F.col("_net")[F.col("month")], F.lit(0.0)).alias("actual"))
+
+
+#: First day of the forecast year; the year before teaches how often customers like these came back.
+REPURCHASE_FROM = "2024-07-01"
+#: A rate counts as if so many more customers had bought as often as all do on average.
+PRIOR_CUSTOMERS = 20
+
+
+def repurchase_forecast(orders: DataFrame, start: str) -> DataFrame:
+    """(customer_id, probability, bought): the chance that a customer with orders before ``start`` buys in the year from then on.
+
+    Customers are alike when their last order is as many quarters ago and they have ordered as often.  The probability is the share
+    of such customers, a year earlier, who bought again within that year.  ``orders`` has one row per order (customer_id, day).
+    """
+    def standing(begin, tag: str) -> list:
+        day, before = F.col("day"), F.col("day") < begin
+        return [F.max(F.when(before, day)).alias(f"last_{tag}"), F.count_if(before).alias(f"n_{tag}"),
+                F.coalesce(F.bool_or((day >= begin) & (day < F.add_months(begin, 12))), F.lit(False)).alias(f"bought_{tag}")]
+
+    now = F.lit(start).cast("date")
+    earlier = F.add_months(now, -12)
+    customers = orders.groupBy("customer_id").agg(*standing(earlier, "then"), *standing(now, "now"))
+
+    def alike(begin, tag: str) -> list:
+        return [F.least(F.floor(F.months_between(begin, f"last_{tag}") / 3), F.lit(11)).alias("quarters"),
+                F.least(F.col(f"n_{tag}"), F.lit(6)).alias("times")]
+
+    taught = customers.filter("n_then > 0").select(*alike(earlier, "then"), F.col("bought_then").cast("double").alias("b"))
+    overall = taught.agg(F.avg("b")).first()[0]
+    overall = 0.5 if overall is None else overall
+    rates = taught.groupBy("quarters", "times").agg(
+        ((F.sum("b") + PRIOR_CUSTOMERS * overall) / (F.count(F.lit(1)) + PRIOR_CUSTOMERS)).alias("rate"))           # at most 72 rows
+    return customers.filter("n_now > 0").select("customer_id", "bought_now", *alike(now, "now")).join(rates, ["quarters", "times"], "left") \
+        .select("customer_id", F.coalesce("rate", F.lit(overall)).alias("probability"), F.col("bought_now").alias("bought"))
+
+
+def customer_repurchase_forecast(spark, root: str) -> DataFrame:
+    """The chance that each known customer buys again in the coming fiscal year, and whether they did."""
+    lines = sales_lines(RawTables(spark, root), ("customer_id", "order_date", "status"), ("order_qty",))
+    orders = lines.filter(F.col("customer_id").isNotNull()).groupBy("order_id").agg(
+        F.first("customer_id").alias("customer_id"), F.first(F.to_date("order_date")).alias("day"))
+    return repurchase_forecast(orders, REPURCHASE_FROM)
