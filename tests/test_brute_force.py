@@ -311,7 +311,7 @@ def test_refresh_replay_changes_nothing(spark, root, tmp_path):
     first = mart.refresh_sales_mart(spark, root, base)
     rows = {tuple(r) for r in first.collect()}
     again = mart.refresh_fact(spark, root, base, mart.REFRESH_FIRST_CUTOFF, mart.REFRESH_SECOND_CUTOFF)
-    assert {tuple(r) for r in again.select(*mart.FACT_COLUMNS).collect()} == rows
+    assert {tuple(r) for r in mart.read_fact(spark, again).select(*mart.FACT_COLUMNS).collect()} == rows
 
 
 def test_published_datasets_read_back(spark, root, tmp_path):
