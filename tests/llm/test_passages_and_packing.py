@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from velomart.llm.decontaminate import align, drop_contaminated, find_benchmark_passages
 from velomart.llm.packing import CAPACITIES, byte_tokens, pack, pack_documents
-from velomart.llm.passage_dedup import shared_passages
+from velomart.llm.passage_dedup import GAP, SEED, chains, shared_passages
 from velomart.llm.texts import blocks
 
 
@@ -115,6 +115,31 @@ def test_passages_with_a_fifth_of_their_words_replaced_are_found(spark):
     assert {(r["doc_id"], r["source"]) for r in rows} == {(k + 1, k) for k in range(0, 400, 2)}
 
 
+def test_best_chain_equals_comparison_of_all_predecessors():
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 40, 40, 40):
+        own, other = rng.integers(0, 60, n), rng.integers(0, 60, n)
+        best = np.full(n, float(SEED))
+        for i in np.argsort(own, kind="stable"):
+            for j in np.flatnonzero((own < own[i]) & (other < other[i])):
+                best[i] = max(best[i], SEED + best[j] - GAP * (own[i] - own[j] + other[i] - other[j]))
+        found = list(chains(own, other))
+        assert sorted(np.concatenate(found).tolist()) == list(range(n))
+        assert all((np.diff(own[c]) > 0).all() and (np.diff(other[c]) > 0).all() for c in found)
+        first = found[0]
+        gaps = own[first[-1]] - own[first[0]] + other[first[-1]] - other[first[0]]
+        assert np.isclose(SEED * len(first) - GAP * gaps, best.max())
+    assert list(chains(np.zeros(0, int), np.zeros(0, int))) == []
+
+
+def test_passages_of_rows_with_equal_ids_and_clashing_columns(spark):
+    rng = random.Random(12)
+    shared = [prose(rng, 60) for _ in range(2)]
+    rows = [(1, shared[0]), (2, f"{shared[0]} {prose(rng, 9)}"), (2, shared[1]), (2, shared[1]), (3, shared[1])]
+    docs = spark.createDataFrame([(k, t, 7, 8, "x") for k, t in rows], "doc_id int, text string, id int, start int, source string")
+    assert {(r["doc_id"], r["source"], r["words"]) for r in shared_passages(docs).collect()} == {(2, 1, 60), (3, 2, 60)}
+
+
 def test_packing_places_every_token_once(spark):
     rng = np.random.default_rng(1)
     lengths = np.r_[rng.integers(1, 3000, 400), rng.integers(1, 8193, 40)]
