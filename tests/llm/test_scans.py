@@ -5,10 +5,11 @@ import random
 import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from velomart.llm.language_id import identify_languages, learn_languages, training_sample
-from velomart.llm.license_scan import scan_licenses
+from velomart.llm.license_scan import RareWordIndex, Template, scan_licenses, templates_from
 from velomart.llm.secret_scan import find_secrets, high_entropy, redact, redact_secrets, scan_secrets
 from velomart.llm.url_filter import judge_urls
 
@@ -74,6 +75,74 @@ def test_url_rules(spark):
     assert "Python" not in judge_urls(pages.select(F.col("page_id"), "url"), ["page_id"])._jdf.queryExecution().toString()
 
 
+def test_rules_from_a_table_equal_trying_every_rule(spark):
+    rng = random.Random(11)
+    names = ["shop", "news", "cdn", "blog", "en", "fr", "it", "x"]
+    host = lambda: ".".join(rng.choices(names, k=rng.randint(1, 3)) + [rng.choice(["com", "net", "it"])])
+    path = lambda: "/" + "/".join(rng.choices(names, k=rng.randint(0, 3))) + rng.choice(["", "/"])
+    sites = [(rng.choice(["allow", "block"]), host() + rng.choice(["", "/", path()]), None, "") for _ in range(1500)]
+    patterns = [("block", None, r"/x/.*blog", "x"), ("allow", None, "cdn.*-", "cdn")]
+    urls = [f"https://{host()}{path()}" for _ in range(1200)] + ["http://cdn.org/a-b", "http://a.org/x/my.blog", "http://a.org/x/"]
+
+    def expected(url):
+        address = url.split("://")[1]
+        name, _, rest = address.partition("/")
+        fits = []
+        for verdict, site, _, _ in sites:
+            own, slash, start = site.partition("/")
+            if ("." + name).endswith("." + own) and (not slash or address[len(name):].startswith("/" + start)):
+                fits.append((len(site), site, verdict))
+        tried = [verdict for verdict, _, pattern, _ in patterns if re.search(pattern, address)]
+        return max(fits)[1:] if fits else (None, max(tried, default="allow"))
+
+    rules = spark.createDataFrame(sites + patterns, "verdict string, site string, pattern string, literals string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in judge_urls(pages, ["page_id"], rules=rules).collect()}
+    assert found == {k: expected(url) for k, url in enumerate(urls)}
+    assert judge_urls(pages, ["page_id"], rules=rules.limit(0)).filter("verdict = 'allow' AND rule IS NULL").count() == len(urls)
+    with pytest.raises(Exception, match="without a literal token"):
+        judge_urls(pages, ["page_id"], rules=spark.createDataFrame([("block", None, "a|b", "")], rules.schema)).collect()
+
+
+def test_licence_index_finds_every_match(spark):
+    rng = random.Random(12)
+    vocabulary = [f"w{k}" for k in range(60)]
+    weights = {w: rng.random() * 5 for w in vocabulary}
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(2, 40))) for _ in range(300)]
+    templates = tuple(Template(f"l{k}", t, (" ".join(t.split()[:2]),) if k % 3 else ()) for k, t in enumerate(texts))
+    index, found = RareWordIndex(templates, weights), 0
+    for _ in range(12):
+        words = []
+        for t in rng.sample(texts, 4):
+            words += [w if rng.random() < 0.8 else rng.choice(vocabulary) for w in t.split()] + rng.choices(vocabulary, k=5)
+        words = words[rng.randint(0, 3):]
+        expected = set()
+        for k, t in enumerate(templates):
+            own = t.text.split()
+            for start in range(1 - len(own), len(words)):
+                same = sum(weights[w] for i, w in enumerate(own) if 0 <= start + i < len(words) and words[start + i] == w)
+                there = " ".join(words[max(0, start):start + len(own)]) + " "
+                if same >= 0.7 * sum(weights[w] for w in own) and all(f" {p} " in " " + there for p in t.phrases):
+                    expected.add((k, max(0, start)))
+        assert {m[:2] for m in index.matches(words)} == expected
+        found += len(expected)
+    assert found > 20
+
+
+def test_whole_licences_from_a_table(spark):
+    rng = random.Random(13)
+    licences = [" ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(2000)) for _ in range(5)]
+    table = spark.createDataFrame([(f"licence-{k}", t, None) for k, t in enumerate(licences)] + [(None, "a b", None), ("x", "", ["a"]), ("y", None, None)],
+                                  "label string, text string, phrases array<string>")
+    notices = templates_from(table)
+    assert [t.label for t in notices] == [f"licence-{k}" for k in range(5)]
+    texts = ["int main() {} /* " + licences[2].upper().replace(" ", "\n * ", 900) + " */ " + "code " * 200_000, licences[3][:3000]]
+    docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)], "doc_id int, text string, labels string, n_words int")
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(docs, notices=notices).collect()} == {0: "licence-2", 1: ""}
+    with pytest.raises(ValueError):
+        templates_from(table, limit=100)
+
+
 def test_training_sample_is_bounded(spark):
     rows = spark.range(6000).selectExpr("if(id % 3 = 0, 'said by all', concat('words ', id)) AS text", "if(id % 2 = 0, 'xx', 'yy') AS lang")
     sample = [tuple(r) for r in training_sample(rows, "text", "lang", 100).collect()]

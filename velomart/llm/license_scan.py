@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from math import log
 
@@ -48,37 +49,64 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.encode().lower().decode()) if text else []
 
 
+def templates_from(table: DataFrame, limit: int = 64_000_000) -> tuple[Template, ...]:
+    """Notices from a table of ``label``, ``text`` (a notice or a whole licence) and ``phrases`` (array of strings, or NULL).
+
+    Texts are read as documents are, so punctuation and line breaks do not matter; rows without a label or without words are left
+    out.  Every task holds all templates, so a table of more than ``limit`` bytes of text is refused.
+    """
+    rows = table.filter("label IS NOT NULL AND text IS NOT NULL")
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    if size > limit:
+        raise ValueError(f"templates hold {size} bytes of text, more than {limit}")
+    found = (Template(label, " ".join(words_of(text)), tuple(" ".join(words_of(p)) for p in phrases or () if p))
+             for label, text, phrases in rows.select("label", "text", "phrases").collect())
+    return tuple(sorted({t for t in found if t.text}, key=lambda t: (t.label, t.text, t.phrases)))
+
+
 class RareWordIndex:
-    """Postings (template, position) of each template's rarest words, those with the highest IDF in the corpus."""
+    """Postings (template, position, weight) of each template's rarest words, those with the highest IDF in the corpus.
 
-    def __init__(self, templates: tuple[Template, ...], idf: dict[str, float], rare: int = 4):
-        self.templates = [(t, t.text.split(), [p.split() for p in t.phrases]) for t in templates]
-        self.idf, self.postings = idf, {}
-        for k, (t, words, _) in enumerate(self.templates):
-            ranked = sorted(range(len(words)), key=lambda i: (-idf.get(words[i], 0.0), i))
-            for i in ranked[:1 if t.exact else rare]:
-                self.postings.setdefault(words[i], []).append((k, i))
+    The words indexed carry at least half of a template's weight.  A place that holds the share ``least`` of all weight
+    must hold a part of theirs, so comparing only places with that part finds every match.
+    """
 
-    def matches(self, words: list[str], least: float = 0.7) -> list[tuple[int, int, float]]:
+    def __init__(self, templates: tuple[Template, ...], idf: dict[str, float], least: float = 0.7):
+        self.least, self.templates, self.postings = least, [], {}
+        for k, t in enumerate(templates):
+            words = t.text.split()
+            weights = [1e-9 + idf.get(w, 0.0) for w in words]
+            total, indexed = sum(weights), 0.0
+            for i in sorted(range(len(words)), key=lambda i: (-weights[i], i)):
+                self.postings.setdefault(words[i], []).append((k, i, weights[i]))
+                indexed += weights[i]
+                if t.exact or indexed >= total / 2:
+                    break
+            needed = 0.0 if t.exact else indexed - (1 - least) * total - 1e-6 * total
+            self.templates.append((t, words, [p.split() for p in t.phrases], weights, total, needed))
+
+    def matches(self, words: list[str]) -> list[tuple[int, int, float]]:
         """(template, first word, share of the template's IDF weight present there), by template and place.
 
-        Rare words that stand at the same distances as in a template point to one start;
-        the template is compared there once, and its mandatory phrases must stand within it.
+        Rare words that stand at the same distances as in a template point to one start.  Where
+        enough of them do, the template is compared, and its mandatory phrases must stand within it.
         """
-        starts = {(k, i - at) for i, w in enumerate(words) if w in self.postings for k, at in self.postings[w]}
+        starts: dict[tuple[int, int], float] = defaultdict(float)
+        for i, w in enumerate(words):
+            for k, at, weight in self.postings.get(w, ()):
+                starts[k, i - at] += weight
         found = []
-        for k, start in sorted(starts):
-            template, expected, phrases = self.templates[k]
+        for k, start in sorted(s for s, weight in starts.items() if weight >= self.templates[s[0]][-1]):
+            template, expected, phrases, weights, total, _ = self.templates[k]
             there = words[max(0, start):start + len(expected)]
             if template.exact:
                 if start >= 0 and there == expected:
                     found.append((k, start, 1.0))
                 continue
-            weights = [1e-9 + self.idf.get(w, 0.0) for w in expected]
-            same = sum(x for i, (w, x) in enumerate(zip(expected, weights))
-                       if 0 <= start + i < len(words) and words[start + i] == w)
-            if same >= least * sum(weights) and all(_holds(there, p) for p in phrases):
-                found.append((k, max(0, start), same / sum(weights)))
+            skipped = max(0, -start)
+            same = sum(x for w, e, x in zip(there, expected[skipped:], weights[skipped:]) if w == e)
+            if same >= self.least * total and all(_holds(there, p) for p in phrases):
+                found.append((k, max(0, start), same / total))
         return found
 
 
@@ -103,14 +131,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns the id, ``n_words``, ``n_base`` (places of the given phrases), ``first_word`` and ``last_word`` (their
     smallest and largest start, else NULL), ``base_labels``, ``labels`` (with those of the notices) and
     ``score``, the best match's share of its template (0 to 1).  Labels are distinct, sorted and
-    comma-joined.  NULL and empty texts have no words and no labels.
+    comma-joined.  NULL and empty texts have no words and no labels.  Notices may come from a table, see ``templates_from``.
     """
     templates = phrases + notices
-    index = RareWordIndex(templates, word_idf(docs, text_col, {w for t in templates for w in t.text.split()}))
+    index = docs.sparkSession.sparkContext.broadcast(
+        RareWordIndex(templates, word_idf(docs, text_col, {w for t in templates for w in t.text.split()})))
 
     def scan(text):
         words = words_of(text)
-        found = index.matches(words)
+        found = index.value.matches(words)
         base = [start for k, start, _ in found if k < len(phrases)]
         labels = [sorted({templates[k].label for k, _, _ in found if k < n}) for n in (len(phrases), len(templates))]
         return (len(words), len(base), min(base, default=None), max(base, default=None), *map(",".join, labels),
