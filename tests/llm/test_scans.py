@@ -150,6 +150,17 @@ def test_training_sample_is_bounded(spark):
     assert training_sample(rows, "text", "lang", 10_000).count() == 4002
 
 
+def test_many_languages_are_told_apart(spark):
+    rng = random.Random(14)
+    letters = {f"l{k:02}": rng.sample(string.ascii_lowercase, 9) for k in range(40)}
+    text = lambda own: " ".join("".join(rng.choices(own, k=5)) for _ in range(40))
+    rows = [(text(own), name, 0.5, "x") for name, own in letters.items() for _ in range(12)]
+    docs = spark.createDataFrame(rows, "text string, lang string, score double, label string")
+    model = learn_languages(docs, per_language=30, centroids=2)
+    assert set(model.languages) == set(letters) and model.centroids.shape[0] <= 80
+    assert sum(model.predict(text(own))[0] == name for name, own in letters.items()) >= 38
+
+
 def test_languages_held_out(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     model = learn_languages(docs.filter("doc_id % 3 != 0"), per_language=60)

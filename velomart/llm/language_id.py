@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.llm.texts import map_texts
+from velomart.session import enable_checkpoints
 
 #: Buckets that hashed n-grams fall into.
 BUCKETS = 1 << 13
@@ -89,32 +90,35 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str
                     centroids: int = 3, slack: float = 0.5) -> LanguageModel:
     """Learn centroids from about ``per_language`` different texts of each label.
 
-    The n-gram counts of this bounded sample come to the driver.  A text is rejected if its cosine with the nearest centroid is below
+    Each language's texts are clustered in a task of their own; the driver receives the document frequency of each bucket
+    and the centroids, ``centroids`` times 32 KB a language.  A text is rejected if its cosine with the nearest centroid is below
     ``slack`` times the smallest one of that centroid's own texts.  Rows without a label or without a letter teach nothing.
     """
-    def count(batches):
-        for batch in batches:
-            rows = [ngram_counts(t).astype(np.float32).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["label", "counts"])
-
-    sample = training_sample(labelled, text_col, label_col, per_language)
-    rows = sample.mapInArrow(count, "label string, counts binary").collect()
-    rows.sort(key=lambda r: (r["label"], bytes(r["counts"])))
-    if not rows:
-        return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), (), np.zeros(0))
-    labels = np.array([r["label"] for r in rows])
-    counts = np.array([np.frombuffer(r["counts"], np.float32) for r in rows])
-    idf = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
-    vectors = _weighted(counts, idf)
-    found, names, least = [], [], []
-    for label in np.unique(labels):
-        own = vectors[labels == label]
+    def present(batches):
+        for batch in filter(len, batches):
+            n = sum((ngram_counts(t) > 0).astype(np.int64) for t in batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, :BUCKETS]), pa.array(np.r_[len(batch), n])], names=["bucket", "n"])
+
+    def cluster(table):
+        rows = sorted(ngram_counts(t).astype(np.float32).tobytes() for t in table.column("text").to_pylist())
+        own = _weighted(np.array([np.frombuffer(r, np.float32) for r in rows]), idf)
         centers, nearest = _clusters(own, centroids)
-        for c in np.unique(nearest):
-            found.append(centers[c])
-            names.append(str(label))
-            least.append(slack * float((own[nearest == c] @ centers[c]).min()))
-    return LanguageModel(idf, np.array(found), tuple(names), np.array(least))
+        used = np.unique(nearest)
+        return pa.table({
+            "label": pa.array([table.column("label")[0].as_py()] * len(used), pa.string()), "part": pa.array(used, pa.int64()),
+            "centroid": pa.array([centers[c].astype(np.float32).tobytes() for c in used], pa.binary()),
+            "least": pa.array([slack * float((own[nearest == c] @ centers[c]).min()) for c in used], pa.float64())})
+
+    enable_checkpoints(labelled.sparkSession)
+    sample = training_sample(labelled, text_col, label_col, per_language).checkpoint()
+    seen = dict(map(tuple, sample.mapInArrow(present, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect()))
+    if not seen:
+        return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), (), np.zeros(0))
+    idf = (np.log((1 + seen[-1]) / (1 + np.array([seen[b] for b in range(BUCKETS)]))) + 0.1).astype(np.float32)
+    found = sample.groupBy("label").applyInArrow(cluster, "label string, part long, centroid binary, least double").collect()
+    found.sort(key=lambda r: (r["label"], r["part"]))
+    return LanguageModel(idf, np.array([np.frombuffer(r["centroid"], np.float32) for r in found]),
+                         tuple(r["label"] for r in found), np.array([r["least"] for r in found]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
