@@ -185,8 +185,9 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
             .withColumn("seed", splittable("seed")).join(repeated, "seed")
             .groupBy("hash", "size").agg(F.collect_set(F.col("run") + F.when(F.col("frequent"), _SPREAD).otherwise(0)).alias("runs")))
     copies = texts.groupBy("hash", "size").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
-    entering = (texts.join(runs.join(copies, ["hash", "size"]), ["hash", "size"])
-                .select(F.when(F.expr("id <=> first"), F.col("text")).alias("text"), "hash", "size", "runs"))
+    keyed = texts.withColumn("hash", splittable("hash"))                # a text with very many copies can be split in both joins
+    entering = (keyed.join(runs.join(copies, ["hash", "size"]).withColumn("hash", splittable("hash")), ["hash", "size"])
+                .select(F.when(F.expr("id <=> first"), F.col("text")).alias("text"), splittable("hash"), "size", "runs"))
 
     def suffixes(batches):
         for batch in batches:
@@ -202,7 +203,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
                         found.setdefault((piece, ahead, windows), []).append((key, size, start))
                 owners = [list(zip(*o)) for o in found.values()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p[a:a + 16] for p, a, _ in found], pa.binary()), pa.array([p for p, _, _ in found], pa.binary()),
+                    [pa.array([p[a:a + SEED] for p, a, _ in found], pa.binary()), pa.array([p for p, _, _ in found], pa.binary()),
                      pa.array([a for _, a, _ in found], pa.int32()), pa.array([w for _, _, w in found], pa.int32()),
                      *(pa.array([o[i] for o in owners], pa.list_(t)) for i, t in enumerate((pa.int64(), pa.int32(), pa.int64())))],
                     names=["token", "piece", "ahead", "windows", "hashes", "sizes", "starts"])
@@ -258,7 +259,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
              .repartitionByRange("token").sortWithinPartitions("token")
              .mapInArrow(sort_suffixes, "hash long, size int, span long").unionByName(counted)
              .groupBy("hash", "size").agg(F.collect_set("span").alias("spans")))
-    judged = copies.filter("copies > 1").join(spans, ["hash", "size"], "full").select("hash", "size", "copies", "spans")
+    judged = copies.filter("copies > 1").join(spans, ["hash", "size"], "full").select(splittable("hash"), "size", "copies", "spans")
 
     def cut(batches):
         for batch in batches:
@@ -282,7 +283,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
                 names=[id_col, "kept", "n_bytes", "n_removed", "n_spans"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (texts.join(judged, ["hash", "size"], "left").select("id", "text", "copies", "spans")
+    return (keyed.join(judged, ["hash", "size"], "left").select("id", "text", "copies", "spans")
             .mapInArrow(cut, f"`{id_col}` {kind}, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
