@@ -2,7 +2,7 @@
 
 import pytest
 
-from velomart.plans import cleaning, dashboard, exploration, merchandising, operations, quality
+from velomart.plans import cleaning, dashboard, exploration, merchandising, operations, quality, sales
 
 PURE_JVM = {
     "revenue_by_territory_fiscal_year": dashboard.revenue_by_territory_fiscal_year,
@@ -54,3 +54,14 @@ def test_flagship_scans_only_needed_columns_and_pushes_filters(spark, root):
 def test_order_lines_are_scanned_once(spark, root, query):
     scans = [line for line in _plan(query(spark, root)).split("\n") if "FileScan parquet" in line and "order_line" in line]
     assert len(scans) == 1
+
+
+def test_partitions_of_current_lines_follow_the_number_of_lines(spark, monkeypatch):
+    header = spark.createDataFrame([(k, r, 5, r) for k in range(50) for r in (1, 2)], "order_id long, revision int, status int, customer_id int")
+    lines = spark.createDataFrame([(10 * k + n, k, r) for k in range(50) for r in (1, 2) for n in range(3)] * 2,
+                                  "line_id long, order_id long, revision int")
+    few = sales.current_lines(header, lines, ("status", "customer_id"), ())
+    monkeypatch.setattr(sales, "LINES_PER_PARTITION", 20)
+    many = sales.current_lines(header, lines, ("status", "customer_id"), ())
+    assert many.rdd.getNumPartitions() == 600 // 20
+    assert sorted(many.collect()) == sorted(few.collect()) and many.count() == 150

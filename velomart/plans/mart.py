@@ -302,7 +302,7 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, u
                     .unionByName(t.order_line.filter((F.col("extracted_at") > lo) & upto).select("order_id"))
                     .distinct())
     header = t.order_header.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
-    line = t.order_line.filter(upto).join(batch_orders, "order_id", "left_semi")
+    line = t.order_line.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
     recomputed = fact_lines(header, line).checkpoint(eager=True)
     # Months the affected orders occupied at the last watermark (from their headers, not by
     # scanning the fact) and the months they occupy now: the only partitions to rewrite.

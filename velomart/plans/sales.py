@@ -8,6 +8,7 @@ Shuffle plan: headers are shuffled once on ``order_id`` to pick the latest revis
 lines are shuffled once on ``order_id`` to meet them (reusing the headers' partitioning),
 and exact repeated lines are then dropped inside that same partitioning
 (``dropDuplicates`` on a superset of the join key needs no further exchange).
+The number of partitions follows the number of lines, so a task's memory does not grow with the tables.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from velomart.functions import fiscal_year, net_amount
 
 NOT_SALES_STATUS = (4, 6)   # rejected, cancelled
+LINES_PER_PARTITION = 200_000   # a line takes up to 1 KB while its partition is sorted, joined and freed of copies
 
 HEADER_COLUMNS = ("order_id", "revision", "customer_id", "sales_person_id", "territory_id",
                   "online_order", "status", "order_date", "currency_code")
@@ -40,10 +42,14 @@ def current_lines(header: DataFrame, line: DataFrame, header_columns=HEADER_COLU
     With ``sales_only`` the versions whose status is rejected or cancelled are left out.
     Exact repeated lines count once.  Adds ``net`` (order_qty * unit_price * (1 - discount)).
     """
-    cur = current_headers(header, header_columns)
+    lines = line.select(*dict.fromkeys(["order_id", "revision", "line_id", *line_columns]))
+    header = header.select(*dict.fromkeys(["order_id", "revision", *header_columns]))
+    partitions = line.count() // LINES_PER_PARTITION
+    if partitions > 1:      # fewer lines are left to adaptive execution
+        header, lines = header.repartition(partitions, "order_id"), lines.repartition(partitions, "order_id")
+    cur = current_headers(header)
     if sales_only:
         cur = cur.filter(~F.col("status").isin(*NOT_SALES_STATUS))
-    lines = line.select(*dict.fromkeys(["order_id", "revision", "line_id", *line_columns]))
     cur = cur.withColumnRenamed("revision", "_current_revision")
     # Shuffle on order_id alone: the headers are already hash-partitioned by order_id (the
     # window above), so only the lines move.  The revision check stays a per-pair
