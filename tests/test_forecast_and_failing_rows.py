@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root
+from velomart.operators import quality as checks
 from velomart.operators import sinks
 from velomart.operators.hierarchy import reachable_ancestors
 from velomart.plans import merchandising, quality
@@ -42,6 +43,22 @@ def test_failing_records_add_up_to_the_scorecard(spark, root, duck):
         WHERE ship_date < order_date GROUP BY 1""").df())
 
 
+def test_partitions_of_key_checks_follow_the_number_of_rows(spark, monkeypatch):
+    lines = spark.createDataFrame([(k % 90 or None, k % 70 or None) for k in range(200)], "line int, header int")
+    headers = spark.createDataFrame([(k,) for k in range(60)] * 2, "id int")
+
+    def found():
+        return (checks.repeated_keys(lines, "repeat", "lines", ["line"]),
+                checks.orphan_records(lines, "header", headers, "id", "lost", "lines", ["line"]))
+
+    few = [sorted(map(str, df.collect())) for df in found()]
+    monkeypatch.setattr(checks, "ROWS_PER_PARTITION", 10)
+    repeated, lost = found()
+    assert repeated.rdd.getNumPartitions() == 200 // 10
+    assert checks.orphans(lines.hint("merge"), "header", headers, "id").rdd.getNumPartitions() == 200 // 10
+    assert [sorted(map(str, df.collect())) for df in (repeated, lost)] == few and all(few)
+
+
 def test_return_rate_counts_each_line_once(spark, root, duck):
     got = merchandising.product_return_rate(spark, root).toPandas()
     sold = duck.sql(SALES_LINES_SQL + "SELECT product_id, fy AS fiscal_year, sum(order_qty)::BIGINT AS units_sold FROM sl GROUP BY ALL").df()
