@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from velomart.operators import partitions
+from velomart.operators import partitions, quality
 from velomart.plans import mart, star
 from velomart.sources import RAW_TABLES, RawTables
 
@@ -98,3 +99,19 @@ def test_empty_fact_gives_a_report(spark, tmp_path):
          "net_vs_source"], True)
     assert mart.date_dimension(spark, root).collect() == []
     assert mart.build_sales_mart(spark, root, str(tmp_path / "mart")).collect() == []
+
+
+def _largest_exchange(df, column):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return max(map(int, re.findall(rf"hashpartitioning\({column}#\d+L?, (\d+)\)", plan)))
+
+
+def test_partitions_of_a_validation_follow_the_number_of_lines(spark, tmp_path, monkeypatch):
+    day = _ts(2024, 1, 10)
+    root = str(tmp_path / "tables")
+    _write_tables(spark, root, [_header(k, 1, day, day) for k in range(20)], [_line(k, k // 5, 1, 2, day) for k in range(100)])
+    few = mart.validate_mart(spark, root).collect()
+    monkeypatch.setattr(quality, "ROWS_PER_PARTITION", 2)
+    many = mart.validate_mart(spark, root)
+    assert _largest_exchange(many, "line_id") == 100 // 2
+    assert many.collect() == few and all(r.passed for r in few)

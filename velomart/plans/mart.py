@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from velomart.functions import month_start, net_amount, to_day
 from velomart.operators import dimension as dim
 from velomart.operators import partitions, sinks
+from velomart.operators import quality as q
 from velomart.operators.partitions import Snapshot
 from velomart.plans import dashboard
 from velomart.plans.customers import customer_upsert_frame
@@ -121,6 +122,11 @@ def build_dimensions(t: RawTables, header: DataFrame, existing: dict[str, DataFr
     }
 
 
+def _to_meet(keys: DataFrame, rows: int, key: str) -> DataFrame:
+    """Keys to join ``rows`` rows with: many are dealt into partitions that follow those rows, few are left to a broadcast."""
+    return q.dealt(keys, rows if keys.count() > q.ROWS_PER_PARTITION else 0, key)
+
+
 def key_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Attach surrogate keys; a business key without a dimension member gets the unknown key, rows are kept."""
     out = fact
@@ -143,12 +149,15 @@ def current_source_lines(t: RawTables) -> DataFrame:
                          sales_only=False)
 
 
-def validate_fact(fact: DataFrame, t: RawTables, of_orders: DataFrame | None = None) -> DataFrame:
+def validate_fact(fact: DataFrame, t: RawTables, of_orders: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """Grain, unknown-member shares and totals of a fact against the source.
 
     With ``of_orders``, the source holds these orders only, and the totals compared are theirs.
     The fact is read once.  Totals are sums of decimals, which do not depend on the order of the rows.
+    Lines are counted in partitions that follow their number; ``rows`` is about that of the fact, counted if not given.
     """
+    rows = fact.count() if rows is None else rows
+
     def total(column):
         return F.coalesce(F.sum(F.round(column, 4).cast("decimal(38,4)")), F.lit(0))
 
@@ -158,12 +167,12 @@ def validate_fact(fact: DataFrame, t: RawTables, of_orders: DataFrame | None = N
     else:
         matched = matched.join(of_orders.withColumn("compared", F.lit(True)), "order_id", "left")
     for name, parent in (("customer", t.customer_account), ("product", t.product), ("territory", t.territory)):
-        keys = parent.select(f"{name}_id").distinct().withColumn(f"has_{name}", F.lit(True))
+        keys = _to_meet(parent.select(f"{name}_id"), rows, f"{name}_id").distinct().withColumn(f"has_{name}", F.lit(True))
         matched = matched.join(keys, f"{name}_id", "left")
         names.append(name)
-    stored = matched.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_id").alias("lines"), F.count_if("compared").alias("compared"),
+    stored = q.dealt(matched, rows, "line_id").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_id").alias("lines"), F.count_if("compared").alias("compared"),
                          total(F.when(F.col("compared"), F.col("net_amount"))).alias("net"), *(F.count_if(F.col(f"has_{n}").isNull()).alias(n) for n in names))
-    source = current_source_lines(t).agg(F.count_distinct("line_id").alias("source_lines"), total("net").alias("source_net"))
+    source = q.dealt(current_source_lines(t).select("line_id", "net"), t.order_line.count(), "line_id").agg(F.count_distinct("line_id").alias("source_lines"), total("net").alias("source_net"))
     both = stored.join(source, F.lit(True))                                       # one row each
 
     def check(name: str, value, most: float = 0.0):
@@ -180,7 +189,7 @@ def validate_fact(fact: DataFrame, t: RawTables, of_orders: DataFrame | None = N
 def validate_mart(spark, root: str) -> DataFrame:
     """Validation report of the mart built from the raw extracts."""
     t = RawTables(spark, root)
-    return validate_fact(fact_lines(t.order_header, t.order_line), t)
+    return validate_fact(fact_lines(t.order_header, t.order_line), t, rows=t.order_line.count())
 
 
 class MartValidationError(RuntimeError):
