@@ -115,3 +115,17 @@ def test_partitions_of_a_validation_follow_the_number_of_lines(spark, tmp_path,
     many = mart.validate_mart(spark, root)
     assert _largest_exchange(many, "line_id") == 100 // 2
     assert many.collect() == few and all(r.passed for r in few)
+
+
+def test_partitions_of_keyed_lines_follow_their_number(spark, monkeypatch):
+    fact = spark.createDataFrame([(k % 12, 1, 1, 1, dt.date(2024, 1, 10)) for k in range(100)],
+                                 "customer_id long, product_id int, territory_id int, sales_person_id int, order_date date")
+    dims = {name: spark.createDataFrame([(k, k + 100) for k in range(10)], f"{name}_id long, {name}_key long")
+            for name in ("customer", "product", "territory", "sales_person")}
+    dims["date"] = spark.createDataFrame([(dt.date(2024, 1, 10), 20240110)], "date date, date_key int")
+    few = sorted(mart.key_fact(fact, dims, 100).collect())
+    monkeypatch.setattr(quality, "ROWS_PER_PARTITION", 2)
+    dims["customer"] = dims["customer"].hint("merge")
+    many = mart.key_fact(fact, dims, 100)
+    assert _largest_exchange(many, "customer_id") == 100 // 2
+    assert sorted(many.collect()) == few and sum(r.customer_key == mart.UNKNOWN_KEY for r in few) == 16

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from velomart.functions import email_key, month_start, phone_key
 from velomart.operators import dimension as dim
 from velomart.operators import partitions
+from velomart.operators import quality as q
 from velomart.operators.identity import connected_components, golden_records
 from velomart.operators.ranking import quantile_score
 from velomart.operators.sinks import publish_version, read_current
@@ -15,6 +16,7 @@ from velomart.operators.upserts import read_state, upsert_buckets
 from velomart.plans.sales import current_headers, current_lines
 from velomart.session import enable_checkpoints, work_dir
 from velomart.sources import RawTables
+from velomart.sources.tables import dedupe
 from velomart.sources.schemas import columns_of
 
 TRACKED = ["territory_id", "email", "yearly_income"]
@@ -140,11 +142,15 @@ WHERE (o.is_current, o.valid_to, o.territory_id, o.email, o.yearly_income)
 
 
 def customer_upsert_frame(t: RawTables) -> DataFrame:
-    """Type 1 customer dimension: snapshot overwritten by each customer's latest change."""
-    snap = _snapshot(t).select("customer_id", "account_number", "customer_type", *TRACKED,
-                               F.col("modified_at").alias("updated_at"))
-    created = _snapshot(t).select("customer_id", "created_at")
-    upd = t.distinct("account_update").join(created, "customer_id", "left")
+    """Type 1 customer dimension: snapshot overwritten by each customer's latest change.
+
+    Both tables are dealt into partitions that follow the rows of the two, so a task's memory does not grow with them.
+    """
+    rows = t.customer_account.count() + t.account_update.count()
+    accounts = dedupe(q.dealt(t.customer_account, rows, "customer_id"), "customer_account")
+    snap = accounts.select("customer_id", "account_number", "customer_type", *TRACKED, F.col("modified_at").alias("updated_at"))
+    created = accounts.select("customer_id", "created_at")
+    upd = dedupe(q.dealt(t.account_update, rows, "update_id"), "account_update").join(created, "customer_id", "left")
     relevant = upd.filter(F.col("created_at").isNull() | (F.col("changed_at") > F.col("created_at")))
     return dim.type1_upsert(snap, relevant, "customer_id", ["changed_at", "seq"], TRACKED, "updated_at")
 

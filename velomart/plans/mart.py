@@ -127,13 +127,17 @@ def _to_meet(keys: DataFrame, rows: int, key: str) -> DataFrame:
     return q.dealt(keys, rows if keys.count() > q.ROWS_PER_PARTITION else 0, key)
 
 
-def key_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Attach surrogate keys; a business key without a dimension member gets the unknown key, rows are kept."""
+def key_fact(fact: DataFrame, dims: dict[str, DataFrame], rows: int = 0) -> DataFrame:
+    """Attach surrogate keys; a business key without a dimension member gets the unknown key, rows are kept.
+
+    ``rows`` says about how many rows the fact has, so that a large one is joined in more partitions.
+    """
     out = fact
     for name, business, key in [("customer", "customer_id", "customer_key"), ("product", "product_id", "product_key"),
                                 ("territory", "territory_id", "territory_key"),
                                 ("sales_person", "sales_person_id", "sales_person_key")]:
         d = dims[name].filter(F.col(key) != UNKNOWN_KEY).select(F.col(business).alias(f"_{business}"), key)
+        d = _to_meet(d, rows, f"_{business}")
         out = (out.join(d, out[business] == d[f"_{business}"], "left").drop(f"_{business}")
                .withColumn(key, F.coalesce(F.col(key), F.lit(UNKNOWN_KEY)).cast("long")))
     dates = dims["date"].filter(F.col("date_key") != UNKNOWN_KEY).select(F.col("date").alias("_d"), "date_key")
@@ -214,10 +218,10 @@ def read_dimension(spark: SparkSession, state: Snapshot, name: str) -> DataFrame
     return spark.read.parquet(state.notes[name])
 
 
-def _stage(spark, base: str, before: Snapshot, fact: DataFrame, dims: dict[str, DataFrame], months, watermark: str | None) -> Snapshot:
+def _stage(spark, base: str, before: Snapshot, fact: DataFrame, dims: dict[str, DataFrame], months, watermark: str | None, rows: int) -> Snapshot:
     """Write dimensions and the fact's rows of ``months`` (None: all) beside the published ones."""
     paths = {name: sinks.write_version(d, f"{base}/dims/{name}") for name, d in dims.items()}
-    keyed = key_fact(fact, {name: spark.read.parquet(path) for name, path in paths.items()})
+    keyed = key_fact(fact, {name: spark.read.parquet(path) for name, path in paths.items()}, rows)
     # Large months are split and small ones share tasks, so the number of files follows the size of the data.
     balanced = spark.sql("SELECT /*+ REBALANCE(order_month) */ * FROM {keyed}", keyed=keyed)
     return partitions.stage(balanced.select(*STORED_SCHEMA.names), before, "order_month", months, watermark=watermark, **paths)
@@ -246,7 +250,7 @@ def build_mart(spark: SparkSession, root: str, base: str, header: DataFrame | No
     before = partitions.published(spark, f"{base}/fact_sales")
     existing = {name: read_dimension(spark, before, name) for name in DIMENSIONS} if before else None
     state = _stage(spark, base, before or Snapshot(f"{base}/fact_sales"), fact_lines(header, line),
-                   build_dimensions(t, header, existing), None, watermark)
+                   build_dimensions(t, header, existing), None, watermark, line.count())
     report = validate_fact(read_fact(spark, state), _SourceView(t, header, line)).checkpoint(eager=True)
     _publish_if_valid(spark, state, report, require_valid)
     return state, report
@@ -324,7 +328,7 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, u
             .join(batch_orders, "order_id", "left_anti").select(*FACT_COLUMNS))
     existing = {name: read_dimension(spark, before, name) for name in DIMENSIONS}
     state = _stage(spark, base, before, kept.unionByName(recomputed), build_dimensions(t, t.order_header.filter(upto), existing),
-                   months, max(until, stored_until or until))
+                   months, max(until, stored_until or until), t.order_line.count())
     staged = read_fact(spark, state).filter(touched)
     report = validate_fact(staged, _SourceView(t, header, line), of_orders=batch_orders).checkpoint(eager=True)
     _publish_if_valid(spark, state, report, require_valid)
