@@ -311,9 +311,10 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, u
         raise ValueError(f"the mart holds rows up to {stored_until}; a batch after {after} would skip some")
     lo, hi = _ts(after), _ts(until)
     upto = F.col("extracted_at") <= hi
-    batch_orders = (t.order_header.filter((F.col("extracted_at") > lo) & upto).select("order_id")
-                    .unionByName(t.order_line.filter((F.col("extracted_at") > lo) & upto).select("order_id"))
-                    .distinct())
+    rows = t.order_line.count()
+    batch_orders = q.dealt(t.order_header.filter((F.col("extracted_at") > lo) & upto).select("order_id")
+                           .unionByName(t.order_line.filter((F.col("extracted_at") > lo) & upto).select("order_id")),
+                           rows, "order_id").distinct()
     header = t.order_header.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
     line = t.order_line.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
     recomputed = fact_lines(header, line).checkpoint(eager=True)
@@ -328,7 +329,7 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, u
             .join(batch_orders, "order_id", "left_anti").select(*FACT_COLUMNS))
     existing = {name: read_dimension(spark, before, name) for name in DIMENSIONS}
     state = _stage(spark, base, before, kept.unionByName(recomputed), build_dimensions(t, t.order_header.filter(upto), existing),
-                   months, max(until, stored_until or until), t.order_line.count())
+                   months, max(until, stored_until or until), rows)
     staged = read_fact(spark, state).filter(touched)
     report = validate_fact(staged, _SourceView(t, header, line), of_orders=batch_orders).checkpoint(eager=True)
     _publish_if_valid(spark, state, report, require_valid)
