@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velomart.operators import partitions, quality
-from velomart.plans import mart, star
+from velomart.plans import customers, mart, star
 from velomart.sources import RAW_TABLES, RawTables
 
 
@@ -129,3 +129,14 @@ def test_partitions_of_keyed_lines_follow_their_number(spark, monkeypatch):
     many = mart.key_fact(fact, dims, 100)
     assert _largest_exchange(many, "customer_id") == 100 // 2
     assert sorted(many.collect()) == few and sum(r.customer_key == mart.UNKNOWN_KEY for r in few) == 16
+
+
+def test_partitions_of_cohorts_follow_the_number_of_lines(spark, tmp_path, monkeypatch):
+    day = _ts(2024, 1, 10)
+    root = str(tmp_path / "tables")
+    _write_tables(spark, root, [_header(k, 1, day, day) for k in range(20)], [_line(k, k // 5, 1, 2, day) for k in range(100)])
+    few = sorted(customers.cohort_lifetime_value(spark, root).collect())
+    monkeypatch.setattr(quality, "ROWS_PER_PARTITION", 2)
+    many = customers.cohort_lifetime_value(spark, root)
+    assert _largest_exchange(many, "customer_id") == 100 // 2
+    assert sorted(many.collect()) == few and few[0].net_revenue == 2000.0

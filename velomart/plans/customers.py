@@ -324,7 +324,8 @@ def cohort_lifetime_value(spark, root: str, last_month: str = LAST_COHORT_MONTH)
     sl = current_lines(t.order_header, t.order_line)
     month = month_start("order_date")
     per_customer = sl.groupBy("customer_id", month.alias("month")).agg(F.sum("net").alias("net"))
-    first = per_customer.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    months = q.dealt(per_customer.select("customer_id", "month"), t.order_line.count(), "customer_id")
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     by_offset = (per_customer.join(first, "customer_id")
                  .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"),
