@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from velomart.operators import partitions, quality
+from velomart.operators import partitions, quality, sinks
 from velomart.plans import customers, mart, star
 from velomart.sources import RAW_TABLES, RawTables
 
@@ -60,6 +60,32 @@ def test_refresh_equals_rebuild_and_clears_emptied_month(spark, tmp_path):
     assert sorted(tuple(r) for r in replay.collect()) == rows
 
 
+def test_refresh_finds_its_orders_and_customers_once(spark, tmp_path, monkeypatch):
+    header = [_header(1, 1, _ts(2024, 1, 10), _ts(2024, 1, 11)), _header(2, 1, _ts(2024, 2, 5), _ts(2024, 2, 20))]
+    line = [_line(11, 1, 1, 1, _ts(2024, 1, 11)), _line(21, 2, 1, 3, _ts(2024, 2, 20)), _line(12, None, 1, 3, _ts(2024, 2, 20))]
+    root, base = str(tmp_path / "tables"), str(tmp_path / "mart")
+    _write_tables(spark, root, header * 2, line * 2)                        # every row comes twice, and a line has no order
+    t = RawTables(spark, root)
+    early = F.col("extracted_at") <= F.lit("2024-01-31").cast("timestamp_ntz")
+    mart.build_mart(spark, root, base, t.order_header.filter(early), t.order_line.filter(early), watermark="2024-01-31 00:00:00")
+    read, stage, write = {}, partitions.stage, sinks.write_version
+
+    def staged(rows, *args, **notes):
+        read["fact"] = rows.inputFiles()
+        return stage(rows, *args, **notes)
+
+    def written(df, path, *args, **options):
+        read[os.path.basename(path)] = df.inputFiles()
+        return write(df, path, *args, **options)
+
+    monkeypatch.setattr(partitions, "stage", staged)
+    monkeypatch.setattr(sinks, "write_version", written)
+    state = mart.refresh_fact(spark, root, base, None, "2024-02-28 00:00:00")
+    # Writing them reads no extract again: both were worked out before.
+    assert not [f for name in ("fact", "customer") for f in read[name] if "/tables/" in f]
+    assert sorted((r.line_id, r.order_id, r.order_qty) for r in mart.read_fact(spark, state).collect()) == [(11, 1, 1), (21, 2, 3)]
+
+
 def test_refused_build_and_stopped_refresh_change_no_answer(spark, tmp_path, monkeypatch):
     header = [_header(1, 1, _ts(2024, 1, 10), _ts(2024, 1, 11)), _header(2, 1, _ts(2024, 2, 5), _ts(2024, 2, 6))]
     line = [_line(11, 1, 1, 1, _ts(2024, 1, 11)), _line(21, 2, 1, 3, _ts(2024, 2, 6))]

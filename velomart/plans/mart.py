@@ -27,7 +27,7 @@ from velomart.plans import dashboard
 from velomart.plans.customers import customer_upsert_frame
 from velomart.plans.feed import accepted_feed_records
 from velomart.plans.products import product_dimension
-from velomart.plans.sales import current_headers, current_lines
+from velomart.plans.sales import HEADER_COLUMNS, LINE_COLUMNS, current_headers, current_lines
 from velomart.session import enable_checkpoints, work_dir
 from velomart.sources import RawTables
 from velomart.sources.schemas import columns_of
@@ -108,6 +108,8 @@ def build_dimensions(t: RawTables, header: DataFrame, existing: dict[str, DataFr
         return dim.add_unknown_member(with_keys, {key: UNKNOWN_KEY, **unknown})
 
     customers = customer_upsert_frame(t)
+    if existing:        # known and new members are taken from it separately
+        customers = customers.checkpoint(eager=True)
     products = product_dimension(spark, t.root).filter(F.col("product_id") != -1)
     start, end = _order_date_range(header)
     dates = dim.date_dimension(spark, start, end)
@@ -158,8 +160,9 @@ def validate_fact(fact: DataFrame, t: RawTables, of_orders: DataFrame | None = N
 
     With ``of_orders``, the source holds these orders only, and the totals compared are theirs.
     The fact is read once.  Totals are sums of decimals, which do not depend on the order of the rows.
-    Lines are counted in partitions that follow their number; ``rows`` is about that of the fact, counted if not given.
+    Lines are counted in partitions that follow their number; ``rows`` is about that of the fact and of the source, each counted if not given.
     """
+    source_rows = t.order_line.count() if rows is None else rows
     rows = fact.count() if rows is None else rows
 
     def total(column):
@@ -176,7 +179,7 @@ def validate_fact(fact: DataFrame, t: RawTables, of_orders: DataFrame | None = N
         names.append(name)
     stored = q.dealt(matched, rows, "line_id").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_id").alias("lines"), F.count_if("compared").alias("compared"),
                          total(F.when(F.col("compared"), F.col("net_amount"))).alias("net"), *(F.count_if(F.col(f"has_{n}").isNull()).alias(n) for n in names))
-    source = q.dealt(current_source_lines(t).select("line_id", "net"), t.order_line.count(), "line_id").agg(F.count_distinct("line_id").alias("source_lines"), total("net").alias("source_net"))
+    source = q.dealt(current_source_lines(t).select("line_id", "net"), source_rows, "line_id").agg(F.count_distinct("line_id").alias("source_lines"), total("net").alias("source_net"))
     both = stored.join(source, F.lit(True))                                       # one row each
 
     def check(name: str, value, most: float = 0.0):
@@ -249,9 +252,10 @@ def build_mart(spark: SparkSession, root: str, base: str, header: DataFrame | No
     line = line if line is not None else t.order_line
     before = partitions.published(spark, f"{base}/fact_sales")
     existing = {name: read_dimension(spark, before, name) for name in DIMENSIONS} if before else None
+    rows = line.count()
     state = _stage(spark, base, before or Snapshot(f"{base}/fact_sales"), fact_lines(header, line),
-                   build_dimensions(t, header, existing), None, watermark, line.count())
-    report = validate_fact(read_fact(spark, state), _SourceView(t, header, line)).checkpoint(eager=True)
+                   build_dimensions(t, header, existing), None, watermark, rows)
+    report = validate_fact(read_fact(spark, state), _SourceView(t, header, line), rows=rows).checkpoint(eager=True)
     _publish_if_valid(spark, state, report, require_valid)
     return state, report
 
@@ -314,9 +318,10 @@ def refresh_fact(spark: SparkSession, root: str, base: str, after: str | None, u
     rows = t.order_line.count()
     batch_orders = q.dealt(t.order_header.filter((F.col("extracted_at") > lo) & upto).select("order_id")
                            .unionByName(t.order_line.filter((F.col("extracted_at") > lo) & upto).select("order_id")),
-                           rows, "order_id").distinct()
-    header = t.order_header.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
-    line = t.order_line.filter(upto).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
+                           rows, "order_id").distinct().checkpoint(eager=True)
+    header = (t.order_header.filter(upto).select(*HEADER_COLUMNS, "extracted_at")
+              .join(batch_orders, "order_id", "left_semi").checkpoint(eager=True))
+    line = t.order_line.filter(upto).select(*LINE_COLUMNS).join(batch_orders, "order_id", "left_semi").checkpoint(eager=True)
     recomputed = fact_lines(header, line).checkpoint(eager=True)
     # Months the affected orders occupied at the last watermark (from their headers, not by
     # scanning the fact) and the months they occupy now: the only partitions to rewrite.
