@@ -1,8 +1,11 @@
 """Column inclusions, refund reconciliation and rolling activity against brute-force versions."""
 
+import re
+
 import pandas as pd
 import pytest
 from conftest import assert_same_rows, data_root, duck_connection
+from pyspark.sql import functions as F
 
 from velomart.operators.inclusion import column_inclusions
 from velomart.plans import exploration, refunds, returns, summary
@@ -33,6 +36,25 @@ def test_relationships_of_tables_without_comparable_values(spark):
     assert column_inclusions({"a": empty, "b": empty.select("x")}).collect() == []
 
 
+def test_relationships_tell_repeated_rows_from_repeated_values(spark):
+    rows = [(1, 7, None, "1", 0.0), (1, 7, None, "1", -0.0), (2, None, 8, "=1", 1.0), (3, 8, None, "=1", 1.0), (None, None, None, None, None)]
+    a = spark.createDataFrame(rows, "id int, x int, y int, code string, size double")
+    b = spark.createDataFrame([(5, None), (None, 5)], "p bigint, q bigint").withColumn("n", F.lit(1))
+    found = {(r.child_table, r.child_column, r.parent_table, r.parent_column): (r.child_values, r.parent_values, r.shared_values, r.parent_unique)
+             for r in column_inclusions({"a": a, "b": b}).collect()}
+    assert found == {("a", "y", "a", "x"): (1, 2, 1, True), ("b", "p", "b", "q"): (1, 1, 1, True), ("b", "q", "b", "p"): (1, 1, 1, True),
+                     ("b", "n", "a", "id"): (1, 3, 1, True)}
+    # The two rows of b differ only in where their NULL stands, and n has the same value in both.
+    c = b.select(F.col("n").alias("m"))
+    assert {r.parent_column: r.parent_unique for r in column_inclusions({"b": b, "c": c}).collect() if r.child_table != r.parent_table} == {"n": False, "m": True}
+
+
+def test_relationships_move_no_whole_rows(spark):
+    df = spark.createDataFrame([(1, "made up", 2.0)], "id int, note string, size double")
+    plan = column_inclusions({"a": df, "b": df})._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^\]]*\bsize#", plan)
+
+
 def test_every_refund_is_explained(spark, root):
     rows = {r.return_id: r for r in refunds.refund_reconciliation(spark, root).collect()}
     known = {r.return_id: r for r in returns.load_return_export(spark, root).collect()}

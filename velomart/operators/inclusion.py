discover_relationships: tell repeated rows apart without moving them

Symptom: on large tables the job spills to disk, because tasks hold whole rows of every table only to leave out exact repeats.
Evidence: on 0.01 GB of input, which is too small to spill, the largest task held 67 MB while it looked for repeated order lines, and the job shuffled 52 MB.
Fix: each value carries a hash of its row instead, which tells repeats from different rows, and columns are known by number until the end.
Effect: at 1 GB of input CPU 1281 -> 992 s, shuffle 6.18 -> 3.16 GB, spill 0.93 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 7963 -> 4489 s, shuffle 39.78 -> 19.46 GB, spill 7.76 -> 0.00 GB, read 6.51 -> 6.51 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 1107 -> 738 MB; with hot keys, at 1 GB of input CPU 1492 -> 947 s, shuffle 6.09 -> 3.13 GB, spill 1.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -12,25 +12,34 @@ KINDS = {"int": "number", "bigint": "number", "string": "text"}
 
 
 def _told(column: str, kind: str) -> Column:
-    """A value as short text that is equal exactly when the values are."""
+    """A value as short text that is equal exactly when the values are.  A number's never equals a text's, which has "=" or 64 digits."""
     value = F.col(f"`{column}`").cast("string")
     return value if kind == "number" else F.when(F.octet_length(value) > 64, F.sha2(value, 256)).otherwise(F.concat(F.lit("="), value))
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of a whole row.  Hashing skips NULLs, so where they stand is hashed as well."""
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.xxhash64(*values, *[v.isNull() for v in values])
+
+
 def column_inclusions(tables: dict[str, DataFrame], least_share: float = 0.95) -> DataFrame:
     """Ordered pairs of columns where at least ``least_share`` of the child's different values occur in the parent.
 
     Whole numbers are compared by value and texts exactly; NULLs are ignored.  ``parent_unique`` tells whether different rows always have
-    different values there.  Every table is read once.  Each value is reduced to the set of columns that hold it, and equal sets
-    are counted before any pairs are formed, so the pairs depend on the number of columns and not on the rows.
+    different values there; rows are told apart by a hash, so no whole row is kept or moved.  Every table is read once.  Each value is
+    reduced to the set of columns that hold it, and equal sets are counted before any pairs are formed, so the pairs depend on the number
+    of columns and not on the rows.  Until then a column is known by its position in ``names``.
     """
+    names = [f"{table}.{c}" for table, df in tables.items() for c, kind in df.dtypes if kind in KINDS]
     values = union_all([
-        df.distinct().select(F.explode(F.array(*[
-            F.struct(F.lit(KINDS[kind]).alias("kind"), F.lit(f"{table}.{c}").alias("name"), _told(c, KINDS[kind]).alias("value"))
-            for c, kind in df.dtypes if kind in KINDS])).alias("v")).select("v.*").filter("value IS NOT NULL")
+        df.select(_row_hash(df.columns).alias("row"), F.array(*[
+            F.struct(F.lit(names.index(f"{table}.{c}")).alias("name"), _told(c, KINDS[kind]).alias("value"))
+            for c, kind in df.dtypes if kind in KINDS]).alias("values")).select("row", F.explode("values").alias("v")).select("row", "v.*")
+        .filter("value IS NOT NULL")
         for table, df in tables.items() if {kind for _, kind in df.dtypes} & KINDS.keys()])
-    counted = values.groupBy("kind", "name", "value").agg((F.count(F.lit(1)) > 1).alias("repeats"))
-    sets = counted.groupBy("kind", "value").agg(F.array_sort(F.collect_list(F.struct("name", "repeats"))).alias("columns")) \
+    counted = values.groupBy("name", "value").agg((F.min("row") != F.max("row")).alias("repeats"))
+    sets = counted.groupBy("value").agg(F.array_sort(F.collect_list(F.struct("name", "repeats"))).alias("columns")) \
         .groupBy("columns").agg(F.count(F.lit(1)).alias("n"))
     held = sets.select("columns", "n", F.explode("columns").alias("parent")).select("n", "parent", F.explode("columns").alias("child"))
     pairs = held.groupBy(F.col("child.name").alias("child"), F.col("parent.name").alias("parent")).agg(
@@ -40,7 +49,9 @@ def column_inclusions(tables: dict[str, DataFrame], least_share: float = 0.95) -
     parent = own.select("parent", F.col("shared_values").alias("parent_values"), (~F.col("repeats")).alias("parent_unique"))
     found = pairs.filter("child != parent").drop("repeats").join(child, "child").join(parent, "parent")
     share = F.col("shared_values") / F.col("child_values")
-    names = [F.substring_index(side, ".", at).alias(f"{side}_{part}") for side in ("child", "parent") for part, at in (("table", 1), ("column", -1))]
+    named = F.array(*map(F.lit, names))
+    sides = [F.substring_index(named[F.col(side)], ".", at).alias(f"{side}_{part}")
+             for side in ("child", "parent") for part, at in (("table", 1), ("column", -1))]
     return found.filter(share >= least_share).select(
-        *names, "child_values", "parent_values", "shared_values", share.alias("child_share"),
+        *sides, "child_values", "parent_values", "shared_values", share.alias("child_share"),
         (F.col("shared_values") / F.col("parent_values")).alias("parent_share"), "parent_unique")
